@@ -76,7 +76,8 @@ def absence_streaks(lessons: DataFrame, min_run: int = 3) -> DataFrame:
     """Pairs with at least ``min_run`` consecutive missed lessons.
 
     A lesson date is known when it has a non-NULL flag, and absent when all
-    its non-NULL flags are false. Runs are counted over known lessons in
+    its non-NULL flags are false; records without a date have no place in
+    the order and are left out. Runs are counted over known lessons in
     date order; dates with only NULL flags are skipped. Everything runs
     after one shuffle by (enrollment, subject): the per-date reduction, the
     window and the run aggregation all reuse that partitioning.
@@ -84,7 +85,10 @@ def absence_streaks(lessons: DataFrame, min_run: int = 3) -> DataFrame:
     flag = _flag()
     known = (
         lessons.where(
-            F.col("id_matricula").isNotNull() & F.col("id_disciplina").isNotNull() & flag.isNotNull()
+            F.col("id_matricula").isNotNull()
+            & F.col("id_disciplina").isNotNull()
+            & F.col("data_aula").isNotNull()
+            & flag.isNotNull()
         )
         .select(*PAIR_KEYS, "data_aula", flag.cast("int").alias("_p"))
         .repartition(*PAIR_KEYS)

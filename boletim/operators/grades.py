@@ -116,10 +116,13 @@ def top_students_per_class(
         .where(F.col("_r") <= top)
         .groupBy("id_turma")
         .agg(F.min("media").alias("_cut"))
+        .withColumnRenamed("id_turma", "_t")
+    )
+    candidates = (
+        means.join(sized_broadcast(cuts), F.col("id_turma").eqNullSafe(F.col("_t")), "inner")
+        .where(F.col("media") >= F.col("_cut"))
+        .select("id_turma", "id_aluno", "media")
     )
-    candidates = means.join(cuts, means["id_turma"].eqNullSafe(cuts["id_turma"]), "inner").where(
-        F.col("media") >= F.col("_cut")
-    ).select(means["id_turma"], "id_aluno", "media")
     ranked = candidates.withColumn(
         "posicao", F.rank().over(Window.partitionBy("id_turma").orderBy(F.col("media").desc()))
     )

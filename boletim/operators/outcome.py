@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from boletim.functions.dates import age_valid, age_years
 from boletim.operators.joins import sized_broadcast
-from boletim.operators.status import FAILED, PASSED
+from boletim.operators.status import FAILED, GOLD_CTES_SQL, PASSED, clean_text_sql
 
 OUTCOME_COLUMNS = [
     "id_matricula",
@@ -128,3 +128,55 @@ def enrollment_outcome_by_enrollment(
         _final_status(),
         F.col("data_fim").alias("data_situacao"),
     )
+
+
+# DuckDB statements of the same results over the raw tables, for tests.
+CALENDAR_CTES_SQL = f"""
+classes AS (
+  SELECT CAST(id_turma AS BIGINT) AS id_turma, {clean_text_sql('nome_turma')} AS nome_turma,
+         CAST(NULLIF(trim(data_inicio), '') AS DATE) AS data_inicio,
+         CAST(NULLIF(trim(data_fim), '') AS DATE) AS data_fim,
+         CAST(codigo_curso AS BIGINT) AS codigo_curso
+  FROM turmas
+), assessment_calendar AS (
+  SELECT a.id_turma, a.id_disciplina, a.data_avaliacao, a.titulo,
+         c.nome_turma, c.data_inicio, c.data_fim, c.codigo_curso
+  FROM turma_avaliacoes a LEFT JOIN classes c ON a.id_turma = c.id_turma
+)"""
+
+STUDENT_CTES_SQL = """
+students AS (
+  SELECT CAST(id AS BIGINT) AS id, nome,
+         CAST(coalesce(try_strptime(NULLIF(trim(data_nascimento), ''), '%Y-%m-%d'),
+                       try_strptime(NULLIF(trim(data_nascimento), ''), '%Y%m%d')) AS DATE) AS data_nascimento
+  FROM alunos
+), student_ages AS (
+  SELECT id, CAST(floor(datediff('day', data_nascimento, DATE '2025-01-01') / 365.25) AS BIGINT) AS idade
+  FROM students
+)"""
+
+ASSESSMENT_CALENDAR_SQL = f"WITH {CALENDAR_CTES_SQL} SELECT * FROM assessment_calendar"
+
+CALENDAR_FANOUT_JOIN_SQL = f"""WITH {GOLD_CTES_SQL}, {CALENDAR_CTES_SQL}
+SELECT v.id_matricula, v.id_disciplina, v.situacao_final, c.id_turma, c.data_inicio, c.data_fim
+FROM subject_verdict v LEFT JOIN assessment_calendar c ON v.id_disciplina = c.id_disciplina"""
+
+ENROLLMENT_OUTCOME_SQL = f"""WITH {GOLD_CTES_SQL}, {CALENDAR_CTES_SQL}, {STUDENT_CTES_SQL}
+SELECT v.id_matricula, c.id_turma, s.id AS id_aluno, c.data_inicio AS data_matricula,
+       CASE WHEN v.situacao_final = 'Aprovado' AND s.idade BETWEEN 18 AND 90
+            THEN 'Aprovado' ELSE 'Reprovado' END AS situacao,
+       c.data_fim AS data_situacao
+FROM subject_verdict v
+LEFT JOIN assessment_calendar c ON v.id_disciplina = c.id_disciplina
+LEFT JOIN student_ages s ON s.id = v.id_matricula"""
+
+ENROLLMENT_OUTCOME_BY_ENROLLMENT_SQL = f"""WITH {GOLD_CTES_SQL}, {CALENDAR_CTES_SQL}, {STUDENT_CTES_SQL},
+triples AS (SELECT DISTINCT id_matricula, id_turma, id_aluno FROM matriculas)
+SELECT v.id_matricula, t.id_turma, s.id AS id_aluno, c.data_inicio AS data_matricula,
+       CASE WHEN v.situacao_final = 'Aprovado' AND s.idade BETWEEN 18 AND 90
+            THEN 'Aprovado' ELSE 'Reprovado' END AS situacao,
+       c.data_fim AS data_situacao
+FROM subject_verdict v
+LEFT JOIN triples t ON v.id_matricula = t.id_matricula
+LEFT JOIN student_ages s ON s.id = t.id_aluno
+LEFT JOIN classes c ON c.id_turma = t.id_turma"""

@@ -160,3 +160,55 @@ def subject_verdict(grade_gold: DataFrame, attendance_gold: DataFrame) -> DataFr
     status both pass; an unpaired grade row fails. Attendance without a
     grade row gives nothing."""
     return paired_status(grade_gold, attendance_gold).select(*PAIR_KEYS, "situacao_final")
+
+
+# DuckDB statements of the same results over the raw tables, used by the
+# tests. ``CLEAN_TEXT_SQL`` is the silver text cleaning for names whose
+# only non-ASCII characters are accented letters and dashes.
+def clean_text_sql(expr: str) -> str:
+    return f"regexp_replace(strip_accents({expr}), '[^A-Za-z0-9\\x09-\\x0D\\x1C-\\x20]', '', 'g')"
+
+
+CATALOG_CTES_SQL = f"""
+courses AS (
+  SELECT CAST(id_curso AS BIGINT) AS id_curso, {clean_text_sql('nome_curso')} AS nome_curso FROM cursos
+), subject_catalog AS (
+  SELECT CAST(s.id_disciplina AS BIGINT) AS id_disciplina, CAST(s.id_curso AS BIGINT) AS id_curso,
+         {clean_text_sql('s.nome_disciplina')} AS nome_disciplina, c.nome_curso
+  FROM disciplinas s LEFT JOIN courses c ON s.id_curso = c.id_curso
+)"""
+
+GOLD_CTES_SQL = f"""{CATALOG_CTES_SQL}, grade_status AS (
+  SELECT g.id_matricula, g.id_disciplina, c.nome_curso,
+         CASE WHEN count(g.nota) FILTER (WHERE NOT isnan(g.nota)) > 0 THEN
+           CAST(sum(TRY_CAST(g.nota AS DECIMAL(18, 6))) FILTER (WHERE NOT isnan(g.nota)) AS DOUBLE)
+           / count(g.nota) FILTER (WHERE NOT isnan(g.nota)) END AS nota,
+         CASE WHEN count(g.nota) FILTER (WHERE NOT isnan(g.nota)) > 0
+               AND sum(TRY_CAST(g.nota AS DECIMAL(18, 6))) FILTER (WHERE NOT isnan(g.nota))
+                   >= 7 * count(g.nota) FILTER (WHERE NOT isnan(g.nota))
+              THEN 'Aprovado' ELSE 'Reprovado' END AS situacao
+  FROM matricula_notas g LEFT JOIN subject_catalog c ON g.id_disciplina = c.id_disciplina
+  GROUP BY ALL
+), attendance_status AS (
+  SELECT a.id_matricula, a.id_disciplina, c.nome_curso,
+         CASE WHEN count(a.presente) > 0 THEN
+           CAST(count(*) FILTER (WHERE a.presente) AS DOUBLE) / count(a.presente) END AS presenca,
+         CASE WHEN count(a.presente) > 0
+               AND 10 * count(*) FILTER (WHERE a.presente) >= 7 * count(a.presente)
+              THEN 'Aprovado' ELSE 'Reprovado' END AS situacao
+  FROM matricula_aulas a LEFT JOIN subject_catalog c ON a.id_disciplina = c.id_disciplina
+  GROUP BY ALL
+), paired_status AS (
+  SELECT g.id_matricula, g.id_disciplina, g.nome_curso, g.nota, a.presenca,
+         CASE WHEN g.situacao = 'Aprovado' AND a.situacao = 'Aprovado'
+              THEN 'Aprovado' ELSE 'Reprovado' END AS situacao_final
+  FROM grade_status g LEFT JOIN attendance_status a
+    ON g.id_matricula = a.id_matricula AND g.id_disciplina = a.id_disciplina
+), subject_verdict AS (
+  SELECT id_matricula, id_disciplina, situacao_final FROM paired_status
+)"""
+
+SUBJECT_CATALOG_SQL = f"WITH {CATALOG_CTES_SQL} SELECT * FROM subject_catalog"
+GRADE_STATUS_SQL = f"WITH {GOLD_CTES_SQL} SELECT * FROM grade_status"
+ATTENDANCE_STATUS_SQL = f"WITH {GOLD_CTES_SQL} SELECT * FROM attendance_status"
+SUBJECT_VERDICT_SQL = f"WITH {GOLD_CTES_SQL} SELECT * FROM subject_verdict"
