@@ -73,8 +73,13 @@ def grade_totals(grades: DataFrame, catalog: DataFrame, scale: int = GRADE_SCALE
 
 
 def grade_status_from_totals(
-    totals: DataFrame, threshold: float = GRADE_THRESHOLD, scale: int = GRADE_SCALE
+    totals: DataFrame,
+    threshold: float = GRADE_THRESHOLD,
+    scale: int = GRADE_SCALE,
+    keep_totals: bool = False,
 ) -> DataFrame:
+    """Gold grade columns from ``units``/``n`` totals (with the totals
+    themselves when ``keep_totals``)."""
     factor = 10**scale
     units, n = F.col("units"), F.col("n")
     mean = F.when(n > 0, (units / F.lit(float(factor))) / n)
@@ -83,6 +88,7 @@ def grade_status_from_totals(
         *GROUP_KEYS,
         mean.cast("double").alias("nota"),
         F.when(passed, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("situacao"),
+        *(["units", "n"] if keep_totals else []),
     )
 
 

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boletim.config import lake_root, warehouse_options
 from boletim.operators import attendance as att
@@ -23,9 +24,10 @@ from boletim.operators import quality as qual
 from boletim.operators import reports as rep
 from boletim.operators import status as st
 from boletim.operators import students as stu
-from boletim.plans import bronze, silver
+from boletim.plans import bronze, pipeline, rules, silver
 from boletim.plans import warehouse as whp
 from boletim.plans.school import School
+from boletim.sources.files import read_sheet, write_sheet
 from boletim.sources.lake import GOLD, SILVER, Lake
 from boletim.sources.tables import ALL_TABLES, NATIVE_TABLES, SHEET_TABLES
 from boletim.sources.warehouse import Warehouse
@@ -35,6 +37,16 @@ EARLY_WARNING_AS_OF = "2024-05-01"
 GRADE_GOLD = "situacao_notas_alunos"
 ATTENDANCE_GOLD = "situacao_presenca_alunos"
 CURRENT_ENROLLMENTS = "matriculas_atuais"
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("id_matricula", T.LongType()),
+        T.StructField("id_turma", T.LongType()),
+        T.StructField("id_aluno", T.LongType()),
+        T.StructField("data_matricula", T.DateType()),
+        T.StructField("situacao", T.StringType()),
+        T.StructField("data_situacao", T.DateType()),
+    ]
+)
 
 
 def _tag(root: str) -> str:
@@ -370,6 +382,35 @@ def seed_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return whp.seed_warehouse(spark, warehouse(spark), s.raw.alunos, s.enrollments())
 
 
+def outcome_csv_export(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Export the outcome rows as ';' text files with BOM, header and CRLF
+    and read them back with their types."""
+    lake = job_lake(spark, root, "outcome_csv_export")
+    path = lake.path("export", "matriculas")
+    rows = School(spark, root).outcome(as_of)
+    write_sheet(rows, path)
+    return read_sheet(spark, path, OUTCOME_SCHEMA)
+
+
+def sql_rule(spark: SparkSession, root: str) -> DataFrame:
+    """Promote grades, subjects and courses to silver, then run the grade
+    rule as SQL over them into gold."""
+    s = School(spark, root)
+    lake = job_lake(spark, root, "sql_rule")
+    silver.write_silver_sheet(lake, "cursos", s.raw.cursos)
+    silver.write_silver_sheet(lake, "disciplinas", s.raw.disciplinas)
+    silver.promote_native(lake, {"matricula_notas": s.grades()})
+    return rules.run_rule(spark, lake, "matricula_notas", rules.GRADE_RULE_SQL, GRADE_GOLD)
+
+
+def full_refresh(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Land, build silver and gold, seed the warehouse and publish the
+    outcome table; returns the published rows."""
+    s = School(spark, root)
+    lake = job_lake(spark, root, "full_refresh")
+    return pipeline.full_refresh(spark, lake, warehouse(spark), {n: s.raw[n] for n in ALL_TABLES}, as_of)
+
+
 def warehouse_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Replace warehouse table ``alunos`` with the typed students and read
     it back as parallel ranges of id."""
