@@ -38,6 +38,20 @@ def _ascii_residue(ch: str) -> str:
     return unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
 
 
+@functools.lru_cache(maxsize=1)
+def _residues() -> tuple[tuple[str, str], ...]:
+    """Every non-ASCII code point whose NFKD form keeps some ASCII."""
+    out = []
+    for cp in range(0x80, 0x110000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        residue = _ascii_residue(ch)
+        if residue:
+            out.append((ch, residue))
+    return tuple(out)
+
+
 @functools.lru_cache(maxsize=2)
 def _fold_tables(strip_symbols: bool) -> tuple[str, str, dict[str, str]]:
     """(from, to, expansions) for every non-ASCII code point that leaves
@@ -46,11 +60,7 @@ def _fold_tables(strip_symbols: bool) -> tuple[str, str, dict[str, str]]:
     src: list[str] = []
     dst: list[str] = []
     expansions: dict[str, str] = {}
-    for cp in range(0x80, 0x110000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        residue = _ascii_residue(ch)
+    for ch, residue in _residues():
         if strip_symbols:
             residue = _SYMBOL_RE.sub("", residue)
         if not residue:
@@ -67,11 +77,25 @@ def _char_class(chars) -> str:
     return "[" + "".join(re.escape(c) if c in "\\^]-[" else c for c in sorted(chars)) + "]"
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@functools.lru_cache(maxsize=2)
+def _expansion_map_sql(strip_symbols: bool) -> str:
+    """The multi-character expansions as one SQL map literal, so the map
+    reaches the JVM in a single call and folds to a constant."""
+    items = sorted(_fold_tables(strip_symbols)[2].items())
+    keys = ", ".join(_sql_string(k) for k, _ in items)
+    values = ", ".join(_sql_string(v) for _, v in items)
+    return f"map_from_arrays(array({keys}), array({values}))"
+
+
 def _fold(c: Column, strip_symbols: bool) -> Column:
     src, dst, expansions = _fold_tables(strip_symbols)
     translated = F.translate(c, src, dst)
     # Only strings holding a multi-character source pay for the lookup.
-    lookup = F.create_map(*[F.lit(x) for kv in sorted(expansions.items()) for x in kv])
+    lookup = F.expr(_expansion_map_sql(strip_symbols))
     pieces = F.regexp_extract_all(translated, F.lit("(?s)[\\x00-\\x7F]+|."), 0)
     expanded = F.array_join(
         F.transform(pieces, lambda p: F.coalesce(F.element_at(lookup, p), p)), ""
