@@ -55,14 +55,19 @@ def lake_root(spark: SparkSession) -> str:
     return (_conf(spark, LAKE_ROOT_KEY) or f"{shared_dir(spark)}/lake").rstrip("/")
 
 
-def warehouse_options(spark: SparkSession) -> tuple[str, dict[str, str]]:
-    """JDBC url and connection properties of the warehouse."""
+def warehouse_options(spark: SparkSession) -> tuple[str, dict[str, str], int | None]:
+    """JDBC url, connection properties and write parallelism of the
+    warehouse (``boletim.warehouse.writePartitions``; one for the embedded
+    database, whose writers serialise on the table)."""
     url = _conf(spark, WAREHOUSE_URL_KEY) or DEFAULT_WAREHOUSE_URL
     props: dict[str, str] = {}
     for name in ("user", "password", "driver"):
         value = _conf(spark, f"boletim.warehouse.{name}")
         if value:
             props[name] = value
-    if url.startswith("jdbc:derby:") and "driver" not in props:
+    embedded = url.startswith("jdbc:derby:")
+    if embedded and "driver" not in props:
         props["driver"] = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
-    return url, props
+    parts = _conf(spark, "boletim.warehouse.writePartitions")
+    write_partitions = int(parts) if parts else (1 if embedded else None)
+    return url, props, write_partitions

@@ -41,7 +41,13 @@ SELECT p.id_turma, count(*) AS veredictos,
 FROM subject_verdict v JOIN pairs p ON v.id_matricula = p.id_matricula
 GROUP BY p.id_turma"""
 
-STUDENT_TRANSCRIPT_SQL = f"""WITH {GOLD_CTES_SQL},
+SUBJECT_PASS_RATES_SQL = f"""WITH {GOLD_CTES_SQL}
+SELECT id_disciplina, count(*) AS veredictos,
+       count(*) FILTER (WHERE situacao_final = 'Aprovado') AS aprovados,
+       CAST(count(*) FILTER (WHERE situacao_final = 'Aprovado') AS DOUBLE) / count(*) AS taxa_aprovacao
+FROM subject_verdict GROUP BY id_disciplina"""
+
+STUDENT_TRANSCRIPT_SQL =f"""WITH {GOLD_CTES_SQL},
 pairs AS (SELECT DISTINCT id_matricula, id_aluno FROM matriculas
           WHERE id_matricula IS NOT NULL AND id_aluno IS NOT NULL)
 SELECT p.id_aluno, s.id_matricula, s.id_disciplina, s.nome_curso, s.nota, s.presenca, s.situacao_final

@@ -59,6 +59,19 @@ def course_pass_rates(grade_gold: DataFrame, attendance_gold: DataFrame) -> Data
     )
 
 
+def subject_pass_rates(verdicts: DataFrame) -> DataFrame:
+    """Per subject (NULL as one group): verdict rows, passes and the pass
+    share, to spot subjects that fail most of their students."""
+    return (
+        verdicts.groupBy("id_disciplina")
+        .agg(
+            F.count(F.lit(1)).alias("veredictos"),
+            F.count(F.when(F.col("situacao_final") == PASSED, 1)).alias("aprovados"),
+        )
+        .withColumn("taxa_aprovacao", _ratio("aprovados", "veredictos"))
+    )
+
+
 def class_pass_rates(verdicts: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Per class: verdicts of its enrollments and the pass share. A verdict
     counts once per distinct (enrollment, class) pair of its enrollment."""

@@ -61,8 +61,8 @@ def job_lake(spark: SparkSession, root: str, job: str) -> Lake:
 
 
 def warehouse(spark: SparkSession) -> Warehouse:
-    url, props = warehouse_options(spark)
-    return Warehouse(url, props)
+    url, props, write_partitions = warehouse_options(spark)
+    return Warehouse(url, props, write_partitions)
 
 
 # ---------------------------------------------------------------- gold
@@ -142,6 +142,10 @@ def course_pass_rates(spark: SparkSession, root: str) -> DataFrame:
     return rep.course_pass_rates(s.grade_status(), s.attendance_status())
 
 
+def subject_pass_rates(spark: SparkSession, root: str) -> DataFrame:
+    return rep.subject_pass_rates(School(spark, root).verdicts())
+
+
 def class_pass_rates(spark: SparkSession, root: str) -> DataFrame:
     s = School(spark, root)
     return rep.class_pass_rates(s.verdicts(), s.enrollments())

@@ -27,6 +27,7 @@ CASES = {
     "enrollment_summary": (jobs.enrollment_summary, report_sql.ENROLLMENT_SUMMARY_SQL),
     "course_pass_rates": (jobs.course_pass_rates, report_sql.COURSE_PASS_RATES_SQL),
     "class_pass_rates": (jobs.class_pass_rates, report_sql.CLASS_PASS_RATES_SQL),
+    "subject_pass_rates": (jobs.subject_pass_rates, report_sql.SUBJECT_PASS_RATES_SQL),
     "student_transcript": (jobs.student_transcript, report_sql.STUDENT_TRANSCRIPT_SQL),
     "grade_attendance_correlation": (
         jobs.grade_attendance_correlation,
