@@ -11,14 +11,38 @@ from pyspark.sql import functions as F
 # can still split skewed keys.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Set on a frame whose size was already checked, so projections of the
+# same frame taken for several joins are not counted again.
+_CHECKED = "_boletim_size_checked"
+
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows. Reads at most
-    ``limit + 1`` rows, so the check stays cheap on a large input."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df`` has at most ``limit`` rows. A plain count (partial
+    counts per task, Parquet footers where possible) is much cheaper than
+    a limited one, which funnels rows through a single partition; on a
+    large frame it costs one scan, which the join would read anyway."""
+    return df.count() <= limit
+
+
+def counts_at_most(frames: dict[str, DataFrame], limit: int = BROADCAST_ROW_LIMIT) -> dict[str, bool]:
+    """For each named frame, whether it has at most ``limit`` rows."""
+    return {name: row_count_at_most(df, limit) for name, df in frames.items()}
+
+
+def checked(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` marked as size-checked: with a broadcast hint when ``small``,
+    as a plain (shuffle-joined) frame otherwise."""
+    out = F.broadcast(df) if small else df.select("*")
+    setattr(out, _CHECKED, True)
+    return out
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its row count is proven to be at most
-    ``limit``; otherwise ``df`` unchanged, to be joined by a shuffle."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    ``limit``; otherwise ``df`` unchanged, to be joined by a shuffle. A
+    frame already checked is returned as it is. The broadcast hint
+    survives later projections and filters, so callers check a dimension
+    once and project it per join."""
+    if getattr(df, _CHECKED, False):
+        return df
+    return checked(df, row_count_at_most(df, limit))

@@ -43,8 +43,8 @@ def assessment_calendar(assessments: DataFrame, classes: DataFrame) -> DataFrame
     """Each planned assessment with every class row of equal ``id_turma``
     (clean name, dates, course); unmatched assessments keep NULL class
     fields. ``classes`` is the silver classes table."""
-    cls = sized_broadcast(
-        classes.select("id_turma", "nome_turma", "data_inicio", "data_fim", "codigo_curso")
+    cls = sized_broadcast(classes).select(
+        "id_turma", "nome_turma", "data_inicio", "data_fim", "codigo_curso"
     )
     return assessments.select("id_turma", "id_disciplina", "data_avaliacao", "titulo").join(
         cls, "id_turma", "left"
@@ -63,7 +63,7 @@ def assessment_calendar(assessments: DataFrame, classes: DataFrame) -> DataFrame
 def calendar_fanout_join(verdicts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each verdict once per calendar row of its subject (repeats
     included), or once with NULL class fields."""
-    cal = sized_broadcast(calendar.select("id_disciplina", "id_turma", "data_inicio", "data_fim"))
+    cal = sized_broadcast(calendar).select("id_disciplina", "id_turma", "data_inicio", "data_fim")
     return verdicts.join(cal, "id_disciplina", "left").select(
         "id_matricula", "id_disciplina", "situacao_final", "id_turma", "data_inicio", "data_fim"
     )
@@ -92,7 +92,7 @@ def enrollment_outcome(
     student is matched on ``id = id_matricula`` (see module notes)."""
     ages = student_age_check(students, as_of).withColumnRenamed("id", "id_aluno")
     with_student = verdicts.join(ages, verdicts["id_matricula"] == ages["id_aluno"], "left")
-    cal = sized_broadcast(calendar.select("id_disciplina", "id_turma", "data_inicio", "data_fim"))
+    cal = sized_broadcast(calendar).select("id_disciplina", "id_turma", "data_inicio", "data_fim")
     return with_student.join(cal, "id_disciplina", "left").select(
         "id_matricula",
         "id_turma",
@@ -119,7 +119,7 @@ def enrollment_outcome_by_enrollment(
     with_student = with_enrollment.join(
         ages, with_enrollment["id_aluno"] == ages["id"], "left"
     ).withColumn("id_aluno", F.col("id")).drop("id")
-    cls = sized_broadcast(classes.select("id_turma", "data_inicio", "data_fim"))
+    cls = sized_broadcast(classes).select("id_turma", "data_inicio", "data_fim")
     return with_student.join(cls, "id_turma", "left").select(
         "id_matricula",
         "id_turma",

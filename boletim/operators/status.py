@@ -39,7 +39,7 @@ GRADE_SCALE = 6
 def subject_catalog(subjects: DataFrame, courses: DataFrame) -> DataFrame:
     """Each subject row with the name of every course row of equal
     ``id_curso``; a subject without one keeps a NULL name."""
-    names = sized_broadcast(courses.select("id_curso", "nome_curso"))
+    names = sized_broadcast(courses).select("id_curso", "nome_curso")
     return subjects.select("id_disciplina", "id_curso", "nome_disciplina").join(
         names, "id_curso", "left"
     ).select("id_disciplina", "id_curso", "nome_disciplina", "nome_curso")
@@ -51,7 +51,7 @@ def valid_grade(nota) -> object:
 
 
 def _attach_course(partials: DataFrame, catalog: DataFrame) -> DataFrame:
-    names = sized_broadcast(catalog.select("id_disciplina", "nome_curso"))
+    names = sized_broadcast(catalog).select("id_disciplina", "nome_curso")
     return partials.join(names, "id_disciplina", "left")
 
 

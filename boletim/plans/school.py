@@ -3,17 +3,21 @@
 Each accessor builds a lazy DataFrame; nothing is read until a job runs.
 The sheet transforms are applied in-flight so that reports can run
 straight from the raw exports with the same meaning as the silver tables.
+Dimensions (catalog, classes, calendar) are built and size-checked once
+per instance and reused by every join that needs them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boletim.operators import outcome as outcome_ops
 from boletim.operators import sheets
 from boletim.operators import status
+from boletim.operators.joins import checked, counts_at_most
 from boletim.sources.tables import RawTables
 
 
@@ -30,17 +34,40 @@ class School:
     def subjects(self) -> DataFrame:
         return sheets.clean_subjects(self.raw.disciplinas)
 
+    @functools.cache
+    def _small(self) -> dict[str, bool]:
+        """Which dimensions may be broadcast, checked in one Spark job."""
+        courses = self.courses()
+        classes = sheets.clean_classes(self.raw.turmas)
+        return counts_at_most(
+            {
+                "courses": courses,
+                "classes": classes,
+                "catalog": status.subject_catalog(self.subjects(), checked(courses, False)),
+                "calendar": outcome_ops.assessment_calendar(
+                    self.raw.turma_avaliacoes, checked(classes, False)
+                ),
+            }
+        )
+
+    @functools.cache
     def classes(self) -> DataFrame:
-        return sheets.clean_classes(self.raw.turmas)
+        return checked(sheets.clean_classes(self.raw.turmas), self._small()["classes"])
 
     def students(self) -> DataFrame:
         return sheets.typed_students(self.raw.alunos)
 
+    @functools.cache
     def catalog(self) -> DataFrame:
-        return status.subject_catalog(self.subjects(), self.courses())
+        courses = checked(self.courses(), self._small()["courses"])
+        return checked(status.subject_catalog(self.subjects(), courses), self._small()["catalog"])
 
+    @functools.cache
     def calendar(self) -> DataFrame:
-        return outcome_ops.assessment_calendar(self.raw.turma_avaliacoes, self.classes())
+        return checked(
+            outcome_ops.assessment_calendar(self.raw.turma_avaliacoes, self.classes()),
+            self._small()["calendar"],
+        )
 
     # facts, as exported
     def grades(self) -> DataFrame:
