@@ -14,7 +14,7 @@ GRADE_COLUMNS = ["id_matricula", "id_disciplina", "titulo", "nota", "lancado_em"
 LESSON_COLUMNS = ["id_matricula", "id_disciplina", "data_aula", "presente", "registrado_em"]
 
 
-def _reference_flags(facts: DataFrame, subjects: DataFrame, enrollments: DataFrame) -> DataFrame:
+def _foreign_key_flags(facts: DataFrame, subjects: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Adds ``_subject_ok`` and ``_enrollment_ok``. The subject ids are a
     small broadcast; the enrollment ids are joined by a shuffle on the
     enrollment id, which spreads the hot subject over all tasks."""
@@ -42,7 +42,7 @@ def tag_grades(grades: DataFrame, subjects: DataFrame, enrollments: DataFrame) -
     passes them all): null_key, unknown_subject, unknown_enrollment,
     missing_grade, out_of_range."""
     nota = F.col("nota")
-    flagged = _reference_flags(grades.select(*GRADE_COLUMNS), subjects, enrollments)
+    flagged = _foreign_key_flags(grades.select(*GRADE_COLUMNS), subjects, enrollments)
     reason = _first_reason(
         [
             ("null_key", F.col("id_matricula").isNull() | F.col("id_disciplina").isNull()),
@@ -59,7 +59,7 @@ def tag_lessons(lessons: DataFrame, subjects: DataFrame, enrollments: DataFrame)
     """Lesson rows with ``motivo``: null_key, unknown_subject,
     unknown_enrollment, missing_flag, entered_before_lesson (recorded
     before 00:00 UTC of the lesson day)."""
-    flagged = _reference_flags(lessons.select(*LESSON_COLUMNS), subjects, enrollments)
+    flagged = _foreign_key_flags(lessons.select(*LESSON_COLUMNS), subjects, enrollments)
     before = F.unix_micros(F.col("registrado_em")) < lesson_start_micros(F.col("data_aula"))
     reason = _first_reason(
         [

@@ -40,7 +40,8 @@ def test_strip_symbols_does_not_fold(spark):
 
 
 def test_name_key(spark):
-    values = ["  Dra.  CONCEIÇÃO\tUchôa ", "dra conceicao uchoa"]
+    # Made-up names, retyped with case, blank and accent changes.
+    values =["  Dra.  CONCEIÇÃO\tUchôa ", "dra conceicao uchoa"]
     assert _apply(spark, name_key, values) == ["dra conceicao uchoa", "dra conceicao uchoa"]
 
 
