@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,14 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 
 def counts_at_most(frames: dict[str, DataFrame], limit: int = BROADCAST_ROW_LIMIT) -> dict[str, bool]:
-    """For each named frame, whether it has at most ``limit`` rows."""
-    return {name: row_count_at_most(df, limit) for name, df in frames.items()}
+    """For each named frame, whether it has at most ``limit`` rows. The
+    counts are independent jobs, submitted together so the scheduler runs
+    them side by side."""
+    if not frames:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(row_count_at_most, df, limit) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def checked(df: DataFrame, small: bool) -> DataFrame:

@@ -36,17 +36,17 @@ class School:
 
     @functools.cache
     def _small(self) -> dict[str, bool]:
-        """Which dimensions may be broadcast, checked in one Spark job."""
-        courses = self.courses()
-        classes = sheets.clean_classes(self.raw.turmas)
+        """Which dimensions may be broadcast. Cleaning changes neither row
+        counts nor join keys, so the counts run on the raw ids alone, with
+        the same left joins that build the catalog and the calendar."""
+        course_ids = self.raw.cursos.select("id_curso")
+        class_ids = self.raw.turmas.select("id_turma")
         return counts_at_most(
             {
-                "courses": courses,
-                "classes": classes,
-                "catalog": status.subject_catalog(self.subjects(), checked(courses, False)),
-                "calendar": outcome_ops.assessment_calendar(
-                    self.raw.turma_avaliacoes, checked(classes, False)
-                ),
+                "courses": course_ids,
+                "classes": class_ids,
+                "catalog": self.raw.disciplinas.select("id_curso").join(course_ids, "id_curso", "left"),
+                "calendar": self.raw.turma_avaliacoes.select("id_turma").join(class_ids, "id_turma", "left"),
             }
         )
 
