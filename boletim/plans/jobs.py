@@ -68,13 +68,6 @@ def warehouse(spark: SparkSession) -> Warehouse:
 # ---------------------------------------------------------------- gold
 
 
-def write_gold(school: School, lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Replace both gold tables; returns them read back."""
-    lake.overwrite(school.grade_status(), GOLD, GRADE_GOLD)
-    lake.overwrite(school.attendance_status(), GOLD, ATTENDANCE_GOLD)
-    return lake.read(GOLD, GRADE_GOLD), lake.read(GOLD, ATTENDANCE_GOLD)
-
-
 def grade_status(spark: SparkSession, root: str) -> DataFrame:
     """Gold grade table, written to the lake and read back."""
     lake = job_lake(spark, root, "grade_status")
@@ -106,11 +99,6 @@ def calendar_fanout_join(spark: SparkSession, root: str) -> DataFrame:
     return out.calendar_fanout_join(s.verdicts(), s.calendar())
 
 
-def enrollment_outcome_frame(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """The flagship rows computed straight from the raw tables."""
-    return School(spark, root).outcome(as_of)
-
-
 def enrollment_outcome(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Flagship: seed the warehouse students, read them back over JDBC,
     compute the outcome rows and publish them to warehouse table

@@ -93,3 +93,43 @@ def test_seed_refuses_broken_loads(spark):
         with pytest.raises(ValueError):
             whp.seed_warehouse(spark, wh, spark.createDataFrame(bad, STUDENTS), enrollments)
     assert wh.read(spark, "alunos").count() == 2
+
+
+def test_bronze_landing_round_trips_text(spark, data_dir, tmp_dir):
+    from boletim.plans.bronze import land_bronze
+    from boletim.plans.silver import SHEET_COLUMNS, landed_tables
+    from boletim.sources.files import as_text
+    from boletim.sources.tables import NATIVE_TABLES, SHEET_TABLES, RawTables
+
+    raw = RawTables(spark, f"{data_dir}/sf0.001")
+    tables = {n: raw[n] for n in SHEET_TABLES + NATIVE_TABLES}
+    lake = Lake(spark, tmp_dir)
+    # A first landing of other rows, replaced by the second.
+    land_bronze(spark, lake, {"cursos": tables["cursos"].limit(3)}).collect()
+    counts = {r.tabela: (r.pasta, r.linhas) for r in land_bronze(spark, lake, tables).collect()}
+    assert counts["cursos"] == ("sheets", tables["cursos"].count())
+    assert counts["matricula_aulas"] == ("nativos", tables["matricula_aulas"].count())
+    landed = landed_tables(spark, lake)
+    for name, df in tables.items():
+        want = sorted(map(tuple, as_text(df).collect()), key=repr)
+        got_df = landed[name]
+        if name not in SHEET_COLUMNS:
+            got_df = got_df.select(*df.columns)
+        got = sorted(map(tuple, got_df.collect()), key=repr)
+        assert got == want, name
+
+
+def test_partitioned_silver_reads_one_month(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from boletim.plans import jobs
+
+    root = f"{data_dir}/sf0.001"
+    out = jobs.attendance_partitioned_silver(spark, root)
+    lessons = spark.read.parquet(f"{root}/matricula_aulas.parquet")
+    assert out.count() == lessons.count()
+    one = out.where((F.col("ano") == 2024) & (F.col("mes") == 3)).drop("ano", "mes")
+    want = lessons.where((F.year("data_aula") == 2024) & (F.month("data_aula") == 3))
+    assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan
