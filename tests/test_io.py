@@ -133,3 +133,18 @@ def test_partitioned_silver_reads_one_month(spark, data_dir):
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano" in plan
+
+
+def test_attendance_rule_sql_equals_dataframe_rule(spark, sf001, tmp_dir):
+    from boletim.plans import rules, silver
+    from boletim.plans.school import School
+
+    school = School(spark, sf001)
+    lake = Lake(spark, tmp_dir)
+    silver.write_silver_sheet(lake, "cursos", school.raw.cursos)
+    silver.write_silver_sheet(lake, "disciplinas", school.raw.disciplinas)
+    silver.promote_native(lake, {"matricula_aulas": school.lessons()})
+    by_sql = rules.run_rule(spark, lake, "matricula_aulas", rules.ATTENDANCE_RULE_SQL, "situacao_presenca_alunos")
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(
+        map(tuple, school.attendance_status().collect()), key=repr
+    )
