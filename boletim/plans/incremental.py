@@ -30,9 +30,11 @@ def merge_grade_batch(
     grades: DataFrame,
     catalog: DataFrame,
     buckets: int = upsert.DEFAULT_BUCKETS,
+    bucket_width: int | None = None,
 ) -> None:
     """Add a batch of grade rows to the gold table at ``path`` (created
-    when absent), rewriting only the groups the batch touches."""
+    when absent), rewriting only the groups the batch touches.
+    ``bucket_width`` buckets the table by ranges of enrollment id."""
     batch = status.grade_totals(grades, catalog)
     stored = upsert.read_current(spark, path)
     if stored is None:
@@ -47,7 +49,8 @@ def merge_grade_batch(
             .groupBy(*KEYS)
             .agg(F.sum("units").alias("units"), F.sum("n").alias("n"))
         )
-    upsert.upsert(spark, path, gold_rows(combined), KEYS, buckets)
+    bucket = upsert.range_bucket("id_matricula", bucket_width) if bucket_width else None
+    upsert.upsert(spark, path, gold_rows(combined), KEYS, buckets, bucket)
 
 
 def read_grade_gold(spark: SparkSession, path: str) -> DataFrame:

@@ -105,3 +105,18 @@ def test_enrollment_stream_ignores_older_versions(spark, tmp_dir):
         enrollments.enrollments_latest_stream(spark, stream, target, ckpt, buckets=4).awaitTermination()
     got = sorted(map(tuple, upsert.read_table(spark, target).select(*rows.columns).collect()))
     assert got == sorted(map(tuple, latest_versions(rows).collect()))
+
+
+def test_range_buckets_rewrite_only_touched_ranges(spark, tmp_dir):
+    import os
+
+    path = f"{tmp_dir}/r"
+    schema = "k long, v double"
+    bucket = upsert.range_bucket("k", 10)
+    upsert.upsert(spark, path, spark.createDataFrame([(i, 0.0) for i in range(40)], schema), ["k"], bucket=bucket)
+    before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("_bucket=")}
+    upsert.upsert(spark, path, spark.createDataFrame([(35, 1.0), (None, 2.0)], schema), ["k"], bucket=bucket)
+    after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("_bucket=")}
+    assert {d for d in after if after[d] != before.get(d)} == {"_bucket=3", "_bucket=-1"}
+    rows = dict((r.k, r.v) for r in upsert.read_table(spark, path).collect())
+    assert rows[35] == 1.0 and rows[None] == 2.0 and rows[34] == 0.0 and len(rows) == 41
