@@ -35,21 +35,29 @@ def merge_grade_batch(
     """Add a batch of grade rows to the gold table at ``path`` (created
     when absent), rewriting only the groups the batch touches.
     ``bucket_width`` buckets the table by ranges of enrollment id."""
+    bucket = (
+        upsert.range_bucket("id_matricula", bucket_width)
+        if bucket_width
+        else upsert.bucket_of(KEYS, buckets)
+    )
     batch = status.grade_totals(grades, catalog)
     stored = upsert.read_current(spark, path)
     if stored is None:
         combined = batch
     else:
+        # Stored totals of the touched groups only: the bucket semi-join
+        # prunes untouched buckets before the key match.
+        touched_buckets = batch.select(bucket.alias(upsert.BUCKET)).distinct()
+        in_buckets = stored.join(touched_buckets, upsert.BUCKET, "left_semi")
         marker = batch.select(*[F.col(k).alias(f"_k_{k}") for k in KEYS])
-        touched = stored.select(*KEYS, *TOTAL_COLUMNS).join(
-            marker, [stored[k].eqNullSafe(marker[f"_k_{k}"]) for k in KEYS], "left_semi"
+        touched = in_buckets.select(*KEYS, *TOTAL_COLUMNS).join(
+            marker, [in_buckets[k].eqNullSafe(marker[f"_k_{k}"]) for k in KEYS], "left_semi"
         )
         combined = (
             touched.unionByName(batch)
             .groupBy(*KEYS)
             .agg(F.sum("units").alias("units"), F.sum("n").alias("n"))
         )
-    bucket = upsert.range_bucket("id_matricula", bucket_width) if bucket_width else None
     upsert.upsert(spark, path, gold_rows(combined), KEYS, buckets, bucket)
 
 
