@@ -44,15 +44,42 @@ def grade_histogram(grades: DataFrame) -> DataFrame:
 
 def approx_grade_quantiles(grades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of the valid grades per
-    subject; both are grades that occur in the subject. The sketch is
-    merged map-side, so no subject is gathered into one task."""
-    q = F.percentile_approx("nota", [0.5, 0.9], accuracy)
-    return (
-        valid_grades(grades)
-        .groupBy("id_disciplina")
-        .agg(F.count("nota").alias("notas"), q.alias("_q"))
-        .select("id_disciplina", "notas", F.col("_q")[0].alias("mediana"), F.col("_q")[1].alias("p90"))
+    subject; both are grades that occur in the subject.
+
+    A quantile sketch, merged map-side, proposes a grade ``v`` per subject
+    and level. Grades repeat a lot, so the number of grades at or below
+    ``v`` can overshoot the target rank by a whole run of ties; a second
+    aggregation counts the grades below and at or below ``v`` and finds the
+    largest grade below it, and the one of the two whose count at or below
+    lies closer to the target rank is returned. Both passes combine
+    map-side; only one row per subject is broadcast between them."""
+    valid = valid_grades(grades).select("id_disciplina", "nota")
+    levels = [0.5, 0.9]
+    sketch = valid.groupBy("id_disciplina").agg(
+        F.count("nota").alias("notas"), F.percentile_approx("nota", levels, accuracy).alias("_q")
     )
+    proposals = sized_broadcast(
+        sketch.select("id_disciplina", "notas", *[F.col("_q")[i].alias(f"_v{i}") for i in range(len(levels))])
+    )
+    nota = F.col("nota")
+    stats = []
+    for i in range(len(levels)):
+        v = F.col(f"_v{i}")
+        stats += [
+            F.count(F.when(nota < v, 1)).alias(f"_below{i}"),
+            F.count(F.when(nota <= v, 1)).alias(f"_upto{i}"),
+            F.max(F.when(nota < v, nota)).alias(f"_prev{i}"),
+        ]
+    counted = valid.join(proposals, "id_disciplina").groupBy("id_disciplina", "notas", "_v0", "_v1").agg(*stats)
+
+    def pick(i: int, level: float):
+        target = F.col("notas") * F.lit(level)
+        prev_better = F.col(f"_prev{i}").isNotNull() & (
+            F.abs(F.col(f"_below{i}") - target) < F.abs(F.col(f"_upto{i}") - target)
+        )
+        return F.when(prev_better, F.col(f"_prev{i}")).otherwise(F.col(f"_v{i}"))
+
+    return counted.select("id_disciplina", "notas", pick(0, 0.5).alias("mediana"), pick(1, 0.9).alias("p90"))
 
 
 def assessment_coverage(grades: DataFrame, subjects: DataFrame) -> DataFrame:

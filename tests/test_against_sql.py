@@ -109,3 +109,42 @@ def test_job_matches_sql(spark, sf001, duck, name):
     want = Counter(tuple(_norm(v) for v in r) for r in rel.fetchall())
     assert list(df.columns) == list(rel.columns)
     assert got == want
+
+
+def test_approx_distinct_students_within_five_percent(spark, sf001, duck):
+    got = {r.id_curso: r.alunos_aprox for r in jobs.approx_distinct_students_per_course(spark, sf001).collect()}
+    exact = dict(
+        duck.sql(
+            """SELECT t.codigo_curso, count(DISTINCT m.id_aluno)
+               FROM matriculas m JOIN (SELECT DISTINCT id_turma, codigo_curso FROM turmas) t
+                 ON m.id_turma = t.id_turma
+               WHERE m.id_aluno IS NOT NULL GROUP BY 1"""
+        ).fetchall()
+    )
+    assert set(got) == set(exact)
+    for course, n in exact.items():
+        assert abs(got[course] - n) <= 0.05 * n, course
+
+
+def test_approx_quantiles_rank_within_one_percent(spark, sf001, duck):
+    rows = jobs.approx_grade_quantiles(spark, sf001).collect()
+    grades = {}
+    for d, nota in duck.sql(
+        """SELECT id_disciplina, nota FROM matricula_notas
+           WHERE nota IS NOT NULL AND NOT isnan(nota) AND nota BETWEEN 0 AND 10
+             AND id_disciplina IS NOT NULL"""
+    ).fetchall():
+        grades.setdefault(d, []).append(nota)
+    assert {r.id_disciplina for r in rows} == set(grades)
+    for r in rows:
+        values = grades[r.id_disciplina]
+        n = len(values)
+        assert r.notas == n
+        slack = max(1, 0.01 * n)
+        distinct = sorted(set(values))
+        for q, value in ((0.5, r.mediana), (0.9, r.p90)):
+            assert value in values
+            at_or_below = sum(1 for v in values if v <= value)
+            # No grade of the subject lies closer to the target rank.
+            best = min(abs(sum(1 for v in values if v <= c) - q * n) for c in distinct)
+            assert abs(at_or_below - q * n) <= max(slack, best) + 1e-9, (r.id_disciplina, q)
