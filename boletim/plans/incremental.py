@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boletim.operators import enrollments as enr
 from boletim.operators import status
 from boletim.sources import upsert
 
@@ -61,5 +62,29 @@ def merge_grade_batch(
     upsert.upsert(spark, path, gold_rows(combined), KEYS, buckets, bucket)
 
 
+def merge_enrollment_versions(
+    spark: SparkSession,
+    path: str,
+    changes: DataFrame,
+    buckets: int = upsert.DEFAULT_BUCKETS,
+) -> None:
+    """Merge enrollment rows into the current-enrollments table at
+    ``path`` (created when absent): per enrollment id the newest version
+    wins, so an older or repeated row never replaces a stored one. Only
+    the buckets of the ids in ``changes`` are read and rewritten."""
+    keys = ["id_matricula"]
+    newest = enr.latest_versions(changes)
+    stored = upsert.read_current(spark, path)
+    if stored is not None:
+        touched_buckets = newest.select(upsert.bucket_of(keys, buckets).alias(upsert.BUCKET)).distinct()
+        candidates = (
+            stored.join(touched_buckets, upsert.BUCKET, "left_semi")
+            .join(newest.select("id_matricula"), "id_matricula", "left_semi")
+            .select(*enr.ENROLLMENT_COLUMNS)
+        )
+        newest = enr.latest_versions(candidates.unionByName(newest))
+    upsert.upsert(spark, path, newest, keys, buckets)
+
+
 def read_grade_gold(spark: SparkSession, path: str) -> DataFrame:
     return upsert.read_table(spark, path).select(*KEYS, "nota", "situacao")

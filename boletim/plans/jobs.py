@@ -22,11 +22,11 @@ from boletim.operators import grades as grd
 from boletim.operators import outcome as out
 from boletim.operators import quality as qual
 from boletim.operators import reports as rep
-from boletim.operators import status as st
 from boletim.operators import students as stu
-from boletim.plans import bronze, pipeline, rules, silver
+from boletim.plans import bronze, incremental, pipeline, rules, silver
 from boletim.plans import warehouse as whp
 from boletim.plans.school import School
+from boletim.sources import upsert
 from boletim.sources.files import read_sheet, write_sheet
 from boletim.sources.lake import GOLD, SILVER, Lake
 from boletim.sources.tables import ALL_TABLES, NATIVE_TABLES, SHEET_TABLES
@@ -36,7 +36,7 @@ AS_OF = "2025-01-01"
 EARLY_WARNING_AS_OF = "2024-05-01"
 GRADE_GOLD = "situacao_notas_alunos"
 ATTENDANCE_GOLD = "situacao_presenca_alunos"
-CURRENT_ENROLLMENTS = "matriculas_atuais"
+CURRENT_ENROLLMENTS = "matriculas_vigentes"
 OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("id_matricula", T.LongType()),
@@ -200,11 +200,12 @@ def late_attendance_records(spark: SparkSession, root: str, atraso_dias: int = 7
 
 def enrollments_latest(spark: SparkSession, root: str) -> DataFrame:
     """Merge every enrollment version into the current-enrollments table
-    (starting empty) and return the table."""
+    (newest version wins; stored rows are kept when newer) and return the
+    table."""
     lake = job_lake(spark, root, "enrollments_latest")
-    merged = enr.merge_latest(None, School(spark, root).enrollments())
-    lake.overwrite(merged, SILVER, CURRENT_ENROLLMENTS)
-    return lake.read(SILVER, CURRENT_ENROLLMENTS)
+    path = lake.path(SILVER, CURRENT_ENROLLMENTS)
+    incremental.merge_enrollment_versions(spark, path, School(spark, root).enrollments())
+    return upsert.read_table(spark, path).select(*enr.ENROLLMENT_COLUMNS)
 
 
 def dropout_by_course(spark: SparkSession, root: str) -> DataFrame:

@@ -120,3 +120,16 @@ def test_range_buckets_rewrite_only_touched_ranges(spark, tmp_dir):
     assert {d for d in after if after[d] != before.get(d)} == {"_bucket=3", "_bucket=-1"}
     rows = dict((r.k, r.v) for r in upsert.read_table(spark, path).collect())
     assert rows[35] == 1.0 and rows[None] == 2.0 and rows[34] == 0.0 and len(rows) == 41
+
+
+def test_merge_into_stored_table_keeps_newer_rows(spark, tmp_dir):
+    from boletim.plans.incremental import merge_enrollment_versions
+
+    path = f"{tmp_dir}/cur"
+    rows = _versions(spark)
+    newer = rows.where(F.col("situacao") == "Finalizado")
+    merge_enrollment_versions(spark, path, newer, buckets=4)
+    merge_enrollment_versions(spark, path, rows.where(F.col("situacao") != "Finalizado"), buckets=4)
+    merge_enrollment_versions(spark, path, rows, buckets=4)
+    got = sorted(map(tuple, upsert.read_table(spark, path).select(*rows.columns).collect()))
+    assert got == sorted(map(tuple, latest_versions(rows).collect()))
