@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame logic: gold rules, the outcome table, reports,
+quality checks and enrollment versions."""

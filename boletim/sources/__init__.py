@@ -1,0 +1,2 @@
+"""Reading and writing: raw tables, delimited files, lake tables by path,
+keyed upserts and the JDBC warehouse."""

@@ -1,6 +1,9 @@
 import datetime as dt
 import itertools
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from boletim.operators import outcome, status
 
 GRADES = "id_matricula long, id_disciplina long, nota double"
@@ -93,3 +96,32 @@ def test_calendar_fanout_and_student_key(spark):
         (4, 4, dt.date(2021, 1, 4)),
         (4, 4, dt.date(2021, 1, 4)),
     ]
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 4),
+            st.sampled_from([10, 20, None]),
+            st.one_of(st.none(), st.just(float("nan")), st.integers(0, 100).map(lambda x: x / 10)),
+        ),
+        min_size=1,
+        max_size=40,
+    ),
+    st.integers(1, 5),
+)
+def test_grade_status_does_not_depend_on_partitioning(spark, rows, parts):
+    catalog = _catalog(spark, [(10, 1, "A", "C"), (20, 2, "B", None)])
+    df = spark.createDataFrame(rows, GRADES)
+    one = sorted(map(tuple, status.grade_status(df.coalesce(1), catalog).collect()), key=repr)
+    many = sorted(map(tuple, status.grade_status(df.repartition(parts), catalog).collect()), key=repr)
+    assert one == many
+    # The exact rule: pass when the decimal sum reaches 7 per grade.
+    by_key = {}
+    for m, d, g in rows:
+        if g is not None and g == g:
+            by_key.setdefault((m, d), []).append(round(g * 10))
+    for m, d, _, nota, situacao in one:
+        tenths = by_key.get((m, d), [])
+        assert (situacao == "Aprovado") == (bool(tenths) and sum(tenths) >= 70 * len(tenths))
