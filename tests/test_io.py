@@ -148,3 +148,16 @@ def test_attendance_rule_sql_equals_dataframe_rule(spark, sf001, tmp_dir):
     assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(
         map(tuple, school.attendance_status().collect()), key=repr
     )
+
+
+def test_published_outcome_is_what_the_warehouse_holds(spark):
+    wh = _derby("publish")
+    rows = spark.createDataFrame(
+        [(i, 4, i if i % 2 else None, dt.date(2021, 1, 4), "Aprovado" if i % 3 else "Reprovado", None)
+         for i in range(50)],
+        ENROLLMENTS,
+    )
+    returned = whp.publish_outcome(spark, wh, rows)
+    stored = wh.read(spark, "matriculas", "id_matricula", 4)
+    assert sorted(map(tuple, returned.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)
+    assert returned.count() == 50
