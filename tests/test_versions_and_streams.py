@@ -133,3 +133,24 @@ def test_merge_into_stored_table_keeps_newer_rows(spark, tmp_dir):
     merge_enrollment_versions(spark, path, rows, buckets=4)
     got = sorted(map(tuple, upsert.read_table(spark, path).select(*rows.columns).collect()))
     assert got == sorted(map(tuple, latest_versions(rows).collect()))
+
+
+def test_watermark_stream_finalises_weeks_and_drops_late_records(spark, tmp_dir):
+    from boletim.streaming import monitoring
+
+    source, target, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/weeks", f"{tmp_dir}/ckpt"
+    schema = "id_matricula long, id_disciplina long, data_aula date, presente boolean, registrado_em timestamp"
+    waves = [
+        # Lessons in the week of Monday 2024-03-04, then far later lessons.
+        [(1, 10, D(2024, 3, 4), True, None), (2, 10, D(2024, 3, 6), False, None)],
+        [(3, 10, D(2024, 5, 6), True, None)],
+        # A record for the first week arriving after the watermark passed it.
+        [(4, 10, D(2024, 3, 5), True, None), (5, 10, D(2024, 6, 3), True, None)],
+    ]
+    for wave in waves:
+        spark.createDataFrame(wave, schema).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(schema).parquet(source)
+        monitoring.attendance_watermark_stream(spark, stream, target, ckpt, lateness="7 days").awaitTermination()
+    rows = {(r.semana, r.registros, r.presencas) for r in spark.read.parquet(target).collect()}
+    assert (D(2024, 3, 4), 2, 1) in rows
+    assert all(week != D(2024, 3, 4) or n == 2 for week, n, _ in rows)
