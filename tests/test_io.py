@@ -161,3 +161,20 @@ def test_published_outcome_is_what_the_warehouse_holds(spark):
     stored = wh.read(spark, "matriculas", "id_matricula", 4)
     assert sorted(map(tuple, returned.collect()), key=repr) == sorted(map(tuple, stored.collect()), key=repr)
     assert returned.count() == 50
+
+
+def test_outcome_export_files(spark, data_dir):
+    from boletim.plans import jobs
+
+    root = f"{data_dir}/sf0.001"
+    first = jobs.outcome_csv_export(spark, root).count()
+    back = jobs.outcome_csv_export(spark, root)
+    assert back.count() == first == jobs.enrollment_outcome(spark, root).count()
+    folder = jobs.job_lake(spark, root, "outcome_csv_export").path("export", "matriculas").removeprefix("file:")
+    parts = glob.glob(f"{folder}/part-*.csv")
+    assert parts
+    header = "id_matricula;id_turma;id_aluno;data_matricula;situacao;data_situacao\r\n".encode()
+    for part in parts:
+        raw = open(part, "rb").read()
+        assert raw.startswith(b"\xef\xbb\xbf" + header)
+        assert b"\n" not in raw.replace(b"\r\n", b"")
