@@ -39,6 +39,25 @@ def latest_versions(enrollments: DataFrame) -> DataFrame:
     )
 
 
+def status_history(enrollments: DataFrame) -> DataFrame:
+    """Every distinct version of each enrollment, numbered oldest first by
+    the version order, with the status date of the next version
+    (``vigente_ate``, NULL for the newest) and ``atual`` marking the
+    version :func:`latest_versions` keeps. An enrollment has a handful of
+    versions, so the window per enrollment id stays small."""
+    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
+    versions = Window.partitionBy("id_matricula").orderBy(*order)
+    return (
+        enrollments.where(F.col("id_matricula").isNotNull())
+        .select(*ENROLLMENT_COLUMNS)
+        .distinct()
+        .withColumn("versao", F.row_number().over(versions).cast("long"))
+        .withColumn("vigente_ate", F.lead("data_situacao").over(versions))
+        .withColumn("atual", F.lead("id_matricula").over(versions).isNull())
+        .select("id_matricula", "versao", *ENROLLMENT_COLUMNS[1:], "vigente_ate", "atual")
+    )
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into the current-enrollments table: a row replaces
     the stored one only when it is newer by the version order."""

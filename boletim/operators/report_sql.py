@@ -198,6 +198,23 @@ _LATEST = """latest AS (
 
 ENROLLMENTS_LATEST_SQL = f"WITH {_LATEST} SELECT * FROM latest"
 
+STATUS_HISTORY_SQL = """WITH v AS (
+  SELECT DISTINCT id_matricula, id_turma, id_aluno, data_matricula, situacao, data_situacao
+  FROM matriculas WHERE id_matricula IS NOT NULL
+), w AS (
+  SELECT *,
+    row_number() OVER o AS versao,
+    lead(data_situacao) OVER o AS vigente_ate,
+    lead(id_matricula) OVER o IS NULL AS atual
+  FROM v
+  WINDOW o AS (PARTITION BY id_matricula
+               ORDER BY data_situacao NULLS FIRST, situacao NULLS FIRST, id_turma NULLS FIRST,
+                        id_aluno NULLS FIRST, data_matricula NULLS FIRST)
+)
+SELECT id_matricula, CAST(versao AS BIGINT) AS versao, id_turma, id_aluno, data_matricula, situacao,
+       data_situacao, vigente_ate, atual
+FROM w"""
+
 DROPOUT_BY_COURSE_SQL = f"""WITH {_LATEST},
 courses AS (SELECT DISTINCT id_turma, codigo_curso FROM turmas WHERE id_turma IS NOT NULL)
 SELECT c.codigo_curso AS id_curso, count(*) AS matriculas,

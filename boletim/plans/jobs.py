@@ -208,6 +208,10 @@ def enrollments_latest(spark: SparkSession, root: str) -> DataFrame:
     return upsert.read_table(spark, path).select(*enr.ENROLLMENT_COLUMNS)
 
 
+def status_history(spark: SparkSession, root: str) -> DataFrame:
+    return enr.status_history(School(spark, root).enrollments())
+
+
 def dropout_by_course(spark: SparkSession, root: str) -> DataFrame:
     s = School(spark, root)
     return enr.dropout_by_course(enr.latest_versions(s.enrollments()), s.raw.turmas)

@@ -45,6 +45,7 @@ CASES = {
     "late_attendance_records": (jobs.late_attendance_records, report_sql.LATE_ATTENDANCE_RECORDS_SQL),
     "enrollments_latest": (jobs.enrollments_latest, report_sql.ENROLLMENTS_LATEST_SQL),
     "dropout_by_course": (jobs.dropout_by_course, report_sql.DROPOUT_BY_COURSE_SQL),
+    "status_history": (jobs.status_history, report_sql.STATUS_HISTORY_SQL),
     "monthly_active_enrollments": (jobs.monthly_active_enrollments, report_sql.MONTHLY_ACTIVE_ENROLLMENTS_SQL),
     "class_roster_counts": (jobs.class_roster_counts, report_sql.CLASS_ROSTER_COUNTS_SQL),
     "repeat_enrollments": (jobs.repeat_enrollments, report_sql.REPEAT_ENROLLMENTS_SQL),
