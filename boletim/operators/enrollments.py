@@ -21,6 +21,13 @@ VERSION_ORDER = ["data_situacao", "situacao", "id_turma", "id_aluno", "data_matr
 DROPOUT = "Evadido"
 
 
+def distinct_by_enrollment(enrollments: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``columns`` of the enrollments, hash-partitioned by
+    ``id_matricula``: the distinct and a following join on the enrollment
+    id share one shuffle."""
+    return enrollments.select(*columns).repartition("id_matricula").distinct()
+
+
 def latest_versions(enrollments: DataFrame) -> DataFrame:
     """One row per non-NULL ``id_matricula``: its newest version.
 
@@ -47,9 +54,11 @@ def status_history(enrollments: DataFrame) -> DataFrame:
     versions, so the window per enrollment id stays small."""
     order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
     versions = Window.partitionBy("id_matricula").orderBy(*order)
+    # One shuffle by enrollment id serves both the distinct and the window.
     return (
         enrollments.where(F.col("id_matricula").isNotNull())
         .select(*ENROLLMENT_COLUMNS)
+        .repartition("id_matricula")
         .distinct()
         .withColumn("versao", F.row_number().over(versions).cast("long"))
         .withColumn("vigente_ate", F.lead("data_situacao").over(versions))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.operators.enrollments import distinct_by_enrollment
 from boletim.operators.joins import sized_broadcast
 from boletim.operators.status import GRADE_SCALE, PAIR_KEYS, valid_grade
 
@@ -117,7 +118,7 @@ def top_students_per_class(
     are ranked, and every row that outranks one of them is among them.
     """
     factor = 10**GRADE_SCALE
-    triples = enrollments.select("id_matricula", "id_turma", "id_aluno").distinct()
+    triples = distinct_by_enrollment(enrollments, ["id_matricula", "id_turma", "id_aluno"])
     units = F.round(F.col("nota") * F.lit(factor)).cast("long")
     per_enrollment = (
         valid_grades(grades, require_subject=False)

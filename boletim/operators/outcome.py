@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.functions.dates import age_valid, age_years
+from boletim.operators.enrollments import distinct_by_enrollment
 from boletim.operators.joins import sized_broadcast
 from boletim.operators.status import FAILED, GOLD_CTES_SQL, PASSED, clean_text_sql
 
@@ -113,7 +114,7 @@ def enrollment_outcome_by_enrollment(
     """Final pass/fail rows with class and student taken from the distinct
     ``(id_matricula, id_turma, id_aluno)`` triples of the enrollments; an
     unknown student gives a NULL ``id_aluno`` and fails."""
-    triples = enrollments.select("id_matricula", "id_turma", "id_aluno").distinct()
+    triples = distinct_by_enrollment(enrollments, ["id_matricula", "id_turma", "id_aluno"])
     with_enrollment = verdicts.join(triples, "id_matricula", "left")
     ages = student_age_check(students, as_of)
     with_student = with_enrollment.join(

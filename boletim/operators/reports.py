@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boletim.operators.enrollments import distinct_by_enrollment
 from boletim.operators.status import FAILED, PAIR_KEYS, PASSED
 
 
@@ -75,7 +76,7 @@ def subject_pass_rates(verdicts: DataFrame) -> DataFrame:
 def class_pass_rates(verdicts: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Per class: verdicts of its enrollments and the pass share. A verdict
     counts once per distinct (enrollment, class) pair of its enrollment."""
-    pairs = enrollments.select("id_matricula", "id_turma").distinct()
+    pairs = distinct_by_enrollment(enrollments, ["id_matricula", "id_turma"])
     # Reduce verdicts to per-enrollment counts before the join, so the
     # shuffle join moves one row per enrollment.
     per_enrollment = verdicts.groupBy("id_matricula").agg(
@@ -93,10 +94,9 @@ def class_pass_rates(verdicts: DataFrame, enrollments: DataFrame) -> DataFrame:
 def student_transcript(paired: DataFrame, enrollments: DataFrame) -> DataFrame:
     """Each grade status row (paired with attendance as in the verdict)
     under every real student of its enrollment."""
-    pairs = (
-        enrollments.select("id_matricula", "id_aluno")
-        .where(F.col("id_matricula").isNotNull() & F.col("id_aluno").isNotNull())
-        .distinct()
+    pairs = distinct_by_enrollment(
+        enrollments.where(F.col("id_matricula").isNotNull() & F.col("id_aluno").isNotNull()),
+        ["id_matricula", "id_aluno"],
     )
     return paired.join(pairs, "id_matricula", "inner").select(
         "id_aluno", "id_matricula", "id_disciplina", "nome_curso", "nota", "presenca", "situacao_final"
