@@ -22,6 +22,9 @@ RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Checkpointed frames (upserts, published results) are removed from the
+    # shared folder once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
