@@ -45,6 +45,31 @@ def checked(df: DataFrame, small: bool) -> DataFrame:
     return out
 
 
+# Left rows with a NULL join key are spread over this many hash values.
+NULL_KEY_SPREAD = 4096
+
+
+def left_join_keyed(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
+    """Left outer join on one id column, safe when many left rows have a
+    NULL key. Such rows can never match, yet a shuffle join would send them
+    all to the one task that owns the NULL hash. Here their join key is a
+    hash of the row (spread over ``NULL_KEY_SPREAD`` values) and a second
+    key column marks them, so they are shuffled evenly and still match
+    nothing; the left side is read once. With ``right_key`` the join is on
+    ``left[left_key] == right[right_key]`` and both columns are kept."""
+    same = right_key is None or right_key == left_key
+    right_key = left_key if same else right_key
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD))
+    lhs = left.withColumns(
+        {"_jk": F.coalesce(F.col(left_key), spread), "_jnull": F.col(left_key).isNull()}
+    )
+    rhs = right.withColumns({"_rk": F.col(right_key), "_rnull": F.lit(False)})
+    if same:
+        rhs = rhs.drop(right_key)
+    cond = (lhs["_jk"] == rhs["_rk"]) & (lhs["_jnull"] == rhs["_rnull"])
+    return lhs.join(rhs, cond, "left").drop("_jk", "_jnull", "_rk", "_rnull")
+
+
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its row count is proven to be at most
     ``limit``; otherwise ``df`` unchanged, to be joined by a shuffle. A

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from boletim.functions.dates import age_valid, age_years
 from boletim.operators.enrollments import distinct_by_enrollment
-from boletim.operators.joins import sized_broadcast
+from boletim.operators.joins import left_join_keyed, sized_broadcast
 from boletim.operators.status import FAILED, GOLD_CTES_SQL, PASSED, clean_text_sql
 
 OUTCOME_COLUMNS = [
@@ -92,7 +92,7 @@ def enrollment_outcome(
     age. ``students`` has ``id`` and a typed ``data_nascimento``; the
     student is matched on ``id = id_matricula`` (see module notes)."""
     ages = student_age_check(students, as_of).withColumnRenamed("id", "id_aluno")
-    with_student = verdicts.join(ages, verdicts["id_matricula"] == ages["id_aluno"], "left")
+    with_student = left_join_keyed(verdicts, ages, "id_matricula", "id_aluno")
     cal = sized_broadcast(calendar).select("id_disciplina", "id_turma", "data_inicio", "data_fim")
     return with_student.join(cal, "id_disciplina", "left").select(
         "id_matricula",
@@ -115,11 +115,13 @@ def enrollment_outcome_by_enrollment(
     ``(id_matricula, id_turma, id_aluno)`` triples of the enrollments; an
     unknown student gives a NULL ``id_aluno`` and fails."""
     triples = distinct_by_enrollment(enrollments, ["id_matricula", "id_turma", "id_aluno"])
-    with_enrollment = verdicts.join(triples, "id_matricula", "left")
+    with_enrollment = left_join_keyed(verdicts, triples, "id_matricula")
     ages = student_age_check(students, as_of)
-    with_student = with_enrollment.join(
-        ages, with_enrollment["id_aluno"] == ages["id"], "left"
-    ).withColumn("id_aluno", F.col("id")).drop("id")
+    with_student = (
+        left_join_keyed(with_enrollment, ages, "id_aluno", "id")
+        .withColumn("id_aluno", F.col("id"))
+        .drop("id")
+    )
     cls = sized_broadcast(classes).select("id_turma", "data_inicio", "data_fim")
     return with_student.join(cls, "id_turma", "left").select(
         "id_matricula",

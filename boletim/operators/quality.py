@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boletim.functions.text import name_key
 from boletim.operators.attendance import lesson_start_micros
-from boletim.operators.joins import sized_broadcast
+from boletim.operators.joins import left_join_keyed, sized_broadcast
 from boletim.operators.status import valid_grade
 
 GRADE_COLUMNS = ["id_matricula", "id_disciplina", "titulo", "nota", "lancado_em"]
@@ -26,7 +26,7 @@ def _foreign_key_flags(facts: DataFrame, subjects: DataFrame, enrollments: DataF
         enrollments.select("id_matricula").where(F.col("id_matricula").isNotNull()).distinct()
         .withColumn("_enrollment_ok", F.lit(True))
     )
-    return facts.join(subject_ids, "id_disciplina", "left").join(enrollment_ids, "id_matricula", "left")
+    return left_join_keyed(facts.join(subject_ids, "id_disciplina", "left"), enrollment_ids, "id_matricula")
 
 
 def _first_reason(checks: list[tuple[str, object]]):
