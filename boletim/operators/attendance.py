@@ -78,9 +78,11 @@ def absence_streaks(lessons: DataFrame, min_run: int = 3) -> DataFrame:
     A lesson date is known when it has a non-NULL flag, and absent when all
     its non-NULL flags are false; records without a date have no place in
     the order and are left out. Runs are counted over known lessons in
-    date order; dates with only NULL flags are skipped. Everything runs
-    after one shuffle by (enrollment, subject): the per-date reduction, the
-    window and the run aggregation all reuse that partitioning.
+    date order; dates with only NULL flags are skipped. Records are first
+    reduced map-side to one row per (enrollment, subject, date), so even a
+    pair holding a large share of the records reaches the window as one
+    row per lesson date; the window and the run aggregation then share one
+    shuffle by (enrollment, subject).
     """
     flag = _flag()
     known = (
@@ -91,7 +93,6 @@ def absence_streaks(lessons: DataFrame, min_run: int = 3) -> DataFrame:
             & flag.isNotNull()
         )
         .select(*PAIR_KEYS, "data_aula", flag.cast("int").alias("_p"))
-        .repartition(*PAIR_KEYS)
         .groupBy(*PAIR_KEYS, "data_aula")
         .agg(F.max("_p").alias("_present"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boletim.operators.joins import sized_broadcast
+from boletim.operators.joins import left_join_keyed, sized_broadcast
 
 ENROLLMENT_COLUMNS = [
     "id_matricula",
@@ -22,10 +22,10 @@ DROPOUT = "Evadido"
 
 
 def distinct_by_enrollment(enrollments: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct ``columns`` of the enrollments, hash-partitioned by
-    ``id_matricula``: the distinct and a following join on the enrollment
-    id share one shuffle."""
-    return enrollments.select(*columns).repartition("id_matricula").distinct()
+    """Distinct ``columns`` of the enrollments. Repeats are dropped
+    map-side before the shuffle, so an id repeated very often never lands
+    in one task whole."""
+    return enrollments.select(*columns).distinct()
 
 
 def latest_versions(enrollments: DataFrame) -> DataFrame:
@@ -54,11 +54,10 @@ def status_history(enrollments: DataFrame) -> DataFrame:
     versions, so the window per enrollment id stays small."""
     order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
     versions = Window.partitionBy("id_matricula").orderBy(*order)
-    # One shuffle by enrollment id serves both the distinct and the window.
+    # Repeats collapse map-side first; the window then sees distinct versions.
     return (
         enrollments.where(F.col("id_matricula").isNotNull())
         .select(*ENROLLMENT_COLUMNS)
-        .repartition("id_matricula")
         .distinct()
         .withColumn("versao", F.row_number().over(versions).cast("long"))
         .withColumn("vigente_ate", F.lead("data_situacao").over(versions))
@@ -191,11 +190,10 @@ def enrollment_date_anomalies(
     known_students = students.select(F.col("id").alias("id_aluno")).distinct().withColumn(
         "_known_student", F.lit(True)
     )
-    rows = (
-        enrollments.select(*ENROLLMENT_COLUMNS)
-        .distinct()
-        .join(facts, "id_turma", "left")
-        .join(known_students, "id_aluno", "left")
+    rows = left_join_keyed(
+        enrollments.select(*ENROLLMENT_COLUMNS).distinct().join(facts, "id_turma", "left"),
+        known_students,
+        "id_aluno",
     )
     dm, ds = F.col("data_matricula"), F.col("data_situacao")
     checks = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.functions.text import name_key
@@ -109,12 +109,15 @@ def duplicate_students(students: DataFrame) -> DataFrame:
     keyed = students.select(
         "id", name_key("nome").alias("chave"), "data_nascimento"
     ).where((F.col("chave") != "") & F.col("data_nascimento").isNotNull())
-    group = Window.partitionBy("chave", "data_nascimento")
-    return (
-        keyed.withColumn("copias", F.count("id").over(group))
-        .withColumn("grupo", F.min("id").over(group))
+    # Group sizes combine map-side; joining them back lets AQE split a
+    # very common (name, birth date) pair instead of one task holding it.
+    groups = (
+        keyed.groupBy("chave", "data_nascimento")
+        .agg(F.count("id").alias("copias"), F.min("id").alias("grupo"))
         .where(F.col("copias") >= 2)
-        .select("id", "chave", "data_nascimento", "grupo", "copias")
+    )
+    return keyed.join(groups, ["chave", "data_nascimento"], "inner").select(
+        "id", "chave", "data_nascimento", "grupo", "copias"
     )
 
 

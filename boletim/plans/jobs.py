@@ -358,7 +358,7 @@ def attendance_partitioned_silver(spark: SparkSession, root: str) -> DataFrame:
     lessons = School(spark, root).lessons()
     with_month = lessons.withColumns(
         {"ano": F.year("data_aula"), "mes": F.month("data_aula")}
-    ).repartitionByRange("ano", "mes", "id_matricula")
+    ).repartitionByRange("ano", "mes", F.xxhash64(*lessons.columns))
     lake.overwrite(with_month, SILVER, "matricula_aulas_mensal", partition_by=["ano", "mes"])
     return lake.read(SILVER, "matricula_aulas_mensal").select(
         "id_matricula",
