@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boletim.config import shared_dir
 from boletim.operators.joins import left_join_keyed, sized_broadcast
 
 ENROLLMENT_COLUMNS = [
@@ -46,23 +47,73 @@ def latest_versions(enrollments: DataFrame) -> DataFrame:
     )
 
 
-def status_history(enrollments: DataFrame) -> DataFrame:
+def status_history(enrollments: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every distinct version of each enrollment, numbered oldest first by
     the version order, with the status date of the next version
     (``vigente_ate``, NULL for the newest) and ``atual`` marking the
-    version :func:`latest_versions` keeps. An enrollment has a handful of
-    versions, so the window per enrollment id stays small."""
+    version :func:`latest_versions` keeps.
+
+    No enrollment id is numbered whole in one task. Repeats collapse
+    map-side first; the distinct versions are then range-partitioned on
+    ``(id_matricula, version order)``, which splits an id with very many
+    versions over consecutive partitions. Each (partition, id) segment is
+    numbered locally, and a small table of segment sizes and first status
+    dates (at most one row per id and partition) gives every segment its
+    offset and the next segment's first date. ``partitions`` sets the
+    number of ranges (default: the session's shuffle partitions). The
+    range-assigned rows are checkpointed eagerly, so calling this runs a
+    job."""
     order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
-    versions = Window.partitionBy("id_matricula").orderBy(*order)
-    # Repeats collapse map-side first; the window then sees distinct versions.
-    return (
+    distinct = (
         enrollments.where(F.col("id_matricula").isNotNull())
         .select(*ENROLLMENT_COLUMNS)
         .distinct()
-        .withColumn("versao", F.row_number().over(versions).cast("long"))
-        .withColumn("vigente_ate", F.lead("data_situacao").over(versions))
-        .withColumn("atual", F.lead("id_matricula").over(versions).isNull())
-        .select("id_matricula", "versao", *ENROLLMENT_COLUMNS[1:], "vigente_ate", "atual")
+    )
+    range_keys = [F.col("id_matricula"), *order]
+    ranged = (
+        distinct.repartitionByRange(partitions, *range_keys)
+        if partitions
+        else distinct.repartitionByRange(*range_keys)
+    ).withColumn("_p", F.spark_partition_id())
+    # Range bounds come from a sample whose input order may vary between
+    # runs; both branches below must see the same ranges, so the assigned
+    # rows are written once to the shared checkpoint folder.
+    shared_dir(enrollments.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
+
+    local = Window.partitionBy("_p", "id_matricula").orderBy(*order)
+    segment = Window.partitionBy("_p", "id_matricula")
+    numbered = ranged.select(
+        *ENROLLMENT_COLUMNS,
+        "_p",
+        F.row_number().over(local).alias("_r"),
+        F.lead("data_situacao").over(local).alias("_next_local"),
+        F.lead("id_matricula").over(local).isNotNull().alias("_more_local"),
+        F.count(F.lit(1)).over(segment).alias("_n"),
+    )
+    # One head row per segment; both sides of the join below read the same
+    # numbered rows, so they agree on the ranges.
+    segments = numbered.where(F.col("_r") == 1).select(
+        "_p", "id_matricula", "_n", F.col("data_situacao").alias("_first")
+    )
+    across = Window.partitionBy("id_matricula").orderBy("_p")
+    offsets = segments.select(
+        "_p",
+        "id_matricula",
+        F.coalesce(
+            F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+        F.lead("_first").over(across).alias("_next_segment"),
+        F.lead("_p").over(across).isNotNull().alias("_more_segments"),
+    )
+    return numbered.drop("_n").join(offsets, ["_p", "id_matricula"]).select(
+        "id_matricula",
+        (F.col("_off") + F.col("_r")).cast("long").alias("versao"),
+        *ENROLLMENT_COLUMNS[1:],
+        F.when(F.col("_more_local"), F.col("_next_local"))
+        .otherwise(F.col("_next_segment"))
+        .alias("vigente_ate"),
+        (~F.col("_more_local") & ~F.col("_more_segments")).alias("atual"),
     )
 
 

@@ -1,8 +1,15 @@
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from boletim.operators.enrollments import latest_versions, merge_latest, monthly_active_enrollments
+from boletim.operators.enrollments import (
+    VERSION_ORDER,
+    latest_versions,
+    merge_latest,
+    monthly_active_enrollments,
+    status_history,
+)
 from boletim.operators.status import subject_catalog
 from boletim.plans.incremental import merge_grade_batch, read_grade_gold
 from boletim.sources import upsert
@@ -35,6 +42,43 @@ def test_latest_version_order(spark):
     assert rows == {1: ("Finalizado", 5), 2: ("Trancado", 5), 3: ("Evadido", 6)}
 
 
+def _history_by_one_window(rows):
+    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
+    w = Window.partitionBy("id_matricula").orderBy(*order)
+    return (
+        rows.where(F.col("id_matricula").isNotNull())
+        .distinct()
+        .select(
+            "id_matricula",
+            F.row_number().over(w).cast("long").alias("versao"),
+            "id_turma",
+            "id_aluno",
+            "data_matricula",
+            "situacao",
+            "data_situacao",
+            F.lead("data_situacao").over(w).alias("vigente_ate"),
+            F.lead("id_matricula").over(w).isNull().alias("atual"),
+        )
+    )
+
+
+def test_status_history_splits_a_hot_enrollment(spark):
+    # One enrollment holds most versions, with NULL and repeated dates and
+    # statuses, so its versions span several ranges.
+    hot = [
+        (9, 5 + i % 3, 7, D(2021, 1, 4), ["Ativo", "Trancado", None][i % 3],
+         None if i % 11 == 0 else D(2021, 1, 1) + dt.timedelta(days=i // 2))
+        for i in range(300)
+    ]
+    rows = spark.createDataFrame(hot + hot[:40], ENROLLMENTS).unionByName(_versions(spark))
+    expected = sorted(_history_by_one_window(rows).collect())
+    for parts in (1, 3, 7):
+        history = status_history(rows, partitions=parts)
+        assert sorted(history.collect()) == expected
+    assert history.where("id_matricula = 9 AND atual").count() == 1
+    assert history.where("id_matricula = 9").agg(F.max("versao")).first()[0] == len(set(hot))
+
+
 def test_merge_in_batches_equals_one_pass(spark):
     rows = _versions(spark)
     first = rows.where(F.col("situacao") != "Finalizado")
