@@ -114,8 +114,9 @@ def top_students_per_class(
     the ``top``-th largest mean of the class (counting repeats). That cut
     value is found in two bounded steps: the best ``top`` means of each
     (class, hash bucket of student), then the best ``top`` of those per
-    class (at most ``top * buckets`` rows). Only rows at or above the cut
-    are ranked, and every row that outranks one of them is among them.
+    class (at most ``top * buckets`` rows). Rows above the cut (fewer than
+    ``top`` per class) are ranked by a window; rows at the cut, however
+    many tie there, rank one past the number of rows above it.
     """
     factor = 10**GRADE_SCALE
     triples = distinct_by_enrollment(enrollments, ["id_matricula", "id_turma", "id_aluno"])
@@ -146,14 +147,23 @@ def top_students_per_class(
         .agg(F.min("media").alias("_cut"))
         .withColumnRenamed("id_turma", "_t")
     )
-    candidates = (
-        means.join(sized_broadcast(cuts), F.col("id_turma").eqNullSafe(F.col("_t")), "inner")
-        .where(F.col("media") >= F.col("_cut"))
-        .select("id_turma", "id_aluno", "media")
-    )
-    ranked = candidates.withColumn(
+    candidates = means.join(
+        sized_broadcast(cuts), F.col("id_turma").eqNullSafe(F.col("_t")), "inner"
+    ).where(F.col("media") >= F.col("_cut"))
+    # Fewer than ``top`` rows of a class lie strictly above its cut, so
+    # only they are ranked by a window. Every row at the cut, however many
+    # tie there, ranks one past the count of rows above it.
+    above = candidates.where(F.col("media") > F.col("_cut")).select("id_turma", "id_aluno", "media")
+    ranked_above = above.withColumn(
         "posicao", F.rank().over(Window.partitionBy("id_turma").orderBy(F.col("media").desc()))
     )
-    return ranked.where(F.col("posicao") <= top).select(
+    counts_above = above.groupBy(F.col("id_turma").alias("_t")).agg(F.count(F.lit(1)).alias("_k"))
+    at_cut = (
+        candidates.where(F.col("media") == F.col("_cut"))
+        .select("id_turma", "id_aluno", "media")
+        .join(sized_broadcast(counts_above), F.col("id_turma").eqNullSafe(F.col("_t")), "left")
+        .select("id_turma", "id_aluno", "media", (F.coalesce(F.col("_k"), F.lit(0)) + 1).alias("posicao"))
+    )
+    return ranked_above.unionByName(at_cut).select(
         "id_turma", "id_aluno", "media", F.col("posicao").cast("long")
     )

@@ -125,3 +125,34 @@ def test_grade_status_does_not_depend_on_partitioning(spark, rows, parts):
     for m, d, _, nota, situacao in one:
         tenths = by_key.get((m, d), [])
         assert (situacao == "Aprovado") == (bool(tenths) and sum(tenths) >= 70 * len(tenths))
+
+
+def test_top_students_ties_at_the_cut(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from boletim.operators.grades import top_students_per_class
+
+    enrollments_schema = (
+        "id_matricula long, id_turma long, id_aluno long, data_matricula date, situacao string, data_situacao date"
+    )
+    # Class 1: one student above, then 200 students tied at 8.0 and more below.
+    # Class 2: two students tie at the top. A NULL class is its own group.
+    marks = [(1, 1, 10.0)] + [(1, 100 + i, 8.0) for i in range(200)] + [(1, 400 + i, 5.0) for i in range(50)]
+    marks += [(2, 1, 9.0), (2, 2, 9.0), (2, 3, 7.0), (2, 4, 6.0), (None, 7, 4.0)]
+    grade_rows, enrollment_rows = [], []
+    for n, (turma, aluno, nota) in enumerate(marks):
+        grade_rows += [(n, 10, nota), (n, 11, nota), (n, 12, None)]
+        enrollment_rows += [(n, turma, aluno, None, "Ativo", None), (n, turma, aluno, None, "Ativo", None)]
+    grades = spark.createDataFrame(grade_rows, GRADES)
+    enrollments = spark.createDataFrame(enrollment_rows, enrollments_schema)
+    def key(r):
+        return (r.id_turma is None, r.id_turma or 0, r.id_aluno)
+
+    got = sorted(top_students_per_class(grades, enrollments, buckets=4).collect(), key=key)
+
+    means = spark.createDataFrame(marks, "id_turma long, id_aluno long, media double")
+    by_class = Window.partitionBy("id_turma").orderBy(F.col("media").desc())
+    brute = means.withColumn("posicao", F.rank().over(by_class).cast("long")).where("posicao <= 3")
+    assert got == sorted(brute.collect(), key=key)
+    assert len([r for r in got if r.id_turma == 1]) == 201
