@@ -8,13 +8,17 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # White space that separates words; other Unicode spaces belong to words.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# Bytes of text that a function gets at a time, unless one text has more.
+CALL_BYTES = 4 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHIPPED = "_boletim_shipped"
@@ -30,6 +34,16 @@ def ship_library(spark: SparkSession) -> None:
         setattr(sc, _SHIPPED, True)
 
 
+def by_size(batch: pa.RecordBatch, column: int, most: int = CALL_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts with about ``most`` bytes of text in
+    ``column``, however unequal the texts are."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // most
+    starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))) if len(part) else []
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -42,7 +56,7 @@ def map_texts(
 
     ``added`` is the DDL of the new columns. ``make`` is called once in each
     task and returns a function from a list of texts to one Arrow array for
-    each new column. A kept column that has the name of a new one (in any
+    each new column; it gets parts of about ``CALL_BYTES``. A kept column that has the name of a new one (in any
     letter case) is replaced by it. Every input row gives one output row."""
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
@@ -53,7 +67,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, whole.num_columns - 1)):
             made = work(batch.column(batch.num_columns - 1).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=schema.names)
 

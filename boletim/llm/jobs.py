@@ -8,7 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boletim.llm import html, language, token_counts
+from boletim.config import shared_dir
+from boletim.llm import html, language, mixing, pieces, simhash, token_counts
+from boletim.llm.arrow import WORD_PATTERN
 from boletim.sources.tables import read_table
 
 
@@ -38,3 +40,41 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html.extract(read_table(spark, sf_dir, "pages"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as pieces of a public vocabulary, segmented with
+    merge-dropout."""
+    return pieces.encode(read_table(spark, sf_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def with_word_counts(docs: DataFrame) -> DataFrame:
+    """Id, source (also as an array, with the name ``sources``) and number of
+    words of each document, counted once and kept in the shared folder."""
+    shared_dir(docs.sparkSession)
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return docs.select("doc_id", "source", F.array("source").alias("sources"), words.alias("size")).checkpoint()
+
+
+def source_mix(docs: DataFrame, seed: int = 0) -> tuple[mixing.Mix, DataFrame]:
+    """The mix of documents with ``sources`` and ``size`` to the default
+    weights, and the size and target of each source."""
+    sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    wanted = mixing.quotas(sizes)
+    table = docs.sparkSession.createDataFrame([(s, sizes[s], float(wanted[s])) for s in sizes], "source string, source_size long, target double")
+    return mixing.plan(docs, wanted, seed=seed), table
+
+
+def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words the training mix takes of every document."""
+    docs = with_word_counts(read_table(spark, sf_dir, "documents"))
+    mix, sources = source_mix(docs)
+    taken = mix.copies(docs).withColumn("taken", F.col("copies") * F.col("size"))
+    right = F.broadcast(sources.withColumnRenamed("source", "_source_"))  # a row for each source
+    return taken.join(right, F.col("source").eqNullSafe(F.col("_source_")), "left").select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and group of near duplicates of every document."""
+    found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

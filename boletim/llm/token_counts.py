@@ -4,14 +4,13 @@ Texts are encoded in Arrow batches and only lengths come back. A text is
 split before each single space that has no white space beside it: byte-level
 pre-tokenizers always start a token there, so the parts' lengths add up to
 the text's. Parts repeat often, so each task encodes a part once while it
-remembers it; the others are encoded together in calls of about equal bytes.
+remembers it; the others are encoded together, in calls balanced by bytes.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -19,8 +18,6 @@ from pyspark.sql import DataFrame
 
 from boletim.llm.arrow import map_texts
 
-# Bytes of text that are split and encoded in one call.
-CALL_BYTES = 4 << 20
 # Parts whose lengths a task remembers, and the longest such part.
 REMEMBERED = 400_000
 REMEMBERED_CHARS = 64
@@ -45,18 +42,6 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def _calls(texts: list[str | None]) -> Iterator[list[str]]:
-    call, size = [], 0
-    for text in texts:
-        call.append(text or "")
-        size += len(call[-1])
-        if size >= CALL_BYTES:
-            yield call
-            call, size = [], 0
-    if call:
-        yield call
-
-
 class Counter:
     """Counts the tokens of texts with the tokenizer file at ``path``."""
 
@@ -69,19 +54,17 @@ class Counter:
 
     def counts(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text; a null text has none."""
-        out: list[int] = []
-        for call in _calls(texts):
-            split = [parts(text) for text in call]
-            firsts = self._lengths([p[0] for p in split])  # no space stands before these
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            fresh = list(set().union(*(p[1:] for p in split)) - self.known.keys())
-            lengths = dict(zip(fresh, self._lengths([f" {p}" for p in fresh]), strict=True))
-            self.known.update((p, n) for p, n in lengths.items() if len(p) <= REMEMBERED_CHARS)
-            long = {p: n for p, n in lengths.items() if len(p) > REMEMBERED_CHARS}
-            look = {**self.known, **long}.__getitem__ if long else self.known.__getitem__
-            out += [first + sum(map(look, p[1:])) for first, p in zip(firsts, split, strict=True)]
-        return out
+        split = [parts(text or "") for text in texts]
+        firsts = self._lengths([p[0] for p in split])  # no space stands before these
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        fresh = list(set().union(*(p[1:] for p in split)) - self.known.keys())
+        self.known.update(zip(fresh, self._lengths([f" {p}" for p in fresh]), strict=True))
+        counts = [first + sum(map(self.known.__getitem__, p[1:])) for first, p in zip(firsts, split, strict=True)]
+        for part in fresh:
+            if len(part) > REMEMBERED_CHARS:
+                del self.known[part]
+        return counts
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",), limit: int = 512) -> DataFrame:

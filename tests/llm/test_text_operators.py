@@ -63,7 +63,6 @@ def test_counts_equal_the_library(spark, name, monkeypatch):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     direct = [len(e) for e in Tokenizer.from_file(path).encode_batch([t or "" for t in ODD_TEXTS], add_special_tokens=False)]
-    monkeypatch.setattr(token_counts, "CALL_BYTES", 100)
     monkeypatch.setattr(token_counts, "REMEMBERED", 3)
     assert token_counts.Counter(path).counts(ODD_TEXTS) == direct
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, n_tokens string")
