@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.config import shared_dir
-from boletim.llm import html, language, mixing, pieces, simhash, token_counts
+from boletim.llm import html, language, mixing, pieces, simhash, token_counts, topk
 from boletim.llm.arrow import WORD_PATTERN
 from boletim.sources.tables import read_table
 
@@ -78,3 +78,10 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     found = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth
+    embedding, in integer steps of 1/256."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", topk.quantized(F.col("embedding")).alias("vector"))
+    return topk.top_products(vectors, F.col("vec_id") % 50 == 0)
