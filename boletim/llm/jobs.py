@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.config import shared_dir
-from boletim.llm import html, language, mixing, pieces, simhash, token_counts, topk
+from boletim.llm import html, language, mixing, pieces, repeats, simhash, token_counts, topk
 from boletim.llm.arrow import WORD_PATTERN
 from boletim.sources.tables import read_table
 
@@ -85,3 +85,10 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     embedding, in integer steps of 1/256."""
     vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", topk.quantized(F.col("embedding")).alias("vector"))
     return topk.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document when strings that occur more than once
+    are removed."""
+    cut = repeats.cut_repeats(read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
