@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.config import shared_dir
-from boletim.llm import html, language, mixing, pieces, repeats, simhash, token_counts, topk
+from boletim.llm import html, language, mixing, neural, pieces, repeats, simhash, token_counts, topk
 from boletim.llm.arrow import WORD_PATTERN
 from boletim.sources.tables import read_table
 
@@ -92,3 +92,12 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     are removed."""
     cut = repeats.cut_repeats(read_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them;
+    the others show how well it holds for new texts."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
+    scored = neural.score(docs, neural.learn(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -157,7 +157,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
     docs.select(key, text).mapInArrow(mark, "id long, place long, anchor long, excerpt long").write.parquet(f"{folder}/anchors")
     every = spark.read.parquet(f"{folder}/anchors")
-    again = every.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("excerpt") == F.max("excerpt")).alias("same")).where("n > 1").select("anchor", "same")
+    again = every.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("excerpt") == F.max("excerpt")).alias("same")).where("n > 1").select("anchor", "same").checkpoint()
     every.join(again, "anchor").write.parquet(f"{folder}/again")
     marks = spark.read.parquet(f"{folder}/again")
 
