@@ -135,10 +135,12 @@ def _data(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
 
 
-def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``key``, ``text`` without its repeated strings (binary, since a cut may
-    fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``, the
-    removed runs, for every row.
+def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", characters: bool = False) -> DataFrame:
+    """``key``, ``text`` without its repeated strings, ``n_bytes``,
+    ``n_removed`` and ``n_spans``, the removed runs, for every row.
+
+    The text comes back as bytes, since a cut may fall inside a character;
+    with ``characters`` it is a string without such broken characters.
 
     Strings are judged on the input, and none crosses from one text to the
     next. Null texts count as empty; texts shorter than ``LENGTH`` bytes stay
@@ -222,9 +224,10 @@ def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
         for batch in (part for all_ in batches for part in by_size(all_, 1)):
             rows = [_cut(hasher, t, m) for t, m in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             kept, size, removed, spans = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, spans))], names=[key, text, "n_bytes", "n_removed", "n_spans"])
+            left = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if characters else pa.array(kept, pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), left, *(pa.array(x, pa.int64()) for x in (size, removed, spans))], names=[key, text, "n_bytes", "n_removed", "n_spans"])
 
-    return _per_text(docs, cuts, key, text, "left").mapInArrow(cut, f"`{key}` long, `{text}` binary, n_bytes long, n_removed long, n_spans long")
+    return _per_text(docs, cuts, key, text, "left").mapInArrow(cut, f"`{key}` long, `{text}` {'string' if characters else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
 def _cut(hasher: Hasher, text: str, marks: list[dict] | None) -> tuple[bytes, int, int, int]:
