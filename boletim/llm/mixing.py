@@ -169,7 +169,7 @@ def plan(docs: DataFrame, wanted: Mapping[str | None, float], sources: str = "so
     ends: dict[str, int] = {}
     pools: dict[str, tuple[int, int]] = {}
     while at:
-        pools |= {p: (a[0], width) for p, a in at.items() if count[p] <= POOL or width == 1}
+        pools |= {p: (a[0], width) for p, a in at.items() if count[p] <= POOL or width == 1 or not a[1]}
         ends |= {p: at[p][1] for p in pools if p in at}
         at = {p: a for p, a in at.items() if p not in pools}
         if at:
