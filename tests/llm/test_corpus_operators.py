@@ -36,8 +36,9 @@ def test_mix_meets_its_quotas(spark, monkeypatch):
     got = mixing.plan(docs, wanted, seed=3).copies(docs).collect()
     assert len(got) == 1500 and max(r.copies for r in got) <= 2 and all(r.copies == 0 for r in got if not r.sources)
     taken = lambda s: sum((r.size or 0) * r.copies for r in got if s in r.sources)
-    assert abs(taken(None) - wanted[None]) <= 3
-    assert abs(taken("a") - wanted["a"] - wanted["b"]) <= 6
+    # Each of the three patterns ends within one of its documents, of 200 words at most.
+    assert abs(taken(None) - wanted[None]) < 200
+    assert abs(taken("a") - wanted["a"] - wanted["b"]) < 400
     assert {(r.doc_id, r.copies) for r in mixing.plan(docs, wanted, seed=3).copies(docs).collect()} == {(r.doc_id, r.copies) for r in got}
 
 
