@@ -71,17 +71,18 @@ def attendance_watermark_stream(
 ) -> StreamingQuery:
     """Start appending finalised weekly counts per subject to ``target``
     (Parquet). Weeks start on Monday: the epoch fell on a Thursday, so the
-    weekly windows are shifted by four days."""
+    weekly windows are shifted by four days. Lesson days stand for midnight
+    UTC, whatever the session's time zone is, since windows count from there."""
     flag = F.col("presente").cast("boolean")
     week = F.window(F.col("_lesson"), "7 days", "7 days", "4 days")
     counts = (
-        lessons.withColumn("_lesson", F.col("data_aula").cast("timestamp"))
+        lessons.withColumn("_lesson", F.timestamp_seconds(F.unix_date(F.col("data_aula").cast("date")).cast("long") * 86400))
         .withWatermark("_lesson", lateness)
         .groupBy("id_disciplina", week.alias("_w"))
         .agg(F.count(flag).alias("registros"), F.count(F.when(flag, 1)).alias("presencas"))
         .select(
             "id_disciplina",
-            F.col("_w.start").cast("date").alias("semana"),
+            F.date_from_unix_date((F.unix_seconds("_w.start") / 86400).cast("int")).alias("semana"),
             "registros",
             "presencas",
             F.when(F.col("registros") > 0, F.col("presencas") / F.col("registros")).alias("taxa"),

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -179,9 +180,19 @@ def test_merge_into_stored_table_keeps_newer_rows(spark, tmp_dir):
     assert got == sorted(map(tuple, latest_versions(rows).collect()))
 
 
-def test_watermark_stream_finalises_weeks_and_drops_late_records(spark, tmp_dir):
+@pytest.mark.parametrize("zone", ["UTC", "America/Sao_Paulo"])
+def test_watermark_stream_finalises_weeks_and_drops_late_records(spark, tmp_dir, zone):
     from boletim.streaming import monitoring
 
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_watermark_stream(spark, tmp_dir, monitoring)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _check_watermark_stream(spark, tmp_dir, monitoring):
     source, target, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/weeks", f"{tmp_dir}/ckpt"
     schema = "id_matricula long, id_disciplina long, data_aula date, presente boolean, registrado_em timestamp"
     waves = [
