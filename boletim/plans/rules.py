@@ -49,14 +49,17 @@ def run_rule(
     spark: SparkSession, lake: Lake, table: str, sql: str, target: str, args: dict | None = None
 ) -> DataFrame:
     """Run ``sql`` over silver ``table``, ``disciplinas`` and ``cursos``
-    and replace gold ``target`` with the result; returns the gold table."""
-    lake.read(SILVER, table).createOrReplaceTempView(table)
-    lake.read(SILVER, "disciplinas").createOrReplaceTempView("disciplinas")
-    lake.read(SILVER, "cursos").createOrReplaceTempView("cursos")
-    try:
-        result = spark.sql(sql, args=args) if args else spark.sql(sql)
-        lake.overwrite(result, GOLD, target)
-    finally:
-        for view in (table, "disciplinas", "cursos"):
-            spark.catalog.dropTempView(view)
+    and replace gold ``target`` with the result; returns the gold table.
+
+    The rule runs in a session of its own with the caller's settings, so the
+    caller's views of the same names stay as they are."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    inside = Lake(own, lake.root, lake.fmt)
+    for view in (table, "disciplinas", "cursos"):
+        inside.read(SILVER, view).createOrReplaceTempView(view)
+    result = own.sql(sql, args=args) if args else own.sql(sql)
+    inside.overwrite(result, GOLD, target)
     return lake.read(GOLD, target)

@@ -144,7 +144,10 @@ def test_attendance_rule_sql_equals_dataframe_rule(spark, sf001, tmp_dir):
     silver.write_silver_sheet(lake, "cursos", school.raw.cursos)
     silver.write_silver_sheet(lake, "disciplinas", school.raw.disciplinas)
     silver.promote_native(lake, {"matricula_aulas": school.lessons()})
+    spark.range(3).createOrReplaceTempView("cursos")  # the caller's own view stays
     by_sql = rules.run_rule(spark, lake, "matricula_aulas", rules.ATTENDANCE_RULE_SQL, "situacao_presenca_alunos")
+    assert spark.table("cursos").count() == 3
+    spark.catalog.dropTempView("cursos")
     assert sorted(map(tuple, by_sql.collect()), key=repr) == sorted(
         map(tuple, school.attendance_status().collect()), key=repr
     )
