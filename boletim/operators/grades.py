@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boletim.operators.enrollments import distinct_by_enrollment
 from boletim.operators.joins import sized_broadcast
-from boletim.operators.status import GRADE_SCALE, PAIR_KEYS, valid_grade
+from boletim.operators.status import GRADE_SCALE, PAIR_KEYS, exact_total, grade_parts, sum_grade_parts, valid_grade
 
 
 def valid_grades(grades: DataFrame, require_subject: bool = True) -> DataFrame:
@@ -120,18 +120,15 @@ def top_students_per_class(
     """
     factor = 10**GRADE_SCALE
     triples = distinct_by_enrollment(enrollments, ["id_matricula", "id_turma", "id_aluno"])
-    units = F.round(F.col("nota") * F.lit(factor)).cast("long")
-    per_enrollment = (
-        valid_grades(grades, require_subject=False)
-        .groupBy("id_matricula")
-        .agg(F.sum(units).alias("_u"), F.count(F.lit(1)).alias("_n"))
-    )
-    means = (
-        per_enrollment.join(triples, "id_matricula", "inner")
-        .groupBy("id_turma", "id_aluno")
-        .agg(F.sum("_u").alias("_u"), F.sum("_n").alias("_n"))
-        .select("id_turma", "id_aluno", (F.col("_u") / (F.col("_n") * F.lit(factor))).cast("double").alias("media"))
+    parts = valid_grades(grades, require_subject=False).select("id_matricula", *grade_parts(F.col("nota")))
+    per_enrollment = sum_grade_parts(parts, ["id_matricula"])
+    # One division for most means, so that equal ones are equal doubles.
+    media = F.when(F.col("fine").isNull(), F.col("units") / (F.col("n") * F.lit(factor))).otherwise(
+        exact_total().cast("double") / F.col("n")
     )
+    means = sum_grade_parts(
+        per_enrollment.join(triples, "id_matricula", "inner"), ["id_turma", "id_aluno"]
+    ).select("id_turma", "id_aluno", media.alias("media"))
     bucket = F.pmod(F.xxhash64("id_aluno"), F.lit(buckets))
     by_bucket = Window.partitionBy("id_turma", "_b").orderBy(F.col("media").desc())
     local_best = (

@@ -12,14 +12,18 @@ shuffle carries partial sums instead of raw facts. The final aggregate
 reuses the hash partitioning on ``(id_matricula, id_disciplina)``, and
 the verdict join between the two gold tables reuses it again.
 
-The grade mean is decided exactly: grades are summed as integers in
-units of ``10**-scale``, so the 7.0 threshold does not depend on
-summation order (6.6, 9.7 and 4.7 pass in any order).
+The grade mean is decided exactly: grades with up to ``scale`` decimals are
+summed as integers in units of ``10**-scale``, so the 7.0 threshold does not
+depend on summation order (6.6, 9.7 and 4.7 pass in any order). The few with
+more decimals are summed as decimals, and those too large for that as
+doubles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boletim.operators.joins import sized_broadcast
@@ -35,6 +39,12 @@ ATTENDANCE_NUMERATOR = 7
 ATTENDANCE_DENOMINATOR = 10
 GRADE_SCALE = 6
 
+# Sums kept for each group of grades, see ``grade_parts``.
+GRADE_TOTALS = ["units", "fine", "huge", "n"]
+# Grades up to these sizes are summed as integers and as decimals.
+MOST_UNITS = 10_000
+MOST_FINE = 1_000_000_000
+
 
 def subject_catalog(subjects: DataFrame, courses: DataFrame) -> DataFrame:
     """Each subject row with the name of every course row of equal
@@ -55,21 +65,38 @@ def _attach_course(partials: DataFrame, catalog: DataFrame) -> DataFrame:
     return partials.join(names, "id_disciplina", "left")
 
 
+def grade_parts(nota: Column, scale: int = GRADE_SCALE) -> list[Column]:
+    """What a grade adds to each of ``GRADE_TOTALS``: to ``units``, in units
+    of 10**-scale, if that is exact; else to ``fine``, with 18 decimals; from
+    ``MOST_FINE`` on, infinity included, to ``huge``. ``n`` counts the valid
+    grades."""
+    factor = F.lit(float(10**scale))
+    valid, size, units = valid_grade(nota), F.abs(nota), F.rint(nota * factor)
+    whole = (size <= MOST_UNITS) & (units / factor == nota)
+    return [
+        F.when(valid & whole, units.cast("long")).alias("units"),
+        F.when(valid & ~whole & (size < MOST_FINE), nota.cast("decimal(27,18)")).alias("fine"),
+        F.when(valid & (size >= MOST_FINE), nota).alias("huge"),
+        F.when(valid, 1).otherwise(0).alias("n"),
+    ]
+
+
+def sum_grade_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``GRADE_TOTALS`` summed per ``keys``."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in GRADE_TOTALS])
+
+
+def exact_total(scale: int = GRADE_SCALE) -> Column:
+    """``units`` and ``fine`` together, as a decimal."""
+    units = F.coalesce("units", F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))
+    return units.cast("decimal(37,18)") + F.coalesce("fine", F.lit(0)).cast("decimal(37,18)")
+
+
 def grade_totals(grades: DataFrame, catalog: DataFrame, scale: int = GRADE_SCALE) -> DataFrame:
-    """Per group: ``units`` (sum of valid grades in units of 10**-scale)
-    and ``n`` (count of valid grades). Used by the gold grade table and
-    by its incremental refresh."""
-    factor = 10**scale
-    nota = F.col("nota")
-    units = F.when(valid_grade(nota), F.round(nota * F.lit(factor)).cast("long"))
-    partials = grades.select(*PAIR_KEYS, units.alias("_u")).groupBy(*PAIR_KEYS).agg(
-        F.sum("_u").alias("_units"), F.count("_u").alias("_n")
-    )
-    return (
-        _attach_course(partials, catalog)
-        .groupBy(*GROUP_KEYS)
-        .agg(F.sum("_units").alias("units"), F.sum("_n").alias("n"))
-    )
+    """``GRADE_TOTALS`` per group. Used by the gold grade table and by its
+    incremental refresh."""
+    partials = sum_grade_parts(grades.select(*PAIR_KEYS, *grade_parts(F.col("nota"), scale)), PAIR_KEYS)
+    return sum_grade_parts(_attach_course(partials, catalog), GROUP_KEYS)
 
 
 def grade_status_from_totals(
@@ -78,17 +105,28 @@ def grade_status_from_totals(
     scale: int = GRADE_SCALE,
     keep_totals: bool = False,
 ) -> DataFrame:
-    """Gold grade columns from ``units``/``n`` totals (with the totals
-    themselves when ``keep_totals``)."""
+    """Gold grade columns from ``GRADE_TOTALS`` (with the totals themselves
+    when ``keep_totals``)."""
     factor = 10**scale
-    units, n = F.col("units"), F.col("n")
-    mean = F.when(n > 0, (units / F.lit(float(factor))) / n)
-    passed = (n > 0) & (units >= F.lit(int(round(threshold * factor))) * n)
+    units, fine, huge, n = (F.col(c) for c in GRADE_TOTALS)
+    exact = exact_total(scale)
+    total = (
+        F.when(huge.isNotNull(), exact.cast("double") + huge)
+        .when(fine.isNotNull(), exact.cast("double"))
+        .otherwise(units / F.lit(float(factor)))
+    )
+    mean = F.when(n > 0, total / n)
+    # Infinities of both signs have no mean, which does not pass.
+    passed = (n > 0) & (
+        F.when(huge.isNotNull(), ~F.isnan(mean) & (mean >= threshold))
+        .when(fine.isNotNull(), exact >= F.lit(Decimal(str(threshold))) * n)
+        .otherwise(units >= F.lit(int(round(threshold * factor))) * n)
+    )
     return totals.select(
         *GROUP_KEYS,
         mean.cast("double").alias("nota"),
         F.when(passed, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("situacao"),
-        *(["units", "n"] if keep_totals else []),
+        *(GRADE_TOTALS if keep_totals else []),
     )
 
 

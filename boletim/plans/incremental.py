@@ -1,8 +1,7 @@
 """Incremental refresh of the gold grade table.
 
 The gold table keeps, beside ``nota`` and ``situacao``, the exact totals
-of each group (``units``: grades summed in units of 10**-6, ``n``: their
-count). A new batch of grades is reduced to totals per group, added to
+of each group and the number of the last batch added to it. A new batch of grades is reduced to totals per group, added to
 the stored totals of the groups it touches, and only those groups are
 upserted; every other group keeps its stored values.
 """
@@ -17,12 +16,7 @@ from boletim.operators import status
 from boletim.sources import upsert
 
 KEYS = status.GROUP_KEYS
-TOTAL_COLUMNS = ["units", "n"]
-
-
-def gold_rows(totals: DataFrame) -> DataFrame:
-    """Gold columns plus the totals they were computed from."""
-    return status.grade_status_from_totals(totals, keep_totals=True)
+BATCH = "lote"
 
 
 def merge_grade_batch(
@@ -32,15 +26,16 @@ def merge_grade_batch(
     catalog: DataFrame,
     buckets: int = upsert.DEFAULT_BUCKETS,
     bucket_width: int | None = None,
+    batch_id: int | None = None,
 ) -> None:
     """Add a batch of grade rows to the gold table at ``path`` (created
     when absent), rewriting only the groups the batch touches.
-    ``bucket_width`` buckets the table by ranges of enrollment id."""
-    bucket = (
-        upsert.range_bucket("id_matricula", bucket_width)
-        if bucket_width
-        else upsert.bucket_of(KEYS, buckets)
-    )
+    ``bucket_width`` buckets the table by ranges of enrollment id.
+
+    With ``batch_id``, which must grow from batch to batch, sending a batch
+    again changes nothing, also when its first run stopped halfway: groups
+    that already hold it are left as they are. Without it every call adds."""
+    bucket = upsert.bucket_column(KEYS, buckets, bucket_width)
     batch = status.grade_totals(grades, catalog)
     stored = upsert.read_current(spark, path)
     if stored is None:
@@ -50,16 +45,16 @@ def merge_grade_batch(
         # prunes untouched buckets before the key match.
         touched_buckets = batch.select(bucket.alias(upsert.BUCKET)).distinct()
         in_buckets = stored.join(touched_buckets, upsert.BUCKET, "left_semi")
+        if batch_id is not None:
+            done = in_buckets.where(F.col(BATCH) >= batch_id).select(*[F.col(k).alias(f"_d_{k}") for k in KEYS])
+            batch = batch.join(done, [batch[k].eqNullSafe(done[f"_d_{k}"]) for k in KEYS], "left_anti")
         marker = batch.select(*[F.col(k).alias(f"_k_{k}") for k in KEYS])
-        touched = in_buckets.select(*KEYS, *TOTAL_COLUMNS).join(
+        touched = in_buckets.select(*KEYS, *status.GRADE_TOTALS).join(
             marker, [in_buckets[k].eqNullSafe(marker[f"_k_{k}"]) for k in KEYS], "left_semi"
         )
-        combined = (
-            touched.unionByName(batch)
-            .groupBy(*KEYS)
-            .agg(F.sum("units").alias("units"), F.sum("n").alias("n"))
-        )
-    upsert.upsert(spark, path, gold_rows(combined), KEYS, buckets, bucket)
+        combined = status.sum_grade_parts(touched.unionByName(batch), KEYS)
+    rows = status.grade_status_from_totals(combined, keep_totals=True)
+    upsert.upsert(spark, path, rows.withColumn(BATCH, F.lit(batch_id).cast("long")), KEYS, buckets, bucket_width)
 
 
 def merge_enrollment_versions(

@@ -1,9 +1,12 @@
 """Layered lake tables addressed by path: ``<root>/<layer>/<name>``.
 
-Writes replace the whole table. The format defaults to Parquet; any
-format Spark can load (``delta`` with its package on the classpath)
-passes through. Executors write the files in parallel; nothing passes
-through the driver.
+Writes replace the whole table. A table of plain files has two folders,
+``a`` and ``b``: a write goes to the one that is not current, and the mark
+that Spark sets at its end makes it the current one. A write that fails or
+stops leaves the last complete table as it was. The format defaults to
+Parquet; a table format with safe writes of its own (``delta`` with its
+package on the classpath) passes through. Executors write the files in
+parallel; nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 
+PLAIN_FORMATS = ("parquet", "orc", "json", "csv", "avro", "text")
+FOLDERS = ("a", "b")
+
 
 class Lake:
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
@@ -40,20 +46,40 @@ class Lake:
         return read_path(self.spark, self.path(layer, name), self.fmt)
 
 
+def _current(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last complete write, if there is one."""
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    ended = {}
+    for folder in FOLDERS:
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}/_SUCCESS")
+        files = mark.getFileSystem(conf)
+        if files.exists(mark):
+            ended[folder] = files.getFileStatus(mark).getModificationTime()
+    return max(ended, key=ended.get, default=None)
+
+
 def overwrite_path(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
 ) -> str:
-    """Replace the table at ``path`` with ``df``."""
+    """Replace the table at ``path`` with ``df``, which may read that table.
+    Until the write is complete, the table stays as it was."""
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    if fmt not in PLAIN_FORMATS:
+        writer.save(path)
+        return path
+    folder = FOLDERS[_current(df.sparkSession, path) == FOLDERS[0]]
+    # The old mark must go before the first new file comes, and a new one be set.
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{path}/{folder}")
     return path
 
 
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The current version of the table at ``path``."""
-    return spark.read.format(fmt).load(path)
+    folder = _current(spark, path) if fmt in PLAIN_FORMATS else None
+    return spark.read.format(fmt).load(f"{path}/{folder}" if folder else path)

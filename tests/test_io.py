@@ -38,6 +38,19 @@ def test_lake_overwrite_keeps_only_last_write(spark, tmp_dir):
     assert [r.v for r in lake.read("silver", "t").collect()] == [3]
 
 
+def test_failed_overwrite_keeps_the_table(spark, tmp_dir):
+    lake = Lake(spark, tmp_dir)
+    lake.overwrite(spark.createDataFrame([("1",), ("2",)], "v string"), "silver", "t")
+    lake.overwrite(lake.read("silver", "t").where("v = '2'"), "silver", "t")
+    bad = spark.createDataFrame([("3",), ("abc",)], "v string").repartition(2)
+    for _ in range(2):
+        with pytest.raises(Exception, match="abc"):
+            lake.overwrite(bad.selectExpr("cast(assert_true(v <> 'abc', v) as string) as v", "v as w"), "silver", "t")
+        assert [r.v for r in lake.read("silver", "t").collect()] == ["2"]
+    lake.overwrite(lake.read("silver", "t"), "silver", "t")
+    assert [r.v for r in lake.read("silver", "t").collect()] == ["2"]
+
+
 def test_upsert_replaces_by_key_with_null_keys(spark, tmp_dir):
     path = f"{tmp_dir}/u"
     first = spark.createDataFrame([(1, None, 1.0), (2, "a", 2.0), (None, "b", 3.0)], "k long, n string, v double")

@@ -37,6 +37,24 @@ def test_grade_nulls_and_nan(spark):
     }
 
 
+def test_grades_count_as_given(spark):
+    inf = float("inf")
+    marks = {
+        1: [6.9999999],
+        2: [1e13],
+        3: [inf, 1.0],
+        4: [inf, -inf],
+        5: [6.9999999, 7.0000001],
+        6: [6.9999999, 7.0],
+        7: [-1e13, 10.0],
+        8: [123456.75, -123442.75],
+    }
+    rows = [(m, 10, g) for m, grades in marks.items() for g in grades]
+    out = {r.id_matricula: r for r in status.grade_status(spark.createDataFrame(rows, GRADES), _catalog(spark)).collect()}
+    assert [m for m in marks if out[m].situacao == "Aprovado"] == [2, 3, 5, 8]
+    assert [out[m].nota for m in (1, 2, 3, 5, 8)] == [6.9999999, 1e13, inf, 7.0, 7.0]
+
+
 def test_repeated_course_doubles_rows_but_not_the_mean(spark):
     catalog = _catalog(spark, [(10, 1, "Calculo", "Exatas"), (10, 1, "Calculo", "Exatas"), (11, None, "X", None)])
     grades = spark.createDataFrame([(1, 10, 8.0), (1, 10, 6.0), (1, 11, 9.0), (1, None, 9.0)], GRADES)

@@ -124,6 +124,26 @@ def test_incremental_refresh_touches_only_new_groups(spark, tmp_dir):
     assert rows == [(1, 7.0, "Aprovado"), (2, 5.0, "Reprovado")]
 
 
+def test_repeated_batch_changes_nothing(spark, tmp_dir):
+    catalog, path = _catalog(spark), f"{tmp_dir}/gold"
+    first = spark.createDataFrame([(1, 10, 8.0), (2, 20, 5.0), (3, None, 9.0)], GRADES)
+    second = spark.createDataFrame([(1, 10, 6.0), (4, 10, 7.0000001)], GRADES)
+    for number, batch in [(1, first), (1, first), (2, second), (2, second), (1, first)]:
+        merge_grade_batch(spark, path, batch, catalog, 4, batch_id=number)
+    rows = sorted((r.id_matricula, r.nota, r.situacao) for r in read_grade_gold(spark, path).collect())
+    assert rows == [(1, 7.0, "Aprovado"), (2, 5.0, "Reprovado"), (3, 9.0, "Aprovado"), (4, 7.0000001, "Aprovado")]
+
+
+def test_other_buckets_are_refused(spark, tmp_dir):
+    path, rows = f"{tmp_dir}/u", spark.createDataFrame([(i, 0.0) for i in range(40)], "k long, v double")
+    upsert.upsert(spark, path, rows, ["k"], 4)
+    for other in ({"buckets": 16}, {"width": 10}):
+        with pytest.raises(ValueError, match="by hash"):
+            upsert.upsert(spark, path, rows, ["k"], **other)
+    upsert.upsert(spark, path, rows, ["k"], 4)
+    assert upsert.read_table(spark, path).count() == 40
+
+
 def test_grade_stream_survives_restart(spark, tmp_dir):
     catalog = _catalog(spark)
     source, target, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/gold", f"{tmp_dir}/ckpt"
@@ -157,10 +177,9 @@ def test_range_buckets_rewrite_only_touched_ranges(spark, tmp_dir):
 
     path = f"{tmp_dir}/r"
     schema = "k long, v double"
-    bucket = upsert.range_bucket("k", 10)
-    upsert.upsert(spark, path, spark.createDataFrame([(i, 0.0) for i in range(40)], schema), ["k"], bucket=bucket)
+    upsert.upsert(spark, path, spark.createDataFrame([(i, 0.0) for i in range(40)], schema), ["k"], width=10)
     before = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("_bucket=")}
-    upsert.upsert(spark, path, spark.createDataFrame([(35, 1.0), (None, 2.0)], schema), ["k"], bucket=bucket)
+    upsert.upsert(spark, path, spark.createDataFrame([(35, 1.0), (None, 2.0)], schema), ["k"], width=10)
     after = {d: sorted(os.listdir(f"{path}/{d}")) for d in os.listdir(path) if d.startswith("_bucket=")}
     assert {d for d in after if after[d] != before.get(d)} == {"_bucket=3", "_bucket=-1"}
     rows = dict((r.k, r.v) for r in upsert.read_table(spark, path).collect())
