@@ -216,7 +216,9 @@ def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", charac
     judged = verdicts.withColumn("places", F.lit(None).cast("array<int>")).unionByName(places.withColumn("starts", F.lit(None).cast("binary")))
     whole = shown.where("n > 1").select("anchor", "excerpt", F.lit(True).alias("whole"))
     verdict = shown.select("anchor", "excerpt").join(judged, ["anchor", "excerpt"], "left").join(whole, ["anchor", "excerpt"], "left").where("whole or starts is not null or places is not null")
-    found = marks.join(verdict, ["anchor", "excerpt"], "left").where("same or whole or starts is not null or places is not null")
+    # Stored, so that Spark can split the rows of a very frequent excerpt in the next join.
+    verdict.write.parquet(f"{folder}/verdicts")
+    found = marks.join(spark.read.parquet(f"{folder}/verdicts"), ["anchor", "excerpt"], "left").where("same or whole or starts is not null or places is not null")
     cuts = found.groupBy("id").agg(F.collect_list(F.struct("place", (F.col("same") | F.coalesce("whole", F.lit(False))).alias("whole"), "starts", "places")).alias("marks"))
 
     def cut(batches):
