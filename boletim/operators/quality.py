@@ -73,12 +73,10 @@ def tag_lessons(lessons: DataFrame, subjects: DataFrame, enrollments: DataFrame)
     return flagged.select(*LESSON_COLUMNS, reason.alias("motivo"))
 
 
-def quarantined(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("motivo").isNotNull())
-
-
-def accepted(tagged: DataFrame) -> DataFrame:
-    return tagged.where(F.col("motivo").isNull()).drop("motivo")
+def with_part(tagged: DataFrame) -> DataFrame:
+    """Adds ``parte``: ``validas`` for rows that pass all checks and
+    ``quarentena`` for the others."""
+    return tagged.withColumn("parte", F.when(F.col("motivo").isNull(), "validas").otherwise("quarentena"))
 
 
 def duplicate_row_report(tables: dict[str, DataFrame]) -> DataFrame:

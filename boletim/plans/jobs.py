@@ -105,7 +105,7 @@ def enrollment_outcome(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     ``matriculas``; returns the published table."""
     s = School(spark, root)
     wh = warehouse(spark)
-    wh.overwrite(s.students(), "alunos")
+    wh.load(s.students(), "alunos", whp.STUDENT_SQL_TYPES)
     students = whp.read_students(spark, wh)
     rows = out.enrollment_outcome(s.verdicts(), s.calendar(), students, as_of)
     return whp.publish_outcome(spark, wh, rows)
@@ -239,32 +239,28 @@ def enrollment_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return enr.enrollment_date_anomalies(s.enrollments(), s.classes(), s.raw.alunos)
 
 
+def _split_table(lake: Lake, name: str, tagged: DataFrame) -> DataFrame:
+    """Write checked rows once, with the valid ones and the quarantine as the
+    two partitions of one table; returns the quarantine."""
+    parts = qual.with_part(tagged)
+    lake.overwrite(parts, SILVER, name, partition_by=["parte"])
+    return lake.read(SILVER, name, parts.schema).where("parte = 'quarentena'").drop("parte")
+
+
 def grade_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write clean grade rows and quarantined rows (with reason) to
-    silver; returns the quarantine table."""
+    silver; returns the quarantine."""
     s = School(spark, root)
-    lake = job_lake(spark, root, "grade_quarantine")
-    tagged = qual.tag_grades(s.grades(), s.raw.disciplinas, s.enrollments()).persist()
-    try:
-        lake.overwrite(qual.accepted(tagged), SILVER, "matricula_notas_validas")
-        lake.overwrite(qual.quarantined(tagged), SILVER, "matricula_notas_quarentena")
-    finally:
-        tagged.unpersist()
-    return lake.read(SILVER, "matricula_notas_quarentena")
+    tagged = qual.tag_grades(s.grades(), s.raw.disciplinas, s.enrollments())
+    return _split_table(job_lake(spark, root, "grade_quarantine"), "matricula_notas_conferidas", tagged)
 
 
 def attendance_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write clean attendance rows and quarantined rows (with reason) to
-    silver; returns the quarantine table."""
+    silver; returns the quarantine."""
     s = School(spark, root)
-    lake = job_lake(spark, root, "attendance_quarantine")
-    tagged = qual.tag_lessons(s.lessons(), s.raw.disciplinas, s.enrollments()).persist()
-    try:
-        lake.overwrite(qual.accepted(tagged), SILVER, "matricula_aulas_validas")
-        lake.overwrite(qual.quarantined(tagged), SILVER, "matricula_aulas_quarentena")
-    finally:
-        tagged.unpersist()
-    return lake.read(SILVER, "matricula_aulas_quarentena")
+    tagged = qual.tag_lessons(s.lessons(), s.raw.disciplinas, s.enrollments())
+    return _split_table(job_lake(spark, root, "attendance_quarantine"), "matricula_aulas_conferidas", tagged)
 
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
@@ -389,15 +385,22 @@ def outcome_csv_export(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
     return read_sheet(spark, path, OUTCOME_SCHEMA)
 
 
-def sql_rule(spark: SparkSession, root: str) -> DataFrame:
-    """Promote grades, subjects and courses to silver, then run the grade
-    rule as SQL over them into gold."""
+def sql_rule(
+    spark: SparkSession,
+    root: str,
+    table: str = "matricula_notas",
+    sql: str = rules.GRADE_RULE_SQL,
+    target: str = GRADE_GOLD,
+) -> DataFrame:
+    """Promote one native table, subjects and courses to silver, then run a
+    rule as SQL over them into the gold table ``target``. The default is the
+    grade rule."""
     s = School(spark, root)
     lake = job_lake(spark, root, "sql_rule")
     silver.write_silver_sheet(lake, "cursos", s.raw.cursos)
     silver.write_silver_sheet(lake, "disciplinas", s.raw.disciplinas)
-    silver.promote_native(lake, {"matricula_notas": s.grades()})
-    return rules.run_rule(spark, lake, "matricula_notas", rules.GRADE_RULE_SQL, GRADE_GOLD)
+    silver.promote_native(lake, {table: s.raw[table]})
+    return rules.run_rule(spark, lake, table, sql, target)
 
 
 def full_refresh(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -412,5 +415,5 @@ def warehouse_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Replace warehouse table ``alunos`` with the typed students and read
     it back as parallel ranges of id."""
     wh = warehouse(spark)
-    wh.overwrite(School(spark, root).students(), "alunos")
+    wh.load(School(spark, root).students(), "alunos", whp.STUDENT_SQL_TYPES)
     return whp.read_students(spark, wh)

@@ -34,7 +34,7 @@ class School:
     def subjects(self) -> DataFrame:
         return sheets.clean_subjects(self.raw.disciplinas)
 
-    @functools.cache
+    @functools.cached_property
     def _small(self) -> dict[str, bool]:
         """Which dimensions may be broadcast. Cleaning changes neither row
         counts nor join keys, so the counts run on the raw ids alone, with
@@ -50,23 +50,32 @@ class School:
             }
         )
 
-    @functools.cache
     def classes(self) -> DataFrame:
-        return checked(sheets.clean_classes(self.raw.turmas), self._small()["classes"])
+        return self._classes
+
+    @functools.cached_property
+    def _classes(self) -> DataFrame:
+        return checked(sheets.clean_classes(self.raw.turmas), self._small["classes"])
 
     def students(self) -> DataFrame:
         return sheets.typed_students(self.raw.alunos)
 
-    @functools.cache
     def catalog(self) -> DataFrame:
-        courses = checked(self.courses(), self._small()["courses"])
-        return checked(status.subject_catalog(self.subjects(), courses), self._small()["catalog"])
+        return self._catalog
+
+    @functools.cached_property
+    def _catalog(self) -> DataFrame:
+        courses = checked(self.courses(), self._small["courses"])
+        return checked(status.subject_catalog(self.subjects(), courses), self._small["catalog"])
 
-    @functools.cache
     def calendar(self) -> DataFrame:
+        return self._calendar
+
+    @functools.cached_property
+    def _calendar(self) -> DataFrame:
         return checked(
             outcome_ops.assessment_calendar(self.raw.turma_avaliacoes, self.classes()),
-            self._small()["calendar"],
+            self._small["calendar"],
         )
 
     # facts, as exported

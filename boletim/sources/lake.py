@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -42,8 +43,8 @@ class Lake:
         """Replace the table with ``df``; returns its path."""
         return overwrite_path(df, self.path(layer, name), self.fmt, partition_by)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return read_path(self.spark, self.path(layer, name), self.fmt)
+    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+        return read_path(self.spark, self.path(layer, name), self.fmt, schema)
 
 
 def _current(spark: SparkSession, path: str) -> str | None:
@@ -79,7 +80,12 @@ def overwrite_path(
     return path
 
 
-def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The current version of the table at ``path``."""
-    folder = _current(spark, path) if fmt in PLAIN_FORMATS else None
-    return spark.read.format(fmt).load(f"{path}/{folder}" if folder else path)
+def read_path(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
+) -> DataFrame:
+    """The current version of the table at ``path``. A partitioned table
+    without rows has no files that tell its columns; it needs a ``schema``."""
+    plain = fmt in PLAIN_FORMATS
+    folder = _current(spark, path) if plain else None
+    reader = spark.read.schema(schema) if plain and schema else spark.read
+    return reader.format(fmt).load(f"{path}/{folder}" if folder else path)

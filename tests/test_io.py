@@ -106,6 +106,55 @@ def test_seed_refuses_broken_loads(spark):
         with pytest.raises(ValueError):
             whp.seed_warehouse(spark, wh, spark.createDataFrame(bad, STUDENTS), enrollments)
     assert wh.read(spark, "alunos").count() == 2
+    # The table itself refuses a repeated key, and a load that fails leaves it as it was.
+    twice = spark.createDataFrame([(7, "Ana", None), (7, "Bia", None)], "id long, nome string, data_nascimento date")
+    with pytest.raises(Exception, match="duplicate key"):
+        wh.load(twice, "alunos", whp.STUDENT_SQL_TYPES, key="id")
+    assert sorted(r.id for r in wh.read(spark, "alunos").collect()) == [1, 2]
+    assert dict(wh.read(spark, "matriculas").dtypes)["situacao"] == "string"
+
+
+def test_rule_of_the_caller(spark, data_dir):
+    from boletim.plans import jobs
+
+    root = f"{data_dir}/sf0.001"
+    sql = "SELECT d.id_curso, count(*) AS aulas FROM matricula_aulas a JOIN disciplinas d USING (id_disciplina) GROUP BY 1"
+    found = jobs.sql_rule(spark, root, "matricula_aulas", sql, "aulas_por_curso")
+    lessons, subjects = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("matricula_aulas", "disciplinas"))
+    want = lessons.join(subjects, "id_disciplina").groupBy("id_curso").count()
+    assert sorted((int(r[0]), r[1]) for r in found.collect()) == sorted((int(r[0]), r[1]) for r in want.collect())
+
+
+GRADES = "id_matricula long, id_disciplina long, titulo string, nota double, lancado_em timestamp"
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_quarantine_and_valid_rows_are_the_input(spark, tmp_dir, empty):
+    from boletim.plans import jobs
+
+    # Made-up grades: one for each reason, some that fail several checks, and a repeated valid row.
+    grades = {
+        (None, 9, "a", None): "null_key",
+        (1, None, "b", 5.0): "null_key",
+        (8, 9, "c", 11.0): "unknown_subject",
+        (8, 1, "d", None): "unknown_enrollment",
+        (1, 1, "e", None): "missing_grade",
+        (1, 1, "f", float("nan")): "missing_grade",
+        (1, 1, "g", -0.1): "out_of_range",
+        (1, 1, "h", 10.5): "out_of_range",
+        (1, 1, "i", 10.0): None,
+    }
+    rows = [] if empty else [(*g, None) for g in grades] + [(1, 1, "i", 10.0, None)]
+    spark.createDataFrame(rows, GRADES).write.parquet(f"{tmp_dir}/matricula_notas.parquet")
+    spark.createDataFrame([(1,)], "id_disciplina long").write.parquet(f"{tmp_dir}/disciplinas.parquet")
+    spark.createDataFrame([(1,)], "id_matricula long").write.parquet(f"{tmp_dir}/matriculas.parquet")
+    found = {r.titulo: r.motivo for r in jobs.grade_quarantine(spark, tmp_dir).collect()}
+    assert found == ({} if empty else {g[2]: reason for g, reason in grades.items() if reason})
+    if not empty:
+        lake = jobs.job_lake(spark, tmp_dir, "grade_quarantine")
+        every = lake.read("silver", "matricula_notas_conferidas")
+        assert every.count() == len(rows)
+        assert [r.titulo for r in every.where("parte = 'validas'").collect()] == ["i", "i"]
 
 
 def test_bronze_landing_round_trips_text(spark, data_dir, tmp_dir):
