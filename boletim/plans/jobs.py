@@ -100,12 +100,11 @@ def calendar_fanout_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrollment_outcome(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Flagship: seed the warehouse students, read them back over JDBC,
-    compute the outcome rows and publish them to warehouse table
-    ``matriculas``; returns the published table."""
+    """Flagship: read the students from warehouse table ``alunos``, which
+    ``seed_warehouse`` fills, compute the outcome rows and publish them to
+    warehouse table ``matriculas``; returns the published rows."""
     s = School(spark, root)
     wh = warehouse(spark)
-    wh.load(s.students(), "alunos", whp.STUDENT_SQL_TYPES)
     students = whp.read_students(spark, wh)
     rows = out.enrollment_outcome(s.verdicts(), s.calendar(), students, as_of)
     return whp.publish_outcome(spark, wh, rows)

@@ -12,6 +12,12 @@ import pytest
 from boletim.operators import outcome, report_sql, status
 from boletim.plans import jobs
 
+
+def outcome_of_loaded_students(spark, root):
+    jobs.warehouse_roundtrip(spark, root)
+    return jobs.enrollment_outcome(spark, root)
+
+
 CASES = {
     "subject_catalog": (jobs.subject_catalog, status.SUBJECT_CATALOG_SQL),
     "grade_status": (jobs.grade_status, status.GRADE_STATUS_SQL),
@@ -19,7 +25,7 @@ CASES = {
     "subject_verdict": (jobs.subject_verdict, status.SUBJECT_VERDICT_SQL),
     "assessment_calendar": (jobs.assessment_calendar, outcome.ASSESSMENT_CALENDAR_SQL),
     "calendar_fanout_join": (jobs.calendar_fanout_join, outcome.CALENDAR_FANOUT_JOIN_SQL),
-    "enrollment_outcome": (jobs.enrollment_outcome, outcome.ENROLLMENT_OUTCOME_SQL),
+    "enrollment_outcome": (outcome_of_loaded_students, outcome.ENROLLMENT_OUTCOME_SQL),
     "enrollment_outcome_by_enrollment": (
         jobs.enrollment_outcome_by_enrollment,
         outcome.ENROLLMENT_OUTCOME_BY_ENROLLMENT_SQL,

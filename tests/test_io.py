@@ -234,7 +234,7 @@ def test_outcome_export_files(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     first = jobs.outcome_csv_export(spark, root).count()
     back = jobs.outcome_csv_export(spark, root)
-    assert back.count() == first == jobs.enrollment_outcome(spark, root).count()
+    assert back.count() == first == jobs.calendar_fanout_join(spark, root).count()
     folder = jobs.job_lake(spark, root, "outcome_csv_export").path("export", "matriculas").removeprefix("file:")
     parts = glob.glob(f"{folder}/part-*.csv")
     assert parts
