@@ -62,6 +62,21 @@ def test_upsert_replaces_by_key_with_null_keys(spark, tmp_dir):
     assert rows == [(0, "b", 3.0), (1, "", 9.0), (2, "a", 2.0), (5, "c", 5.0)]
 
 
+def test_next_upsert_finishes_an_interrupted_one(spark, tmp_dir, monkeypatch):
+    path = f"{tmp_dir}/u"
+    rows = spark.createDataFrame([(k, 0) for k in range(8)], "k long, v long")
+    upsert.upsert(spark, path, rows, ["k"], 4)
+
+    def stop(merged, path):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped"):
+        broken.setattr(upsert, "_write_buckets", stop)
+        upsert.upsert(spark, path, rows.where("k = 1").withColumn("v", rows.k + 10), ["k"], 4)
+    upsert.upsert(spark, path, rows.where("k = 2").withColumn("v", rows.k + 20), ["k"], 4)
+    assert sorted(map(tuple, upsert.read_table(spark, path).collect())) == [(0, 0), (1, 11), (2, 22), *((k, 0) for k in range(3, 8))]
+
+
 STUDENTS = "id long, nome string, data_nascimento string"
 ENROLLMENTS = (
     "id_matricula long, id_turma long, id_aluno long, data_matricula date, situacao string, data_situacao date"
