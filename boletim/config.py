@@ -30,6 +30,11 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -38,7 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     tasks share the machine."""
     sc = spark.sparkContext
     value = _conf(spark, "spark.checkpoint.dir") or sc.getCheckpointDir()
-    if not value and sc.master.startswith("local"):
+    if not value and _is_local(spark):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         value = sc.getCheckpointDir()
     if not value:
@@ -59,7 +64,10 @@ def warehouse_options(spark: SparkSession) -> tuple[str, dict[str, str], int | N
     """JDBC url, connection properties and write parallelism of the
     warehouse (``boletim.warehouse.writePartitions``; one for the embedded
     database, whose writers serialise on the table)."""
-    url = _conf(spark, WAREHOUSE_URL_KEY) or DEFAULT_WAREHOUSE_URL
+    url = _conf(spark, WAREHOUSE_URL_KEY)
+    if not url and not _is_local(spark):
+        raise RuntimeError(f"{WAREHOUSE_URL_KEY} is not set: executors cannot reach an in-memory database")
+    url = url or DEFAULT_WAREHOUSE_URL
     props: dict[str, str] = {}
     for name in ("user", "password", "driver"):
         value = _conf(spark, f"boletim.warehouse.{name}")
