@@ -154,8 +154,13 @@ def cut_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", charac
         hasher = Hasher()
         for batch in batches:
             for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                last = -1
                 for _, place, anchor, excerpt in hasher.anchors(_data(t or "")):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), i)), pa.array(place), pa.array(anchor), pa.array(excerpt)], names=["id", "place", "anchor", "excerpt"])
+                    # The windows on both sides of a part's border may share an anchor, which stands in the text once.
+                    new = place > last
+                    last = place[-1]
+                    columns = [np.full(new.sum(), i), place[new], anchor[new], excerpt[new]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "place", "anchor", "excerpt"])
 
     docs.select(key, text).mapInArrow(mark, "id long, place long, anchor long, excerpt long").write.parquet(f"{folder}/anchors")
     every = spark.read.parquet(f"{folder}/anchors")

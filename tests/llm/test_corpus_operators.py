@@ -116,6 +116,17 @@ def test_repeated_strings_are_cut_exactly(spark, monkeypatch):
         assert all(r.n_bytes - r.n_removed == len(r.text) for r in got)
 
 
+def test_long_texts_lose_only_what_is_repeated(spark):
+    draw = random.Random(6)
+    some = lambda n: draw.randbytes(n // 2).hex()
+    unique, passage = some(2_300_000), some(600)
+    middle = repeats.CHUNK - 300  # the passage lies across a border of the parts that are hashed
+    rows = [(1, unique), (2, f"{some(middle)}<{passage}>{some(1_200_000)}[{passage}]")]
+    got = {r.doc_id: r for r in repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (got[1].n_removed, bytes(got[1].text).decode()) == (0, unique)
+    assert (got[2].n_removed, got[2].n_spans, bytes(got[2].text).decode()) == (1200, 2, rows[1][1].replace(passage, ""))
+
+
 def test_largest_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK", 50)
     monkeypatch.setattr(topk, "STARTERS", 20)
