@@ -22,6 +22,8 @@ DROPPED = frozenset(
     "aside button canvas datalist dialog embed footer form head iframe input math menu nav noscript object option "
     "script select style svg template textarea".split()
 )
+# Those of them that can be wrapped around a whole article.
+WRAPPERS = frozenset("aside dialog footer form menu nav".split())
 # Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text stands on lines of its own.
@@ -57,6 +59,8 @@ _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style",
 
 # A sibling joins the article at this share of the best score.
 SIBLING_SHARE = 0.2
+# A marked article with less than this share of the page's text is a teaser.
+TEASER_SHARE = 0.1
 # Points reach this many ancestors; the n-th gets 1/n of them.
 LEVELS = 4
 
@@ -64,13 +68,14 @@ LEVELS = 4
 class Element:
     """An element with its children: elements and decoded strings."""
 
-    __slots__ = ("chars", "children", "furniture", "links", "name", "parent", "points")
+    __slots__ = ("chars", "children", "furniture", "holds", "links", "name", "parent", "points", "text")
 
     def __init__(self, name: str, parent: Element | None, furniture: bool = False):
         self.name, self.parent, self.furniture = name, parent, furniture
         self.children: list[Element | str] = []
         self.points = 0.0
-        self.chars = self.links = 0
+        self.chars = self.links = self.text = 0
+        self.holds = False
 
 
 def _closed(node: Element, names: frozenset[str]) -> Element:
@@ -127,7 +132,40 @@ def parse(html: str) -> Element:
     return root
 
 
+def _find_holders(root: Element) -> None:
+    """Marks the elements that hold the article, whatever they are called: all
+    around the longest ``<main>`` and ``<article>``, and those with most of its
+    text. On a page without them it is most of the page's text."""
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        for child in node.children:
+            if isinstance(child, str):
+                node.text += len(child.strip())
+            elif child.name != "a" and (child.name not in DROPPED or child.name in WRAPPERS):
+                stack.append(child)
+    for node in reversed(order):
+        if node.parent is not None:
+            node.parent.text += node.text
+    top = root
+    for name in ("main", "article"):
+        longest = max((n for n in order if n.name == name), key=lambda n: n.text, default=root)
+        if longest is not root and longest.text > TEASER_SHARE * root.text:
+            top = at = longest
+            while at is not None:
+                at.holds = True
+                at = at.parent
+    stack = [top]
+    while stack:
+        node = stack.pop()
+        node.holds = True
+        stack += [c for c in node.children if isinstance(c, Element) and 2 * c.text > top.text]
+
+
 def _skipped(node: Element) -> bool:
+    if node.holds:
+        return False
     if node.name in DROPPED:
         return True
     if node.name == "header":  # an article's own header holds its title
@@ -188,10 +226,13 @@ def _score(node: Element) -> float:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by two line
     breaks, with character references decoded and white space collapsed.
-    Empty when the page has no text outside its furniture."""
+    Empty when the page has no text outside its furniture; what holds most of
+    a page's text is not furniture."""
     if not html:
         return ""
-    blocks = _blocks(parse(html))
+    root = parse(html)
+    _find_holders(root)
+    blocks = _blocks(root)
     if not blocks:
         return ""
     scored: dict[int, Element] = {}

@@ -87,6 +87,19 @@ def test_article_without_furniture():
     assert html.main_text(PAGE).split("\n\n") == want
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="layout with-sidebar"><article>{}</article><div class="sidebar"><p>Other stories</p></div></div>',
+        '<main><div class="widget"><div>{}</div></div><div class="share"><p>Share this</p></div></main>',
+        '<form action="/"><div class="menu"><p>All pages</p></div><table><tr><td>{}</table></form><div class="ad"><p>Buy now</p></div>',
+    ],
+)
+def test_wrappers_named_like_furniture_keep_their_article(around):
+    text = "The river rose over night, and by noon the lower town stood under water."
+    assert html.main_text(f"<body>{around.format(f'<p>{text}</p><p>It fell again.</p>')}</body>").split("\n\n") == [text, "It fell again."]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain <b>text</b> 1 < 2"), (5, "u", "<!-- x"), (5, "u", "<!-- x"), (6, "u", "<div>" * 3000 + "deep"), (7, "u", "<p>" + "word, " * 50_000)]
     got = html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
