@@ -3,8 +3,9 @@
 A page is read into a tree of elements. Every paragraph earns points for its
 length and its commas and passes them to its ancestors, less with each
 level. An element's score is what it received, less the share of its text
-that stands in links. The best element is the article; siblings that score
-nearly as well, or read like running text, belong to it too.
+that stands in links. The best element is the article. On a page that marks
+its article, siblings that score nearly as well, or read like running text,
+belong to it too; on other pages, all text beside it that is not mostly links.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 # Elements whose content is text up to their own end tag.
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "iframe", "noscript")}
 
-# A sibling joins the article at this share of the best score.
+# A sibling joins a marked article at this share of the best score.
 SIBLING_SHARE = 0.2
 # A marked article with less than this share of the page's text is a teaser.
 TEASER_SHARE = 0.1
@@ -238,7 +239,11 @@ def main_text(html: str | None) -> str:
     scored: dict[int, Element] = {}
     for owner, text, linked in blocks:
         own = 0.0 if owner.name in HEADINGS else 1 + text.count(",") + len(text) / 100
-        at = owner if owner.name not in ("p", "pre", "li", "td", "blockquote", *HEADINGS) else owner.parent or owner
+        at = owner
+        if owner.name in ("p", "pre", "li", "td", "blockquote", *HEADINGS) and owner.parent is not None:
+            owner.chars += len(text)
+            owner.links += linked
+            at = owner.parent
         level = 1
         while at is not None:
             at.chars += len(text)
@@ -252,12 +257,18 @@ def main_text(html: str | None) -> str:
     at = best
     while at is not None and at.name not in ("article", "main"):
         at = at.parent
-    best = at or best  # a page that marks its article itself is taken at its word
-    kept = {id(best)}
-    for sibling in best.parent.children if best.parent is not None else ():
-        if isinstance(sibling, Element) and id(sibling) in scored and _score(sibling) >= SIBLING_SHARE * _score(best):
-            kept.add(id(sibling))
-    if best.parent is not None:
+    marked, best = at is not None, at or best  # a page that marks its article itself is taken at its word
+    kept, around = {id(best)}, set()
+    if not marked:
+        at = best
+        while at.parent is not None:
+            around.add(id(at.parent))
+            kept |= {id(c) for c in at.parent.children if isinstance(c, Element) and c is not at and 2 * c.links < c.chars}
+            at = at.parent
+    elif best.parent is not None:
+        for sibling in best.parent.children:
+            if isinstance(sibling, Element) and id(sibling) in scored and _score(sibling) >= SIBLING_SHARE * _score(best):
+                kept.add(id(sibling))
         # The title, and paragraphs that read like running text, beside it.
         kept |= {
             id(o)
@@ -272,7 +283,7 @@ def main_text(html: str | None) -> str:
             node = node.parent
         return False
 
-    return "\n\n".join(text for owner, text, _ in blocks if within(owner))
+    return "\n\n".join(text for owner, text, linked in blocks if within(owner) or id(owner) in around and 2 * linked < len(text))
 
 
 def extract(pages: DataFrame, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

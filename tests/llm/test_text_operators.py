@@ -100,6 +100,13 @@ def test_wrappers_named_like_furniture_keep_their_article(around):
     assert html.main_text(f"<body>{around.format(f'<p>{text}</p><p>It fell again.</p>')}</body>").split("\n\n") == [text, "It fell again."]
 
 
+def test_short_sections_beside_a_long_one_are_kept():
+    long = "The river rose, and by noon, as feared, the lower town stood under water. " * 30
+    page = f"""<body><ul><li><a href=a>Home</a><li><a href=b>News</a></ul><div><h1>Flood</h1><div><div><p>{long}</p></div></div>
+    <div><h2>After</h2><div><p>It fell again.</p></div></div>Loose end.<p>By A. Writer</p></div><div><a href=c>Next</a></div></body>"""
+    assert html.main_text(page).split("\n\n") == ["Flood", long.strip(), "After", "It fell again.", "Loose end.", "By A. Writer"]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain <b>text</b> 1 < 2"), (5, "u", "<!-- x"), (5, "u", "<!-- x"), (6, "u", "<div>" * 3000 + "deep"), (7, "u", "<p>" + "word, " * 50_000)]
     got = html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
