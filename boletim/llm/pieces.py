@@ -3,10 +3,15 @@ and lossless decoding.
 
 Byte-pair encoding joins the best-ranked neighbouring pieces until no pair is
 left to join. Here each word has an agenda of possible merges by rank, and a
-merge is skipped when a keyed hash says so, so that one text has several
-segmentations: a model trained on them sees rare words in parts too. The hash
-depends on a seed, the word and the merge alone, so reruns agree on any
-cluster. With a dropout of 0 the result is the vocabulary's usual encoding.
+merge is skipped when a keyed hash says so, so that each occurrence of a word
+has a segmentation of its own: a model trained on them sees all words in parts
+too. The hash depends on a seed, the text's key, the word's position and the
+merge's turn, so reruns agree on any cluster. With a dropout of 0 the result is
+the vocabulary's usual encoding.
+
+An occurrence's segmentation follows from the turns at which its merges are
+skipped, and most occurrences of a word skip none or one. So these turns are
+drawn first, and a word is encoded once for all occurrences that drew the same.
 
 The agendas of many words are worked off side by side: they are the rows of a
 matrix of ranks, and each step does the best merge of every word.
@@ -17,17 +22,17 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boletim.llm.arrow import map_texts
 
-# Encoded words that a task remembers for each variant, and the longest one.
-REMEMBERED = 200_000
+# Segmentations that a task remembers, and the longest word that has some.
+REMEMBERED = 800_000
 REMEMBERED_CHARS = 48
 # Longer words are encoded in parts of so many characters.
 LONGEST = 1024
@@ -91,9 +96,17 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(characters, pairs.copy(), ranks.astype(np.int32), merged.copy(), first_byte, texts)
 
 
-def _merge(words: Vocabulary, symbols: np.ndarray, keys: np.ndarray, limit: int) -> np.ndarray:
-    """The words in the rows of ``symbols`` with their agendas worked off;
-    places that were joined to the piece on their left become -1."""
+def _mixed(draw: np.ndarray) -> np.ndarray:
+    draw = (draw ^ (draw >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
+    draw = (draw ^ (draw >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
+    return draw ^ (draw >> np.uint64(33))
+
+
+def _merge(words: Vocabulary, symbols: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words in the rows of ``symbols`` with their agendas worked off, and
+    how many turns each took. ``skipped`` tells for each row and turn whether
+    the best merge is skipped. Places that were joined to the piece on their
+    left become -1."""
     n, width = symbols.shape
     # The last column stands for "no neighbour" on either side.
     symbols = np.concatenate((symbols, np.full((n, 1), -1)), axis=1)
@@ -104,13 +117,7 @@ def _merge(words: Vocabulary, symbols: np.ndarray, keys: np.ndarray, limit: int)
         pair = np.where((a < 0) | (b < 0), -1, a << 22 | b)
         at = np.minimum(np.searchsorted(words.pairs, pair), len(words.pairs) - 1)
         rank = np.where(words.pairs[at] == pair, words.ranks[at], _NEVER)
-        result = words.merged[at]
-        if limit:
-            draw = keys[row] ^ (left.astype(np.uint64) << np.uint64(32) | result.astype(np.uint64))
-            draw = (draw ^ (draw >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-            draw = (draw ^ (draw >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-            rank = np.where((draw >> np.uint64(32)) < np.uint64(limit), _NEVER, rank)
-        return rank, result
+        return rank, words.merged[at]
 
     row, left = (x.ravel() for x in np.indices((n, width)))
     rank, result = (x.reshape(n, width) for x in offers(row, left, left + 1))
@@ -119,49 +126,76 @@ def _merge(words: Vocabulary, symbols: np.ndarray, keys: np.ndarray, limit: int)
     after = np.tile(np.append(np.arange(1, width + 1), width), (n, 1))
     before = np.tile(np.append(np.arange(-1, width - 1), width), (n, 1))
     before[:, 0] = width
-    active = np.arange(n)
-    while len(active):
+    active, turns = np.arange(n), np.zeros(n, np.int64)
+    for turn in count():
+        if not len(active):
+            return symbols[:, :width], turns
         left = rank[active].argmin(1)
         found = rank[active, left] != _NEVER
         active, left = active[found], left[found]
-        right = after[active, left]
-        beyond = after[active, right]
-        symbols[active, left] = result[active, left]
-        symbols[active, right] = -1
-        rank[active, right] = _NEVER
-        after[active, left] = beyond
-        before[active, beyond] = np.where(beyond < width, left, width)
-        rank[active, left], result[active, left] = offers(active, left, beyond)
-        ahead = before[active, left]
-        rank[active, ahead], result[active, ahead] = offers(active, ahead, left)
-    return symbols[:, :width]
+        turns[active] += 1
+        skip = skipped[active, turn]
+        rank[active[skip], left[skip]] = _NEVER
+        row, left = active[~skip], left[~skip]
+        right = after[row, left]
+        beyond = after[row, right]
+        symbols[row, left] = result[row, left]
+        symbols[row, right] = -1
+        rank[row, right] = _NEVER
+        after[row, left] = beyond
+        before[row, beyond] = np.where(beyond < width, left, width)
+        rank[row, left], result[row, left] = offers(row, left, beyond)
+        ahead = before[row, left]
+        rank[row, ahead], result[row, ahead] = offers(row, ahead, left)
 
 
 class Encoder:
-    """Encodes texts in ``variants`` segmentations, drawn from ``seed``."""
+    """Encodes texts, with merges skipped at random by ``seed``."""
 
-    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, variants: int = 1):
-        if not 0 <= dropout < 1 or variants < 1:
-            raise ValueError("dropout is from 0 to below 1, and there is at least one variant")
+    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0):
+        if not 0 <= dropout < 1:
+            raise ValueError("dropout is from 0 to below 1")
         self.words = vocabulary(path)
-        self.limit, self.seed = int(dropout * 2**32), seed
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants)]
-
-    def _encode_words(self, words: list[str], seed: int) -> list[bytes]:
-        """Ids of each word of ``LONGEST`` characters or less."""
-        out: list[bytes] = [b""] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        self.dropout, self.seed = dropout, seed
+        self._forget()
+
+    def _forget(self) -> None:
+        """Segmentations have numbers. For each there are the word, its skipped
+        turns, the ids and the number of turns; ``first`` has a word's usual
+        one, ``next`` the one that skips a further turn of another."""
+        self.made: list[tuple[str, tuple[int, ...]]] = []
+        self.ids: list[bytes] = []
+        self.turns = np.zeros(0, np.int64)
+        self.first: dict[str, int] = {}
+        self.next: dict[int, int] = {}
+
+    def _add(self, made: list[tuple[str, tuple[int, ...]]]) -> range:
+        """Numbers of new segmentations."""
+        ids, turns = self._encode_words(made)
+        self.made += made
+        self.ids += ids
+        self.turns = np.append(self.turns, turns)
+        return range(len(self.made) - len(made), len(self.made))
+
+    def _encode_words(self, made: list[tuple[str, tuple[int, ...]]]) -> tuple[list[bytes], np.ndarray]:
+        """Ids and number of turns of each word of ``LONGEST`` characters or
+        less, given with its skipped turns."""
+        out, turns = [b""] * len(made), np.zeros(len(made), np.int64)
+        order = sorted(range(len(made)), key=lambda i: len(made[i][0]))
         while order:
             # Words of about equal length share a matrix.
-            width = min(2 * len(words[order[0]]) + 4, LONGEST)
-            some = [i for i in order[: CELLS // width] if len(words[i]) <= width]
+            width = min(2 * len(made[order[0]][0]) + 4, LONGEST)
+            some = [i for i in order[: CELLS // width] if len(made[i][0]) <= width]
             order = order[len(some) :]
-            size = np.array([len(words[i]) for i in some])
+            size = np.array([len(made[i][0]) for i in some])
             inside = np.arange(width) < size[:, None]
             symbols = np.full((len(some), width), -1, np.int64)
-            symbols[inside] = self.words.characters[np.frombuffer("".join(words[i] for i in some).encode("utf-32-le"), np.uint32)]
-            keys = np.array([xxhash.xxh64_intdigest(words[i], seed) for i in some], np.uint64) if self.limit else size
-            symbols = _merge(self.words, symbols, keys, self.limit)
+            symbols[inside] = self.words.characters[np.frombuffer("".join(made[i][0] for i in some).encode("utf-32-le"), np.uint32)]
+            # A merge offers two others at most, so there are fewer turns than this.
+            skipped = np.zeros((len(some), 3 * width), bool)
+            skips = [made[i][1] for i in some]
+            skipped[np.repeat(np.arange(len(some)), [len(x) for x in skips]), np.fromiter(chain.from_iterable(skips), np.int64)] = True
+            symbols, turns[some] = _merge(self.words, symbols, skipped)
             rows, places = np.nonzero(symbols >= 0)
             ids = symbols[rows, places]
             ends = np.cumsum(np.bincount(rows, minlength=len(some)))
@@ -171,35 +205,73 @@ class Encoder:
                 out[i] = packed[start:end]
             for r in np.unique(rows[ids >= _OTHER]):
                 out[some[r]] = np.array([b for s in ids[starts[r] : ends[r]] for b in self._bytes(int(s))], np.int32).tobytes()
-        return out
+        return out, turns
 
     def _bytes(self, symbol: int) -> list[int]:
         return [symbol] if symbol < _OTHER else [self.words.first_byte + b for b in chr(symbol - _OTHER).encode()]
 
-    def encode(self, texts: list[str | None], variants: list[int] | None = None) -> list[bytes]:
-        """The ids of each text as 32-bit integers in a row. ``variants`` has
-        the number of each text's segmentation."""
-        variants = variants or [0] * len(texts)
-        # A space stands before every first word.
-        split = [_SEGMENT.findall(" " + t) if t else [] for t in texts]
-        out: list[bytes] = [b""] * len(texts)
-        for variant, known in enumerate(self.known):
-            mine = [i for i, v in enumerate(variants) if v == variant]
-            if len(known) > REMEMBERED:
-                known.clear()
-            fresh = list(set().union(*(split[i] for i in mine)) - known.keys())
-            short = [w for w in fresh if len(w) <= LONGEST]
-            known.update(zip(short, self._encode_words(short, self.seed + variant), strict=True))
-            if len(short) < len(fresh):
-                for word in set(fresh).difference(short):
-                    parts = [word[i : i + LONGEST] for i in range(0, len(word), LONGEST)]
-                    known[word] = b"".join(self._encode_words(parts, self.seed + variant))
-            for i in mine:
-                out[i] = b"".join(map(known.__getitem__, split[i]))
-            for word in fresh:
-                if len(word) > REMEMBERED_CHARS:
-                    del known[word]
-        return out
+    def _split(self, text: str) -> list[str]:
+        """Parts of a text that no merge crosses."""
+        parts = _SEGMENT.findall(" " + text)  # a space stands before every first word
+        if max(map(len, parts)) <= LONGEST:
+            return parts
+        return [w[i : i + LONGEST] for w in parts for i in range(0, len(w), LONGEST)]
+
+    def _gaps(self, keys: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Turns from one skipped merge to the next, for the draws with these
+        numbers."""
+        draw = _mixed(keys + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        even = ((draw >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+        return np.minimum(np.log(even) / np.log1p(-self.dropout), 2.0**31).astype(np.int64) + 1
+
+    def _drawn(self, state: np.ndarray, keys: np.ndarray) -> None:
+        """Replaces usual segmentations by those that the keys draw."""
+        active, turn = np.arange(len(state)), np.full(len(state), -1)
+        for number in count():
+            turn = turn + self._gaps(keys[active], np.array(number))
+            reached = turn < self.turns[state[active]]
+            active, turn = active[reached], turn[reached]
+            if not len(active):
+                return
+            steps, back = np.unique(state[active] << 32 | turn, return_inverse=True)
+            steps = steps.tolist()
+            fresh = [x for x in steps if x not in self.next]
+            old = [(self.made[x >> 32], x & 0xFFFFFFFF) for x in fresh]
+            self.next.update(zip(fresh, self._add([(word, (*skips, x)) for (word, skips), x in old]), strict=True))
+            state[active] = np.array([self.next[x] for x in steps])[back]
+
+    def encode(self, texts: list[str | None], keys: list[int] | None = None) -> list[bytes]:
+        """The ids of each text as 32-bit integers in a row. Texts with
+        different ``keys`` have their merges skipped independently."""
+        if len(self.made) > REMEMBERED:
+            self._forget()
+        split = [self._split(t) if t else [] for t in texts]
+        sizes = np.array([len(x) for x in split], np.int64)
+        ends = np.cumsum(sizes)
+        words = list(chain.from_iterable(split))
+        own: dict[int, bytes] = {}
+        fresh = [w for w in set(words) - self.first.keys() if not self.dropout or len(w) <= REMEMBERED_CHARS]
+        self.first.update(zip(fresh, self._add([(w, ()) for w in fresh]), strict=True))
+        state = np.fromiter(map(self.first.get, words, repeat(-1)), np.int64, len(words))
+        if self.dropout and len(words):
+            each = np.array([k % 2**64 for k in keys or [0] * len(texts)], np.uint64) ^ _mixed(np.array([self.seed % 2**64], np.uint64))
+            position = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
+            drawn = _mixed(np.repeat(_mixed(each), sizes) + position.astype(np.uint64))
+            short = np.flatnonzero(state >= 0)
+            part = state[short]
+            made = []
+            long = np.flatnonzero(state < 0).tolist()
+            for i in long:
+                most = 3 * len(words[i])
+                turns = np.cumsum(self._gaps(drawn[i], np.arange(most))) - 1
+                made.append((words[i], tuple(turns[turns < most].tolist())))
+            self._drawn(part, drawn[short])
+            state[short] = part
+            own = dict(zip(long, self._encode_words(made)[0], strict=True))
+        ids = list(map(self.ids.__getitem__, state.tolist())) if self.ids else [b""] * len(words)
+        for i, x in own.items():
+            ids[i] = x
+        return [b"".join(ids[end - size : end]) for size, end in zip(sizes.tolist(), ends.tolist(), strict=True)]
 
     def decode(self, ids: bytes) -> str:
         """The text that :meth:`encode` was given."""
@@ -214,20 +286,19 @@ def encode(
     keep: tuple[str, ...] = ("doc_id",),
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 4,
 ) -> DataFrame:
     """``keep`` columns of every row with ``pieces`` (ids of its text),
     ``n_pieces`` and ``lossless``, whether decoding gave the text back.
 
     ``model`` is the path of a SentencePiece ``.model`` file that every
-    executor can read. A hash of the column ``key`` and the text picks one of
-    ``variants`` segmentations for the row. Null and empty texts have no
+    executor can read. The column ``key``, the text and a word's position in it
+    decide which merges the word skips. Null and empty texts have no
     pieces; repeated rows get equal pieces."""
-    pick = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(variants)).cast("string")
+    pick = F.xxhash64(F.col(key), F.col(text)).cast("string")
     packed = F.concat(pick, F.lit(":"), F.coalesce(F.col(text), F.lit("")))
 
     def make():
-        encoder = Encoder(model, dropout, seed, variants)
+        encoder = Encoder(model, dropout, seed)
 
         def work(rows: list[str]) -> list[pa.Array]:
             numbers, texts = zip(*((int(v), t) for v, _, t in (r.partition(":") for r in rows)), strict=True)

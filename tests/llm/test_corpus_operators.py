@@ -53,10 +53,24 @@ def test_pieces_decode_and_match_the_library_without_dropout(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = pieces.encode(docs, path, dropout=0.3).orderBy("doc_id").collect()
     assert all(r.lossless and r.n_pieces == len(r.pieces) for r in got) and [r.n_pieces for r in got[:2]] == [0, 0]
-    mixed = pieces.Encoder(path, 0.5, 0, 8).encode(["mentioning therefore"] * 8, list(range(8)))
+    mixed = pieces.Encoder(path, 0.5, 0).encode(["mentioning therefore"] * 8, list(range(8)))
     assert len(set(mixed)) > 1
 
 
+def test_each_occurrence_skips_merges_of_its_own(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.createDataFrame([(i, " ".join(["the"] * 3000)) for i in range(2)], "doc_id long, text string")
+    usual = np.frombuffer(pieces.Encoder(path).encode(["the"])[0], np.int32).tolist()
+    found = [r.pieces for r in pieces.encode(docs, path, dropout=0.1).collect()]
+    assert len(usual) == 1 and found[0] != found[1]
+    # Three merges build the word, and each is skipped in a tenth of all cases; some words are then built by others.
+    assert all(0.9**3 - 0.03 < p.count(usual[0]) / 3000 < 0.95 for p in found)
+    texts = ["mentioning therefore the unbelievable"] * 50
+    remembered = pieces.Encoder(path, 0.3).encode(texts, list(range(50)))
+    monkeypatch.setattr(pieces, "REMEMBERED_CHARS", 0)
+    assert pieces.Encoder(path, 0.3).encode(texts, list(range(50))) == remembered
+
+
 def _least(nodes, linked):
     seen = {n: n for n in nodes}
     for a, b in linked:
