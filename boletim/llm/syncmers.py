@@ -1,9 +1,11 @@
 """Fingerprints of texts from closed syncmers.
 
-A window of ``WINDOW`` words is an anchor when the least hash among its inner
-word pairs stands at its first or last pair. Whether a window is chosen
-depends on its own words only, not on what surrounds it, so a passage keeps
-its anchors wherever it is copied. A fingerprint lists the hashes of a text's
+A window of three words is an anchor when the least hash among its words
+stands at its first or last one. In scripts without spaces each character
+counts as a word. Texts of few words also have anchors from their characters,
+so that half of a short text still has several. Whether a window is chosen
+depends on its own words only, not on what surrounds it, so a passage keeps its
+anchors wherever it is copied. A fingerprint lists the hashes of a text's
 anchors in text order. All of it is column expressions.
 """
 
@@ -14,9 +16,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words of a window; it has one inner pair less.
-WINDOW = 8
-_SPACE = r"[\x20\x09-\x0D]+"
+# Texts of fewer words have anchors from strings of GRAM characters, too.
+SHORT = 32
+GRAM = 4
+_SPACE = r"[\x20\x09-\x0D]"
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+_BETWEEN = rf"{_SPACE}+|(?<={_UNSPACED})(?!{_SPACE})|(?<!{_SPACE})(?={_UNSPACED})"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,27 +37,27 @@ def _short(value: Column) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Hashes (32 bits each) of the anchors of a text, in text order.
+    """Hashes (32 bits each) of the anchors of a text, in text order; those
+    from characters follow the others.
 
     A null text counts as empty. A text that has no anchor, as one of few
     words, has the hash of the whole text instead."""
-    last = WINDOW - 2
-
-    def of_pairs(pairs: Column) -> Column:
-        def anchor(_: Column, i: Column) -> Column:
-            at = [F.get(pairs, i + j) for j in range(last + 1)]
-            edge = F.least(at[0], at[last]) <= F.least(*at[1:last])
-            return F.when(edge, _short(F.xxhash64(*at[::2])))
-
-        windows = F.slice(pairs, 1, F.greatest(F.size(pairs) - last, F.lit(0)))
-        return F.array_compact(F.transform(windows, anchor))
 
     def of_words(words: Column) -> Column:
-        firsts = F.slice(words, 1, F.size(words) - 1)
-        return _with(F.transform(firsts, lambda word, i: F.xxhash64(word, F.get(words, i + 1))), of_pairs)
+        def anchor(first: Column, i: Column) -> Column:
+            middle, last = F.get(words, i + 1), F.get(words, i + 2)
+            return F.when(F.least(first, last) <= middle, _short(F.xxhash64(first, middle, last)))
+
+        return F.array_compact(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), anchor))
 
     whole = F.coalesce(text, F.lit(""))
-    found = _with(F.split(whole, _SPACE), of_words)
+
+    def of_text(words: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(whole) - GRAM + 1, F.lit(1)))
+        grams = F.transform(places, lambda i: F.xxhash64(F.substring(whole, i, F.lit(GRAM))))
+        return F.when(F.size(words) < SHORT, F.concat(of_words(words), _with(grams, of_words))).otherwise(of_words(words))
+
+    found = _with(F.transform(F.split(whole, _BETWEEN), lambda word: F.xxhash64(word)), of_text)
     return _with(found, lambda a: F.when(F.size(a) > 0, a).otherwise(F.array(_short(F.xxhash64(whole)))))
 
 

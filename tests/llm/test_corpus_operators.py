@@ -158,10 +158,20 @@ def test_largest_products_match_brute_force(spark, monkeypatch):
 
 def test_anchors_do_not_depend_on_what_surrounds_them(spark):
     words = [f"w{i * i % 97}" for i in range(80)]
-    rows = [" ".join(words), "x y z " + " ".join(words), " ".join(words[:40]), "few words", None, ""]
+    rows = [" ".join(words), "x y z " + " ".join(words), " ".join(words[:40]), "few", None, "", "few words"]
     found = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string").select("i", syncmers.anchors(F.col("t")).alias("a"))
     a = {r.i: r.a for r in found.collect()}
-    assert a[1][-len(a[0]) + 1 :] == a[0][1:] and a[2] == a[0][: len(a[2])] and len(a[3]) == 1 and a[4] == a[5]
+    assert a[1][-len(a[0]) + 1 :] == a[0][1:] and a[2] == a[0][: len(a[2])] and len(a[3]) == 1 and a[4] == a[5] and len(a[6]) > 1
+
+
+def test_half_of_a_short_or_unspaced_text_is_found(spark):
+    rows = [
+        ("the old house by the river was sold last week", "the old house by the people of another town entirely"),
+        ("昨日私は川のそばの古い家を見ました", "昨日私は川のそばで友達と昼ご飯を食べた"),
+        ("บ้านเก่าริมแม่น้ำถูกขายไป", "บ้านเก่าริมแม่กลองยังสวยอยู่"),
+    ]
+    found = spark.createDataFrame(rows, "a string, b string").select(syncmers.likeness(syncmers.anchors(F.col("a")), syncmers.anchors(F.col("b"))).alias("x"))
+    assert all(0.1 < r.x < 0.9 for r in found.collect())
 
 
 def test_scores_are_normalised_and_counts_exact(spark, monkeypatch):
