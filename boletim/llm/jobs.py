@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boletim.config import shared_dir
-from boletim.llm import html, language, mixing, neural, pieces, repeats, simhash, token_counts, topk
+from boletim.llm import byte_pairs, html, language, merkle, mixing, neural, pieces, repeats, simhash, token_counts, topk, trie
 from boletim.llm.arrow import WORD_PATTERN
 from boletim.sources.tables import read_table
 
@@ -101,3 +101,40 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(remainder("doc_id", 7) == 2, F.lit(False))
     scored = neural.score(docs, neural.learn(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they give
+    back."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoded = byte_pairs.encode(read_table(spark, sf_dir, "documents"), path)
+    n_tokens = (F.octet_length("ids") / byte_pairs.ID.itemsize).cast("long")
+    counted = encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"))
+    decoded = byte_pairs.decode(counted, path, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proof of every document, in a tree for each language, checked
+    against what a reader would see: every seventh document, by its id's
+    CRC-32, comes with a changed length and must be found out."""
+    tampered = F.when(remainder("doc_id", 7) == 0, 1).otherwise(0)
+    sealed = ["doc_id", "source", "lang", "n_chars", "text"]
+    seen = [F.col(c) + tampered if c == "n_chars" else F.col(c) for c in sealed]
+    rows = read_table(spark, sf_dir, "documents").select("doc_id", "lang", merkle.record_digest(*map(F.col, sealed)).alias("leaf"), merkle.record_digest(*seen).alias("seen"))
+    proven = merkle.manifest(rows, "leaf", group="lang", order=["doc_id"])
+    folded = merkle.folded_root(F.col("row.seen"), F.col("siblings"), F.col("place"))
+    out = proven.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.proof_text(F.col("siblings")), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return out.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the trie of ``turns``, with a digest of the ids of the
+    conversations that end at each."""
+    nodes, ends = trie.prefix_trie(turns, conversations)
+    digests = nodes.join(trie.end_digests(ends), "node", "left")
+    none = F.sha2(F.lit(""), 256)
+    return digests.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", none).alias("ends_sha256"),
+    )
