@@ -49,13 +49,23 @@ def clean_subjects(disciplinas: DataFrame) -> DataFrame:
     )
 
 
+def _whole_number_errors(*columns: str) -> dict[str, object]:
+    """Rows whose value in a column is not a whole number, by column."""
+    return {c: F.col(c).isNotNull() & F.col(c).cast("string").try_cast("long").isNull() for c in columns}
+
+
+def course_cast_errors(cursos: DataFrame) -> dict[str, object]:
+    """Bad-row conditions of :func:`clean_courses`."""
+    return _whole_number_errors("id_curso")
+
+
 def subject_cast_errors(disciplinas: DataFrame) -> dict[str, object]:
     """Bad-row conditions of :func:`clean_subjects`, for validation
     before anything is written."""
     hours = F.col("carga_horaria").cast("string")
     planned = F.col("avaliacao").cast("string")
     integer = r"^\s*[+-]?[0-9]+\s*$"
-    return {
+    return _whole_number_errors("id_disciplina", "id_curso", "dia_semana") | {
         "carga_horaria": hours.isNull() | ~hours.rlike(integer)
         | F.trim(hours).try_cast("long").isNull(),
         "avaliacao": planned.isNotNull() & (F.trim(planned) != "")
@@ -88,7 +98,7 @@ def _date_error(c):
 
 def class_cast_errors(turmas: DataFrame) -> dict[str, object]:
     """Bad-row conditions of :func:`clean_classes`."""
-    return {
+    return _whole_number_errors("id_turma", "codigo_curso") | {
         "data_inicio": _date_error(F.col("data_inicio").cast("string")),
         "data_fim": _date_error(F.col("data_fim").cast("string")),
     }

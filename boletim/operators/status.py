@@ -41,6 +41,8 @@ GRADE_SCALE = 6
 
 # Sums kept for each group of grades, see ``grade_parts``.
 GRADE_TOTALS = ["units", "fine", "huge", "n"]
+# Sums kept for each group of lessons: attended ones, and those with a flag.
+ATTENDANCE_TOTALS = ["present", "n"]
 # Grades up to these sizes are summed as integers and as decimals.
 MOST_UNITS = 10_000
 MOST_FINE = 1_000_000_000
@@ -92,11 +94,20 @@ def exact_total(scale: int = GRADE_SCALE) -> Column:
     return units.cast("decimal(37,18)") + F.coalesce("fine", F.lit(0)).cast("decimal(37,18)")
 
 
+def pair_grade_totals(grades: DataFrame, scale: int = GRADE_SCALE) -> DataFrame:
+    """``GRADE_TOTALS`` per enrollment and subject."""
+    return sum_grade_parts(grades.select(*PAIR_KEYS, *grade_parts(F.col("nota"), scale)), PAIR_KEYS)
+
+
+def course_grade_totals(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``GRADE_TOTALS`` per group from those per enrollment and subject."""
+    return sum_grade_parts(_attach_course(pairs, catalog), GROUP_KEYS)
+
+
 def grade_totals(grades: DataFrame, catalog: DataFrame, scale: int = GRADE_SCALE) -> DataFrame:
     """``GRADE_TOTALS`` per group. Used by the gold grade table and by its
     incremental refresh."""
-    partials = sum_grade_parts(grades.select(*PAIR_KEYS, *grade_parts(F.col("nota"), scale)), PAIR_KEYS)
-    return sum_grade_parts(_attach_course(partials, catalog), GROUP_KEYS)
+    return course_grade_totals(pair_grade_totals(grades, scale), catalog)
 
 
 def grade_status_from_totals(
@@ -141,17 +152,26 @@ def grade_status(
     return grade_status_from_totals(grade_totals(grades, catalog, scale), threshold, scale)
 
 
-def attendance_totals(lessons: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per group: ``present`` (true flags) and ``n`` (non-NULL flags)."""
+def sum_attendance(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``ATTENDANCE_TOTALS`` summed per ``keys``."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ATTENDANCE_TOTALS])
+
+
+def pair_attendance_totals(lessons: DataFrame) -> DataFrame:
+    """``ATTENDANCE_TOTALS`` per enrollment and subject."""
     flag = F.col("presente").cast("boolean")
-    partials = lessons.select(
-        *PAIR_KEYS, F.when(flag, 1).when(~flag, 0).alias("_p")
-    ).groupBy(*PAIR_KEYS).agg(F.sum("_p").alias("_present"), F.count("_p").alias("_n"))
-    return (
-        _attach_course(partials, catalog)
-        .groupBy(*GROUP_KEYS)
-        .agg(F.sum("_present").alias("present"), F.sum("_n").alias("n"))
-    )
+    known = F.when(flag.isNotNull(), 1).otherwise(0)
+    return sum_attendance(lessons.select(*PAIR_KEYS, F.when(flag, 1).otherwise(0).alias("present"), known.alias("n")), PAIR_KEYS)
+
+
+def course_attendance_totals(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``ATTENDANCE_TOTALS`` per group from those per enrollment and subject."""
+    return sum_attendance(_attach_course(pairs, catalog), GROUP_KEYS)
+
+
+def attendance_totals(lessons: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``ATTENDANCE_TOTALS`` per group."""
+    return course_attendance_totals(pair_attendance_totals(lessons), catalog)
 
 
 def attendance_status_from_totals(

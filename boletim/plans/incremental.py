@@ -37,6 +37,7 @@ def merge_grade_batch(
     that already hold it are left as they are. Without it every call adds."""
     bucket = upsert.bucket_column(KEYS, buckets, bucket_width)
     batch = status.grade_totals(grades, catalog)
+    upsert.finish_pending(spark, path)  # the totals to add to must be complete
     stored = upsert.read_current(spark, path)
     if stored is None:
         combined = batch
@@ -69,6 +70,7 @@ def merge_enrollment_versions(
     the buckets of the ids in ``changes`` are read and rewritten."""
     keys = ["id_matricula"]
     newest = enr.latest_versions(changes)
+    upsert.finish_pending(spark, path)  # the totals to add to must be complete
     stored = upsert.read_current(spark, path)
     if stored is not None:
         touched_buckets = newest.select(upsert.bucket_of(keys, buckets).alias(upsert.BUCKET)).distinct()

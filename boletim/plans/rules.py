@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from boletim.sources.lake import GOLD, SILVER, Lake
 
 # The gold grade rule: mean of the non-NULL grades per enrollment, subject
-# and course name, decided on the exact decimal sum (silver stores NaN
-# grades as NULL).
+# and course name (silver stores NaN grades as NULL). Grades are summed as
+# exact decimals; those too large for that, as they are.
 GRADE_RULE_SQL = """
-SELECT n.id_matricula, n.id_disciplina, c.nome_curso,
-       CASE WHEN count(n.nota) > 0
-            THEN CAST(sum(CAST(n.nota AS DECIMAL(18, 6))) AS DOUBLE) / count(n.nota) END AS nota,
-       CASE WHEN count(n.nota) > 0 AND sum(CAST(n.nota AS DECIMAL(18, 6))) >= 7 * count(n.nota)
-            THEN 'Aprovado' ELSE 'Reprovado' END AS situacao
-FROM matricula_notas n
-LEFT JOIN (
-  SELECT d.id_disciplina, k.nome_curso
-  FROM disciplinas d LEFT JOIN cursos k ON d.id_curso = k.id_curso
-) c ON n.id_disciplina = c.id_disciplina
-GROUP BY n.id_matricula, n.id_disciplina, c.nome_curso
+SELECT id_matricula, id_disciplina, nome_curso,
+       CASE WHEN n > 0 THEN (CAST(exact AS DOUBLE) + coalesce(huge, 0)) / n END AS nota,
+       CASE WHEN huge IS NULL AND exact >= 7 * n AND n > 0 THEN 'Aprovado'
+            WHEN NOT isnan(huge) AND (CAST(exact AS DOUBLE) + huge) / n >= 7 THEN 'Aprovado'
+            ELSE 'Reprovado' END AS situacao
+FROM (
+  SELECT n.id_matricula, n.id_disciplina, c.nome_curso, count(n.nota) AS n,
+         coalesce(sum(CASE WHEN abs(n.nota) < 1e9 THEN CAST(n.nota AS DECIMAL(27, 18)) END), 0) AS exact,
+         sum(CASE WHEN abs(n.nota) >= 1e9 THEN n.nota END) AS huge
+  FROM matricula_notas n
+  LEFT JOIN (
+    SELECT d.id_disciplina, k.nome_curso
+    FROM disciplinas d LEFT JOIN cursos k ON d.id_curso = k.id_curso
+  ) c ON n.id_disciplina = c.id_disciplina
+  GROUP BY n.id_matricula, n.id_disciplina, c.nome_curso
+)
 """
 
 # The gold attendance rule: share of true flags among the non-NULL ones.
