@@ -124,7 +124,7 @@ def top_students_per_class(
     per_enrollment = sum_grade_parts(parts, ["id_matricula"])
     # One division for most means, so that equal ones are equal doubles.
     media = F.when(F.col("fine").isNull(), F.col("units") / (F.col("n") * F.lit(factor))).otherwise(
-        exact_total().cast("double") / F.col("n")
+        exact_total(F.col("units"), F.col("fine")).cast("double") / F.col("n")
     )
     means = sum_grade_parts(
         per_enrollment.join(triples, "id_matricula", "inner"), ["id_turma", "id_aluno"]

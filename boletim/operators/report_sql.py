@@ -186,7 +186,7 @@ SELECT id_disciplina, count(*) AS registros,
        CAST(floor(max(atraso) / 86400000000.0) AS BIGINT) AS atraso_max_dias
 FROM d GROUP BY id_disciplina"""
 
-_LATEST = """latest AS (
+LATEST_CTE_SQL = """latest AS (
   SELECT id_matricula, id_turma, id_aluno, data_matricula, situacao, data_situacao FROM (
     SELECT *, row_number() OVER (
       PARTITION BY id_matricula
@@ -196,7 +196,7 @@ _LATEST = """latest AS (
   WHERE rn = 1
 )"""
 
-ENROLLMENTS_LATEST_SQL = f"WITH {_LATEST} SELECT * FROM latest"
+ENROLLMENTS_LATEST_SQL = f"WITH {LATEST_CTE_SQL} SELECT * FROM latest"
 
 STATUS_HISTORY_SQL = """WITH v AS (
   SELECT DISTINCT id_matricula, id_turma, id_aluno, data_matricula, situacao, data_situacao
@@ -215,7 +215,7 @@ SELECT id_matricula, CAST(versao AS BIGINT) AS versao, id_turma, id_aluno, data_
        data_situacao, vigente_ate, atual
 FROM w"""
 
-DROPOUT_BY_COURSE_SQL = f"""WITH {_LATEST},
+DROPOUT_BY_COURSE_SQL = f"""WITH {LATEST_CTE_SQL},
 courses AS (SELECT DISTINCT id_turma, codigo_curso FROM turmas WHERE id_turma IS NOT NULL)
 SELECT c.codigo_curso AS id_curso, count(*) AS matriculas,
        count(*) FILTER (WHERE l.situacao = 'Evadido') AS evadidas,
@@ -223,7 +223,7 @@ SELECT c.codigo_curso AS id_curso, count(*) AS matriculas,
 FROM latest l JOIN courses c ON l.id_turma = c.id_turma
 GROUP BY c.codigo_curso"""
 
-MONTHLY_ACTIVE_ENROLLMENTS_SQL = f"""WITH {_LATEST},
+MONTHLY_ACTIVE_ENROLLMENTS_SQL = f"""WITH {LATEST_CTE_SQL},
 e AS (SELECT * FROM latest WHERE data_matricula IS NOT NULL),
 span AS (
   SELECT CAST(date_trunc('month', min(data_matricula)) AS DATE) AS lo,

@@ -88,10 +88,32 @@ def sum_grade_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in GRADE_TOTALS])
 
 
-def exact_total(scale: int = GRADE_SCALE) -> Column:
-    """``units`` and ``fine`` together, as a decimal."""
-    units = F.coalesce("units", F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))
-    return units.cast("decimal(37,18)") + F.coalesce("fine", F.lit(0)).cast("decimal(37,18)")
+def exact_total(units: Column, fine: Column, scale: int = GRADE_SCALE) -> Column:
+    """Sums ``units`` and ``fine`` together, as a decimal."""
+    whole = F.coalesce(units, F.lit(0)).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))
+    return whole.cast("decimal(37,18)") + F.coalesce(fine, F.lit(0)).cast("decimal(37,18)")
+
+
+def grade_decision(
+    units: Column, fine: Column, huge: Column, n: Column, threshold: float = GRADE_THRESHOLD, scale: int = GRADE_SCALE
+) -> tuple[Column, Column]:
+    """Mean of the grades with these ``GRADE_TOTALS``, and whether it is at
+    least ``threshold``."""
+    exact = exact_total(units, fine, scale)
+    factor = 10**scale
+    total = (
+        F.when(huge.isNotNull(), exact.cast("double") + huge)
+        .when(fine.isNotNull(), exact.cast("double"))
+        .otherwise(units / F.lit(float(factor)))
+    )
+    mean = F.when(n > 0, total / n)
+    # Infinities of both signs have no mean, which does not pass.
+    passed = (n > 0) & (
+        F.when(huge.isNotNull(), ~F.isnan(mean) & (mean >= threshold))
+        .when(fine.isNotNull(), exact >= F.lit(Decimal(str(threshold))) * n)
+        .otherwise(units >= F.lit(int(round(threshold * factor))) * n)
+    )
+    return mean.cast("double"), passed
 
 
 def pair_grade_totals(grades: DataFrame, scale: int = GRADE_SCALE) -> DataFrame:
@@ -118,24 +140,10 @@ def grade_status_from_totals(
 ) -> DataFrame:
     """Gold grade columns from ``GRADE_TOTALS`` (with the totals themselves
     when ``keep_totals``)."""
-    factor = 10**scale
-    units, fine, huge, n = (F.col(c) for c in GRADE_TOTALS)
-    exact = exact_total(scale)
-    total = (
-        F.when(huge.isNotNull(), exact.cast("double") + huge)
-        .when(fine.isNotNull(), exact.cast("double"))
-        .otherwise(units / F.lit(float(factor)))
-    )
-    mean = F.when(n > 0, total / n)
-    # Infinities of both signs have no mean, which does not pass.
-    passed = (n > 0) & (
-        F.when(huge.isNotNull(), ~F.isnan(mean) & (mean >= threshold))
-        .when(fine.isNotNull(), exact >= F.lit(Decimal(str(threshold))) * n)
-        .otherwise(units >= F.lit(int(round(threshold * factor))) * n)
-    )
+    mean, passed = grade_decision(*map(F.col, GRADE_TOTALS), threshold, scale)
     return totals.select(
         *GROUP_KEYS,
-        mean.cast("double").alias("nota"),
+        mean.alias("nota"),
         F.when(passed, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("situacao"),
         *(GRADE_TOTALS if keep_totals else []),
     )
@@ -174,16 +182,24 @@ def attendance_totals(lessons: DataFrame, catalog: DataFrame) -> DataFrame:
     return course_attendance_totals(pair_attendance_totals(lessons), catalog)
 
 
+def attendance_decision(
+    present: Column, n: Column, numerator: int = ATTENDANCE_NUMERATOR, denominator: int = ATTENDANCE_DENOMINATOR
+) -> tuple[Column, Column]:
+    """Share of attended lessons, and whether it is at least ``numerator`` of
+    ``denominator``."""
+    passed = (n > 0) & (present * F.lit(denominator) >= n * F.lit(numerator))
+    return F.when(n > 0, present / n).cast("double"), passed
+
+
 def attendance_status_from_totals(
     totals: DataFrame,
     numerator: int = ATTENDANCE_NUMERATOR,
     denominator: int = ATTENDANCE_DENOMINATOR,
 ) -> DataFrame:
-    present, n = F.col("present"), F.col("n")
-    passed = (n > 0) & (present * F.lit(denominator) >= n * F.lit(numerator))
+    share, passed = attendance_decision(*map(F.col, ATTENDANCE_TOTALS), numerator, denominator)
     return totals.select(
         *GROUP_KEYS,
-        F.when(n > 0, present / n).cast("double").alias("presenca"),
+        share.alias("presenca"),
         F.when(passed, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("situacao"),
     )
 

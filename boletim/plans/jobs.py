@@ -17,11 +17,14 @@ from pyspark.sql import types as T
 
 from boletim.config import lake_root, warehouse_options
 from boletim.operators import attendance as att
+from boletim.operators import changes
 from boletim.operators import enrollments as enr
+from boletim.operators import failures
 from boletim.operators import grades as grd
 from boletim.operators import outcome as out
 from boletim.operators import quality as qual
 from boletim.operators import reports as rep
+from boletim.operators import retention
 from boletim.operators import students as stu
 from boletim.plans import bronze, incremental, pipeline, rules, silver
 from boletim.plans import warehouse as whp
@@ -34,6 +37,7 @@ from boletim.sources.warehouse import Warehouse
 
 AS_OF = "2025-01-01"
 EARLY_WARNING_AS_OF = "2024-05-01"
+CHANGES_FROM, CHANGES_TO = "2024-06-30", "2024-12-31"
 GRADE_GOLD = "situacao_notas_alunos"
 ATTENDANCE_GOLD = "situacao_presenca_alunos"
 CURRENT_ENROLLMENTS = "matriculas_vigentes"
@@ -133,6 +137,16 @@ def subject_pass_rates(spark: SparkSession, root: str) -> DataFrame:
     return rep.subject_pass_rates(School(spark, root).verdicts())
 
 
+def subject_failure_pairs(spark: SparkSession, root: str) -> DataFrame:
+    s = School(spark, root)
+    return failures.subject_failure_pairs(s.verdicts(), s.enrollments())
+
+
+def verdict_changes(spark: SparkSession, root: str, de: str = CHANGES_FROM, ate: str = CHANGES_TO) -> DataFrame:
+    s = School(spark, root)
+    return changes.verdict_changes(s.grades(), s.lessons(), de, ate)
+
+
 def class_pass_rates(spark: SparkSession, root: str) -> DataFrame:
     s = School(spark, root)
     return rep.class_pass_rates(s.verdicts(), s.enrollments())
@@ -216,6 +230,11 @@ def dropout_by_course(spark: SparkSession, root: str) -> DataFrame:
     return enr.dropout_by_course(enr.latest_versions(s.enrollments()), s.raw.turmas)
 
 
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    s = School(spark, root)
+    return retention.retention_curve(enr.latest_versions(s.enrollments()), s.classes(), s.lessons())
+
+
 def monthly_active_enrollments(spark: SparkSession, root: str) -> DataFrame:
     return enr.monthly_active_enrollments(enr.latest_versions(School(spark, root).enrollments()))
 
@@ -271,6 +290,18 @@ def duplicate_students(spark: SparkSession, root: str) -> DataFrame:
     return qual.duplicate_students(School(spark, root).students())
 
 
+def student_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Write the students with one row for each person, and the enrollments
+    pointing to them, to silver, both at once; returns the enrollments."""
+    s = School(spark, root)
+    lake = job_lake(spark, root, "student_merge")
+    people, enrollments = stu.merge_students(s.students(), s.enrollments())
+    commits = [lake.stage(people, SILVER, "alunos"), lake.stage(enrollments, SILVER, "matriculas")]
+    for commit in commits:
+        commit()
+    return lake.read(SILVER, "matriculas")
+
+
 def assessment_date_clashes(spark: SparkSession, root: str) -> DataFrame:
     return qual.assessment_date_clashes(School(spark, root).assessments())
 

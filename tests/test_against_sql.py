@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from boletim.operators import outcome, report_sql, status
+from boletim.operators import changes, failures, outcome, report_sql, retention, status, students
 from boletim.plans import jobs
 
 
@@ -34,6 +34,10 @@ CASES = {
     "course_pass_rates": (jobs.course_pass_rates, report_sql.COURSE_PASS_RATES_SQL),
     "class_pass_rates": (jobs.class_pass_rates, report_sql.CLASS_PASS_RATES_SQL),
     "subject_pass_rates": (jobs.subject_pass_rates, report_sql.SUBJECT_PASS_RATES_SQL),
+    "subject_failure_pairs": (jobs.subject_failure_pairs, failures.SUBJECT_FAILURE_PAIRS_SQL),
+    "verdict_changes": (jobs.verdict_changes, changes.verdict_changes_sql(jobs.CHANGES_FROM, jobs.CHANGES_TO)),
+    "retention_curve": (jobs.retention_curve, retention.RETENTION_CURVE_SQL),
+    "student_merge": (jobs.student_merge, students.STUDENT_MERGE_SQL),
     "student_transcript": (jobs.student_transcript, report_sql.STUDENT_TRANSCRIPT_SQL),
     "grade_attendance_correlation": (
         jobs.grade_attendance_correlation,
