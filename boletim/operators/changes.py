@@ -20,7 +20,7 @@ from boletim.operators.status import (
 )
 
 
-def _known_on(entered: str, day: str | dt.date) -> Column:
+def known_on(entered: str, day: str | dt.date) -> Column:
     """Whether a row was entered before ``day`` ended in UTC."""
     date = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
     end = (date - dt.date(1970, 1, 1)).days + 1
@@ -31,7 +31,7 @@ def _totals(facts: DataFrame, parts: dict[str, Column], entered: str, days: dict
     """Sums of ``parts`` per enrollment and subject over what was known on
     each day, and ``known_<day>``, the number of rows. One pass over the facts
     serves all days."""
-    known = {name: _known_on(entered, day) for name, day in days.items()}
+    known = {name: known_on(entered, day) for name, day in days.items()}
     rows = facts.where(" and ".join(f"{k} is not null" for k in PAIR_KEYS)).select(
         *PAIR_KEYS, *[c.alias(p) for p, c in parts.items()], *[c.alias(f"known_{name}") for name, c in known.items()]
     )

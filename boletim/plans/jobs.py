@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from boletim.config import lake_root, warehouse_options
 from boletim.operators import attendance as att
-from boletim.operators import changes
+from boletim.operators import changes, dropout
 from boletim.operators import enrollments as enr
 from boletim.operators import failures
 from boletim.operators import grades as grd
@@ -40,6 +40,7 @@ EARLY_WARNING_AS_OF = "2024-05-01"
 CHANGES_FROM, CHANGES_TO = "2024-06-30", "2024-12-31"
 GRADE_GOLD = "situacao_notas_alunos"
 ATTENDANCE_GOLD = "situacao_presenca_alunos"
+DROPOUT_RISK = "risco_evasao"
 CURRENT_ENROLLMENTS = "matriculas_vigentes"
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -225,6 +226,19 @@ def status_history(spark: SparkSession, root: str) -> DataFrame:
     return enr.status_history(School(spark, root).enrollments())
 
 
+def dropout_risk_model(spark: SparkSession, root: str, as_of: str = EARLY_WARNING_AS_OF) -> DataFrame:
+    """Train the dropout model on what was known by ``as_of`` and write the
+    risk of each running enrollment to gold, and how well the model does on
+    enrollments that it has not seen; returns the risks."""
+    s = School(spark, root)
+    lake = job_lake(spark, root, "dropout_risk_model")
+    risks, quality = dropout.dropout_risk(s.enrollments(), s.grades(), s.lessons(), s.students(), as_of)
+    commits = [lake.stage(risks, GOLD, DROPOUT_RISK), lake.stage(quality, GOLD, f"{DROPOUT_RISK}_qualidade")]
+    for commit in commits:
+        commit()
+    return lake.read(GOLD, DROPOUT_RISK)
+
+
 def dropout_by_course(spark: SparkSession, root: str) -> DataFrame:
     s = School(spark, root)
     return enr.dropout_by_course(enr.latest_versions(s.enrollments()), s.raw.turmas)

@@ -105,6 +105,21 @@ def test_warehouse_roundtrip_in_slices(spark):
     assert got == expected
 
 
+def test_slices_have_even_row_counts(spark):
+    wh = _derby("uneven")
+    # Made-up ids: most lie close together, a few far away, some below zero, and two are missing.
+    ids = [*range(1000), *(10**15 + 7 * i for i in range(50)), *(10**9 * i for i in range(1, 40)), -5, -(10**12), None, None]
+    wh.overwrite(spark.createDataFrame([(i,) for i in ids], "id long"), "uneven")
+    df = wh.read(spark, "uneven", "id", 8)
+    sizes = [len(part) for part in df.rdd.glom().collect()]
+    assert sorted((r.id is not None, r.id or 0) for r in df.collect()) == sorted((i is not None, i or 0) for i in ids)
+    assert 5 <= len(sizes) <= 9 and max(sizes) < 2 * len(ids) / 8 + 2
+    # One value of half the rows stands alone.
+    wh.overwrite(spark.createDataFrame([(i if i % 2 else 500,) for i in range(1000)], "id long"), "uneven")
+    sizes = sorted(len(part) for part in wh.read(spark, "uneven", "id", 10).rdd.glom().collect())
+    assert sizes[-1] == 500 and sizes[-2] < 200
+
+
 def test_seed_refuses_broken_loads(spark):
     wh = _derby("seed")
     ok_students = spark.createDataFrame([(1, "Ana", "19750412"), (2, "Bia", "1975-04-12")], STUDENTS)
