@@ -66,7 +66,28 @@ def fingerprint(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda a: F.lpad(F.lower(F.hex(a)), 8, "0")), "")
 
 
+def _numbered(found: Column) -> Column:
+    """Anchors with their occurrence mixed in, so that the second of two equal
+    ones differs from the first."""
+
+    def of_sorted(ordered: Column) -> Column:
+        places = F.slice(F.sequence(F.lit(0), F.size(ordered)), F.lit(1), F.size(ordered))
+        firsts = F.filter(places, lambda i: (i == 0) | (F.get(ordered, i) != F.get(ordered, i - 1)))
+
+        def runs(starts: Column) -> Column:
+            def run(start: Column, j: Column) -> Column:
+                after = F.coalesce(F.get(starts, j + 1), F.size(ordered))
+                return F.transform(F.sequence(F.lit(1), after - start), lambda n: F.xxhash64(F.get(ordered, start), n))
+
+            return F.flatten(F.transform(starts, run))
+
+        return _with(firsts, runs)
+
+    return _with(F.array_sort(found), of_sorted)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """How much two texts share, from 0 to 1: their common anchors, relative
-    to the mean number of different anchors in each."""
-    return 2 * F.size(F.array_intersect(a, b)) / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b)))
+    to the mean number of anchors in each. One that both have several times
+    counts as often as in the text that has it less."""
+    return 2 * F.size(F.array_intersect(_numbered(a), _numbered(b))) / (F.size(a) + F.size(b))

@@ -174,6 +174,13 @@ def test_half_of_a_short_or_unspaced_text_is_found(spark):
     assert all(0.1 < r.x < 0.9 for r in found.collect())
 
 
+def test_likeness_counts_repeated_anchors(spark):
+    rows = [([1, 1, 1, 2, 5], [1, 2, 1, 3]), ([7] * 40 + [8], [7] * 20 + [9] * 21), ([4], [4]), ([4], [5])]
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>").select("a", "b", syncmers.likeness(F.col("a"), F.col("b")).alias("x"))
+    for r in found.collect():
+        assert math.isclose(r.x, 2 * (Counter(r.a) & Counter(r.b)).total() / (len(r.a) + len(r.b)))
+
+
 def test_scores_are_normalised_and_counts_exact(spark, monkeypatch):
     monkeypatch.setattr(neural, "FREQUENT", 4)
     monkeypatch.setattr(neural, "OWN", 3)
