@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boletim.config import shared_dir
@@ -54,8 +54,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def training_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as pieces. Repetitions of a document are segmented in
-    ways of their own."""
-    rows = docs.withColumn("_number_", F.monotonically_increasing_id())
+    ways of their own, which do not depend on how the rows are stored."""
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))  # the mix repeats a document once at most
+    rows = docs.withColumn("_number_", F.xxhash64("doc_id", copy))
     return pieces.encode(rows, jobs.tokenizer_path("piece_bpe_32k.model"), key="_number_", keep=("doc_id", "lang", "source"))
 
 
