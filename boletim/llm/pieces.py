@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from boletim.llm.arrow import map_texts
 
 # Segmentations that a task remembers, and the longest word that has some.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 REMEMBERED_CHARS = 48
 # Longer words are encoded in parts of so many characters.
 LONGEST = 1024
