@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boletim.config import shared_dir
+from boletim.operators.attendance import MICROS_PER_DAY
 from boletim.operators.joins import left_join_keyed, sized_broadcast
 
 ENROLLMENT_COLUMNS = [
@@ -117,6 +118,31 @@ def status_history(enrollments: DataFrame, partitions: int | None = None) -> Dat
     )
 
 
+def grades_by_enrollment_version(grades: DataFrame, history: DataFrame) -> DataFrame:
+    """Every grade row with the enrollment version in force when it was posted:
+    of the versions in ``history`` (see :func:`status_history`) dated on or
+    before that day in UTC, the one with the highest number. A version without
+    a date counts as older than all others. Grades posted before the first
+    version, or without enrollment or posting time, have NULLs.
+
+    The search runs on one row per enrollment and day, on both sides, so an
+    enrollment with very many grades or versions gives its task no more rows
+    than the calendar has days. Its grades then meet the answers by enrollment
+    and day, spread over tasks."""
+    micros = F.unix_micros("lancado_em")
+    day = F.date_from_unix_date(((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int"))
+    posted = grades.withColumn("_day", day)
+    version = F.struct("versao", "id_turma", "situacao", "data_situacao")
+    versions = history.groupBy("id_matricula", F.col("data_situacao").alias("_day")).agg(F.max(version).alias("_version"))
+    asked = posted.where("id_matricula is not null and _day is not null").select("id_matricula", "_day").distinct()
+    events = versions.withColumn("_asked", F.lit(False)).unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+    # On one day, the versions come before the question.
+    so_far = Window.partitionBy("id_matricula").orderBy(F.col("_day").asc_nulls_first(), "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    key = F.concat("id_matricula", F.lit(" "), "_day")
+    answers = events.withColumn("_version", F.last("_version", ignorenulls=True).over(so_far)).where("_asked").select(key.alias("_answer"), "_version")
+    return left_join_keyed(posted.withColumn("_posted", key), answers, "_posted", "_answer").select(*grades.columns, "_version.*")
+
+
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` into the current-enrollments table: a row replaces
     the stored one only when it is newer by the version order."""

@@ -61,7 +61,7 @@ def left_join_keyed(left: DataFrame, right: DataFrame, left_key: str, right_key:
     right_key = left_key if same else right_key
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SPREAD))
     lhs = left.withColumns(
-        {"_jk": F.coalesce(F.col(left_key), spread), "_jnull": F.col(left_key).isNull()}
+        {"_jk": F.coalesce(F.col(left_key), spread.cast(left.schema[left_key].dataType)), "_jnull": F.col(left_key).isNull()}
     )
     rhs = right.withColumns({"_rk": F.col(right_key), "_rnull": F.lit(False)})
     if same:

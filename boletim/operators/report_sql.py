@@ -215,6 +215,18 @@ SELECT id_matricula, CAST(versao AS BIGINT) AS versao, id_turma, id_aluno, data_
        data_situacao, vigente_ate, atual
 FROM w"""
 
+GRADES_BY_ENROLLMENT_VERSION_SQL = f"""WITH history AS ({STATUS_HISTORY_SQL}), posted AS (
+  SELECT *, CAST(lancado_em AT TIME ZONE 'UTC' AS DATE) AS dia FROM matricula_notas
+), found AS (
+  SELECT p.id_matricula, p.dia, max(h.versao) AS versao
+  FROM (SELECT DISTINCT id_matricula, dia FROM posted) p JOIN history h
+    ON h.id_matricula = p.id_matricula AND p.dia IS NOT NULL AND (h.data_situacao IS NULL OR h.data_situacao <= p.dia)
+  GROUP BY ALL
+)
+SELECT p.* EXCLUDE (dia), h.versao, h.id_turma, h.situacao, h.data_situacao
+FROM posted p LEFT JOIN found f ON f.id_matricula = p.id_matricula AND f.dia = p.dia
+LEFT JOIN history h ON h.id_matricula = f.id_matricula AND h.versao = f.versao"""
+
 DROPOUT_BY_COURSE_SQL = f"""WITH {LATEST_CTE_SQL},
 courses AS (SELECT DISTINCT id_turma, codigo_curso FROM turmas WHERE id_turma IS NOT NULL)
 SELECT c.codigo_curso AS id_curso, count(*) AS matriculas,

@@ -26,6 +26,7 @@ from boletim.operators import quality as qual
 from boletim.operators import reports as rep
 from boletim.operators import retention
 from boletim.operators import students as stu
+from boletim.operators import timetable
 from boletim.plans import bronze, incremental, pipeline, rules, silver
 from boletim.plans import warehouse as whp
 from boletim.plans.school import School
@@ -36,6 +37,7 @@ from boletim.sources.tables import ALL_TABLES, NATIVE_TABLES, SHEET_TABLES
 from boletim.sources.warehouse import Warehouse
 
 AS_OF = "2025-01-01"
+TERM_AS_OF = "2024-03-15"
 EARLY_WARNING_AS_OF = "2024-05-01"
 CHANGES_FROM, CHANGES_TO = "2024-06-30", "2024-12-31"
 GRADE_GOLD = "situacao_notas_alunos"
@@ -226,6 +228,11 @@ def status_history(spark: SparkSession, root: str) -> DataFrame:
     return enr.status_history(School(spark, root).enrollments())
 
 
+def grades_by_enrollment_version(spark: SparkSession, root: str) -> DataFrame:
+    s = School(spark, root)
+    return enr.grades_by_enrollment_version(s.grades(), enr.status_history(s.enrollments()))
+
+
 def dropout_risk_model(spark: SparkSession, root: str, as_of: str = EARLY_WARNING_AS_OF) -> DataFrame:
     """Train the dropout model on what was known by ``as_of`` and write the
     risk of each running enrollment to gold, and how well the model does on
@@ -320,6 +327,11 @@ def assessment_date_clashes(spark: SparkSession, root: str) -> DataFrame:
     return qual.assessment_date_clashes(School(spark, root).assessments())
 
 
+def exam_timetable(spark: SparkSession, root: str, as_of: str = TERM_AS_OF) -> DataFrame:
+    s = School(spark, root)
+    return timetable.exam_timetable(timetable.subjects_taken(s.registrations(), s.enrollments(), s.classes(), as_of))
+
+
 def assessment_outside_class(spark: SparkSession, root: str) -> DataFrame:
     s = School(spark, root)
     return qual.assessment_outside_class(s.assessments(), s.classes())

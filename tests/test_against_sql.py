@@ -56,6 +56,7 @@ CASES = {
     "enrollments_latest": (jobs.enrollments_latest, report_sql.ENROLLMENTS_LATEST_SQL),
     "dropout_by_course": (jobs.dropout_by_course, report_sql.DROPOUT_BY_COURSE_SQL),
     "status_history": (jobs.status_history, report_sql.STATUS_HISTORY_SQL),
+    "grades_by_enrollment_version": (jobs.grades_by_enrollment_version, report_sql.GRADES_BY_ENROLLMENT_VERSION_SQL),
     "monthly_active_enrollments": (jobs.monthly_active_enrollments, report_sql.MONTHLY_ACTIVE_ENROLLMENTS_SQL),
     "class_roster_counts": (jobs.class_roster_counts, report_sql.CLASS_ROSTER_COUNTS_SQL),
     "repeat_enrollments": (jobs.repeat_enrollments, report_sql.REPEAT_ENROLLMENTS_SQL),
