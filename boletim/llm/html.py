@@ -52,9 +52,13 @@ FURNITURE = re.compile(
     r"share|sharing|sidebar|side-bar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+# Quotation marks only mean something right after an equals sign; elsewhere in a
+# tag they are ordinary characters. A tag cut off by the end of the page is no text.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)|[^>=]+)*+)(?:>|$)|[^<]+|<""", re.S
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
 # Elements whose content is text up to their own end tag.
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "iframe", "noscript")}
 
@@ -89,6 +93,19 @@ def _closed(node: Element, names: frozenset[str]) -> Element:
     return at.parent or node
 
 
+def _is_furniture(attributes: str) -> bool:
+    """Whether an element's attributes name furniture or hide it."""
+    said = {}
+    for name, double, single, bare in _ATTRIBUTE.findall(attributes):
+        said.setdefault(name.lower(), double or single or bare)
+    return (
+        "hidden" in said
+        or said.get("aria-hidden", "").lower() == "true"
+        or bool(_INVISIBLE.search(said.get("style", "")))
+        or bool(FURNITURE.search(" ".join(said.get(name, "") for name in ("class", "id", "role")).lower()))
+    )
+
+
 def parse(html: str) -> Element:
     """The tree of a page. Missing end tags are implied as browsers do for
     paragraphs, list items and table cells; an end tag that matches no open
@@ -122,8 +139,7 @@ def parse(html: str) -> Element:
         if name in ENDS:
             node = _closed(node, ENDS[name])
         attributes = token.group(3)
-        said = attributes and " ".join(m.strip("\"'") for m in _NAMES.findall(attributes)).lower()
-        child = Element(name, node, bool(said and FURNITURE.search(said)) or bool(attributes and _HIDDEN.search(attributes)))
+        child = Element(name, node, bool(attributes) and _is_furniture(attributes))
         node.children.append(child)
         if name in _RAW:
             end = _RAW[name].search(html, position)

@@ -107,6 +107,23 @@ def test_short_sections_beside_a_long_one_are_kept():
     assert html.main_text(page).split("\n\n") == ["Flood", long.strip(), "After", "It fell again.", "Loose end.", "By A. Writer"]
 
 
+@pytest.mark.parametrize(
+    "tag",
+    ["p data-x=it's", 'p title="a" "', "p it's", "p 'a' b=\"c>d\"", "p x=a=\"b", 'p title="the hidden valley"', "p alt='class=menu'", "p data-x = '>\"'", "p =", "p title=\"it's\"", "P/x", 'p title="x'],
+)
+def test_stray_quotation_marks_in_tags(tag):
+    text = "Rain fell on the town, and the river rose until the old bridge was gone."
+    page = f"<body><article><p>{text}</p><{tag}>It fell again, <a {tag[1:]}>they said</a>.</p><p>Later it stopped.</p></article></body>"
+    if tag.endswith('="x'):  # an open quotation mark runs to the next one
+        page = f"<body><article><p>{text}</p><p>It fell again, they said.</p><{tag}>Later it stopped.</p></article></body>"
+    assert html.main_text(page).split("\n\n") == [text, "It fell again, they said.", "Later it stopped."]
+
+
+def test_page_cut_off_inside_a_tag():
+    assert html.main_text('<p>It rained, 1 < 2 &amp; 3 <3.</p><p>Then <a href="x" class="') == "It rained, 1 < 2 & 3 <3.\n\nThen"
+    assert html.main_text("<p>a</p>" + "<a x='" * 200_000) == "a"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>"), (4, "u", "plain <b>text</b> 1 < 2"), (5, "u", "<!-- x"), (5, "u", "<!-- x"), (6, "u", "<div>" * 3000 + "deep"), (7, "u", "<p>" + "word, " * 50_000)]
     got = html.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
