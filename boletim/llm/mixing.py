@@ -146,6 +146,21 @@ def _rows(docs: DataFrame, at: dict[str, list[int]], width: int, by: int) -> lis
     return inside.groupBy("_pattern_", F.floor(part).alias("part")).agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()
 
 
+def _around(counts: list[int], at: int) -> tuple[int, int]:
+    """The first and last part of a pool around part ``at``, of ``POOL``
+    documents or so: the fewer documents the draw could choose from, the
+    further a quota would be missed."""
+    low = high = at
+    found = counts[at]
+    while found < POOL:
+        side = min((i for i in (low - 1, high + 1) if 0 <= i < len(counts)), key=counts.__getitem__, default=None)
+        if side is None or found + counts[side] > 2 * POOL:
+            break
+        found += counts[side]
+        low, high = min(low, side), max(high, side)
+    return low, high
+
+
 def plan(docs: DataFrame, wanted: Mapping[str | None, float], sources: str = "sources", size: str = "size", key: str = "doc_id", repeats: int = 2, seed: int = 0) -> Mix:
     """The mix of ``docs`` that takes about ``wanted`` words of each source.
 
@@ -177,13 +192,20 @@ def plan(docs: DataFrame, wanted: Mapping[str | None, float], sources: str = "so
             sums: dict[str, list] = {}
             for r in _rows(placed, at, width, by):
                 sums.setdefault(r["_pattern_"], []).append(r)
-            for p, a in at.items():
-                for r in sorted(sums[p], key=lambda r: r["part"]):
-                    if r["size"] > a[1]:
-                        break
-                    a[1] -= r["size"]
-                a[0] += r["part"] * by
-                count[p] = r["n"]
+            for p, a in list(at.items()):
+                parts = sorted(sums[p], key=lambda r: r["part"])
+                last = 0
+                while parts[last]["size"] <= a[1]:
+                    a[1] -= parts[last]["size"]
+                    last += 1
+                start = a[0]
+                a[0] += parts[last]["part"] * by
+                count[p] = parts[last]["n"]
+                if count[p] <= POOL:
+                    low, high = _around([r["n"] for r in parts], last)
+                    pools[p] = start + parts[low]["part"] * by, (parts[high]["part"] - parts[low]["part"] + 1) * by
+                    ends[p] = a[1] + sum(r["size"] for r in parts[low:last])
+                    del at[p]
             width = by
     picks = []
     for p, (start, wide) in pools.items():
