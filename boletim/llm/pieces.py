@@ -22,7 +22,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, count, repeat
+from heapq import heapify, heappop, heappush
+from itertools import chain, count, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ from boletim.llm.arrow import map_texts
 # Segmentations that a task remembers, and the longest word that has some.
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 48
-# Longer words are encoded in parts of so many characters.
+# Words up to so many characters are encoded side by side. Longer ones are first
+# split where no piece could reach across.
 LONGEST = 1024
 # Characters in one matrix of words.
 CELLS = 1 << 21
@@ -52,12 +54,14 @@ class Vocabulary:
     """Pieces of a vocabulary, with a space for its word mark: the number of
     each single character, all pairs that can merge (sorted, as left times
     2**22 plus right) with the rank (less is sooner) and the number of what
-    they give, the number of byte 0, and each piece's bytes."""
+    they give, the neighbouring characters inside pieces (sorted, as left times
+    2**21 plus right), the number of byte 0, and each piece's bytes."""
 
     characters: np.ndarray = field(repr=False)
     pairs: np.ndarray = field(repr=False)
     ranks: np.ndarray = field(repr=False)
     merged: np.ndarray = field(repr=False)
+    inside: np.ndarray = field(repr=False)
     first_byte: int
     texts: list[bytes] = field(repr=False)
 
@@ -93,7 +97,12 @@ def vocabulary(path: str) -> Vocabulary:
         if piece[:cut] in ids and piece[cut:] in ids
     )
     pairs, ranks, merged = np.array(joins, np.int64).reshape(-1, 3).T
-    return Vocabulary(characters, pairs.copy(), ranks.astype(np.int32), merged.copy(), first_byte, texts)
+    inside = np.array(sorted({ord(a) << 21 | ord(b) for piece in ids for a, b in pairwise(piece)}), np.int64)
+    return Vocabulary(characters, pairs.copy(), ranks.astype(np.int32), merged.copy(), inside, first_byte, texts)
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 def _mixed(draw: np.ndarray) -> np.ndarray:
@@ -149,6 +158,40 @@ def _merge(words: Vocabulary, symbols: np.ndarray, skipped: np.ndarray) -> tuple
         rank[row, ahead], result[row, ahead] = offers(row, ahead, left)
 
 
+def _merge_long(words: Vocabulary, symbols: np.ndarray, skipped: set[int]) -> tuple[np.ndarray, int]:
+    """What :func:`_merge` does, for one word of any length: its agenda is a
+    heap, so the time for a merge hardly grows with the word."""
+    symbol = symbols.tolist()
+    size = len(symbol)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+
+    def offers(left: np.ndarray, pair: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        at = np.minimum(np.searchsorted(words.pairs, pair), len(words.pairs) - 1)
+        good = words.pairs[at] == pair
+        at, pair = at[good], pair[good]
+        return list(zip(words.ranks[at].tolist(), left[good].tolist(), (pair >> 22).tolist(), (pair & 0x3FFFFF).tolist(), words.merged[at].tolist(), strict=True))
+
+    agenda = offers(np.arange(size - 1), symbols[:-1] << 22 | symbols[1:])
+    heapify(agenda)
+    turn = 0
+    while agenda:
+        _, left, a, b, result = heappop(agenda)
+        right = after[left]
+        if symbol[left] != a or right == size or symbol[right] != b:
+            continue  # one of the two has been joined to another piece
+        turn += 1
+        if turn - 1 in skipped:
+            continue
+        symbol[left], symbol[right] = result, -1
+        after[left] = beyond = after[right]
+        if beyond < size:
+            before[beyond] = left
+        places = [p for p in (before[left], left) if p >= 0 and after[p] < size]
+        for offer in offers(np.array(places, np.int64), np.array([symbol[p] << 22 | symbol[after[p]] for p in places], np.int64)):
+            heappush(agenda, offer)
+    return np.array(symbol, np.int64), turn
+
+
 class Encoder:
     """Encodes texts, with merges skipped at random by ``seed``."""
 
@@ -178,10 +221,13 @@ class Encoder:
         return range(len(self.made) - len(made), len(self.made))
 
     def _encode_words(self, made: list[tuple[str, tuple[int, ...]]]) -> tuple[list[bytes], np.ndarray]:
-        """Ids and number of turns of each word of ``LONGEST`` characters or
-        less, given with its skipped turns."""
+        """Ids and number of turns of each word, given with its skipped turns."""
         out, turns = [b""] * len(made), np.zeros(len(made), np.int64)
         order = sorted(range(len(made)), key=lambda i: len(made[i][0]))
+        while order and len(made[order[-1]][0]) > LONGEST:
+            i = order.pop()
+            symbols, turns[i] = _merge_long(self.words, self.words.characters[_codes(made[i][0])], set(made[i][1]))
+            out[i] = self._packed(symbols[symbols >= 0])
         while order:
             # Words of about equal length share a matrix.
             width = min(2 * len(made[order[0]][0]) + 4, LONGEST)
@@ -190,7 +236,7 @@ class Encoder:
             size = np.array([len(made[i][0]) for i in some])
             inside = np.arange(width) < size[:, None]
             symbols = np.full((len(some), width), -1, np.int64)
-            symbols[inside] = self.words.characters[np.frombuffer("".join(made[i][0] for i in some).encode("utf-32-le"), np.uint32)]
+            symbols[inside] = self.words.characters[_codes("".join(made[i][0] for i in some))]
             # A merge offers two others at most, so there are fewer turns than this.
             skipped = np.zeros((len(some), 3 * width), bool)
             skips = [made[i][1] for i in some]
@@ -204,18 +250,27 @@ class Encoder:
             for i, start, end in zip(some, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
                 out[i] = packed[start:end]
             for r in np.unique(rows[ids >= _OTHER]):
-                out[some[r]] = np.array([b for s in ids[starts[r] : ends[r]] for b in self._bytes(int(s))], np.int32).tobytes()
+                out[some[r]] = self._packed(ids[starts[r] : ends[r]])
         return out, turns
 
-    def _bytes(self, symbol: int) -> list[int]:
-        return [symbol] if symbol < _OTHER else [self.words.first_byte + b for b in chr(symbol - _OTHER).encode()]
+    def _packed(self, symbols: np.ndarray) -> bytes:
+        """Ids for symbols, with those of its bytes for a character that is no piece."""
+        ids = ([s] if s < _OTHER else [self.words.first_byte + b for b in chr(s - _OTHER).encode()] for s in symbols.tolist())
+        return np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
 
     def _split(self, text: str) -> list[str]:
         """Parts of a text that no merge crosses."""
         parts = _SEGMENT.findall(" " + text)  # a space stands before every first word
         if max(map(len, parts)) <= LONGEST:
             return parts
-        return [w[i : i + LONGEST] for w in parts for i in range(0, len(w), LONGEST)]
+        return [part for w in parts for part in (self._split_long(w) if len(w) > LONGEST else [w])]
+
+    def _split_long(self, word: str) -> list[str]:
+        codes = _codes(word).astype(np.int64)
+        pair = codes[:-1] << 21 | codes[1:]
+        at = np.minimum(np.searchsorted(self.words.inside, pair), len(self.words.inside) - 1)
+        cuts = [0, *(np.flatnonzero(self.words.inside[at] != pair) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in pairwise(cuts)]
 
     def _gaps(self, keys: np.ndarray, number: np.ndarray) -> np.ndarray:
         """Turns from one skipped merge to the next, for the draws with these

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from boletim.llm import components, mixing, neural, pieces, repeats, simhash, syncmers, topk
@@ -57,6 +58,24 @@ def test_pieces_decode_and_match_the_library_without_dropout(spark):
     assert len(set(mixed)) > 1
 
 
+def test_texts_without_spaces_match_the_library(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, draw = SentencePieceProcessor(model_file=path), random.Random(4)
+    signs = ["aeinorst", "昨日私は川のそば古い家", "xyz09-_", "éαж𝔘a"]
+    texts = ["".join(draw.choices(letters, k=size)) for letters in signs for size in (1023, 1024, 2700, 9000)]
+    texts += ["the" * 3000, "=" * 5001, "thereforementioning" * 400, "ab " + "of" * 900 + " ba"]
+    for text, ids in zip(texts, pieces.Encoder(path).encode(texts), strict=True):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode(text)
+    monkeypatch.setattr(pieces, "REMEMBERED_CHARS", 0)
+    # Long words skip the same merges as short ones.
+    side_by_side = pieces.Encoder(path, 0.3).encode(["therefore" * 50], [7])
+    monkeypatch.setattr(pieces, "LONGEST", 8)
+    monkeypatch.setattr(pieces.Encoder, "_split_long", lambda self, word: [word])
+    assert pieces.Encoder(path, 0.3).encode(["therefore" * 50], [7]) == side_by_side
+
+
 def test_each_occurrence_skips_merges_of_its_own(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.createDataFrame([(i, " ".join(["the"] * 3000)) for i in range(2)], "doc_id long, text string")
@@ -181,6 +200,20 @@ def test_likeness_counts_repeated_anchors(spark):
         assert math.isclose(r.x, 2 * (Counter(r.a) & Counter(r.b)).total() / (len(r.a) + len(r.b)))
 
 
+@pytest.mark.parametrize("n", [60, 61, 900])
+def test_quota_is_met_as_well_by_many_documents(spark, monkeypatch, n):
+    monkeypatch.setattr(mixing, "POOL", 60)
+    rows = [(i, ["a"], 2 ** (i % 10)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
+    wanted = sum(z for *_, z in rows) // 2 + 137
+    for seed in range(4):
+        got = mixing.plan(docs, {"a": wanted}, seed=seed).copies(docs).collect()
+        missed = wanted - sum(r.size * r.copies for r in got)
+        assert 0 <= missed < 32 and {r.copies for r in got} == {0, 1}
+        if n <= 61:  # all documents are in the pool, so each left out was too long for the rest
+            assert missed < min(r.size for r in got if not r.copies)
+
+
 def test_scores_are_normalised_and_counts_exact(spark, monkeypatch):
     monkeypatch.setattr(neural, "FREQUENT", 4)
     monkeypatch.setattr(neural, "OWN", 3)
