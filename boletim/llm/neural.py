@@ -1,24 +1,26 @@
 """Scoring texts with a log-bilinear language model.
 
-Words are predicted in two steps. The model predicts a word's symbol: each of
-the most frequent words has its own, the others share one by their ending. A
-word's share of its symbol comes from the corpus counts. Both steps are
-normalised, so the scores are log-probabilities.
-
-The symbol model predicts from the two symbols before it. A context is the
-sum of their weighted vectors, and its product with a symbol's vector gives
-the symbol's score. It is trained with noise-contrastive estimation on the
-counts of all symbol triples in the corpus, of which there are at most
-``SYMBOLS ** 3``. One matrix product then gives the distributions of all
-contexts, and texts are scored by looking them up.
+The most frequent words have vectors of their own, and the more text there is
+to learn from, the more words have one. Words are sorted by their endings and
+cut into classes of equal size, and the rarer words of a class share one vector.
+The sum of the vectors of the two words before a token is multiplied with the
+vectors of all classes, which gives the probability of its class, and then with
+those of all words in that class. Both steps are normalised, so the scores are
+log-probabilities. A rarer word's share of its vector comes from its count.
+
+The vectors are learned from every text with noise-contrastive estimation:
+each core trains a copy of the model on its part of the texts, and the copies
+are averaged. A first round with few texts gives all copies a common start.
+How the texts are split over the cores changes the scores slightly.
 """
 
 from __future__ import annotations
 
 import uuid
-import zlib
+from bisect import bisect_right
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -29,14 +31,18 @@ from pyspark.sql import functions as F
 from boletim.config import shared_dir
 from boletim.llm.arrow import by_size, ship_library
 
-SYMBOLS = 128
-OWN = 64  # words with their own symbol; the end of a text is the first
 END = b"\n"  # no word holds white space
 # Words whose counts every task knows: the most frequent ones, up to so many.
 # The others are joined to their counts.
 FREQUENT = 300_000
-# Size of the vectors, and of the training steps.
-VECTOR, STEPS, BATCH, NOISE, RATE = 32, 2500, 2048, 64, 0.01
+# Size of the vectors, tokens in a training step, noise words for each token.
+VECTOR, BATCH, NOISE, RATE = 32, 2048, 2, 0.1
+# A corpus below this many tokens is gone through several times.
+TOKENS, PASSES = 1 << 21, 8
+# Share of the texts that the first round learns from.
+FIRST = 1 / 16
+# Tokens that are scored at a time, and numbers in a part of the weights.
+ROWS, PART = 1 << 16, 1 << 18
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -44,103 +50,140 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _shared_symbol(word: bytes) -> int:
-    return OWN + zlib.crc32(word[-2:]) % (SYMBOLS - OWN)
-
-
-def train(triples: np.ndarray, counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Natural log-probabilities of all symbols after every pair of symbols,
-    as a matrix with ``SYMBOLS ** 2`` rows, learned from triples (first times
-    ``SYMBOLS ** 2`` plus second times ``SYMBOLS`` plus third) and how often
-    each occurs."""
-    random = np.random.default_rng(seed)
-    single = np.bincount(triples % SYMBOLS, counts, SYMBOLS) + 1
-    noise = single / single.sum()
-    size = (SYMBOLS, VECTOR)
-    # Vectors of context symbols, weights of the two places, vectors and biases of predicted symbols.
-    p = [random.normal(0, 0.1, size), np.ones((2, VECTOR)), random.normal(0, 0.1, size), np.log(noise)]
-    mean, square = [np.zeros_like(x) for x in p], [np.zeros_like(x) for x in p]
-    ends = np.cumsum(counts)
-    one_hot = np.eye(SYMBOLS)
-    for step in range(1, STEPS + 1 if len(triples) else 1):
-        picked = triples[np.searchsorted(ends, random.random(BATCH) * ends[-1], "right")]
-        last, before, target = picked // SYMBOLS % SYMBOLS, picked // SYMBOLS**2, picked % SYMBOLS
-        drawn = random.choice(SYMBOLS, NOISE, p=noise)
-        inputs, weights, outputs, bias = p
-        context = inputs[last] * weights[0] + inputs[before] * weights[1]
-        # Is a symbol the text's own, or one of NOISE drawn ones?
-        own = (context * outputs[target]).sum(1) + bias[target] - np.log(NOISE * noise[target])
-        other = context @ outputs[drawn].T + bias[drawn] - np.log(NOISE * noise[drawn])
-        d_own, d_other = 1 / (1 + np.exp(-own)) - 1, 1 / (1 + np.exp(-other))
-        to_target, to_drawn = one_hot[target] * d_own[:, None], d_other @ one_hot[drawn]
-        by_symbol = to_target + to_drawn
-        d_context = by_symbol @ outputs
-        gradient = [
-            one_hot[last].T @ (d_context * weights[0]) + one_hot[before].T @ (d_context * weights[1]),
-            np.stack([(d_context * inputs[last]).sum(0), (d_context * inputs[before]).sum(0)]),
-            by_symbol.T @ context,
-            by_symbol.sum(0),
-        ]
-        rate = RATE * (1 - step / (STEPS + 1))
-        for x, g, m, s in zip(p, gradient, mean, square, strict=True):
-            g /= BATCH
-            m += 0.1 * (g - m)
-            s += 0.001 * (g * g - s)
-            x -= rate * m / (1 - 0.9**step) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
-    inputs, weights, outputs, bias = p
-    context = (inputs * weights[1])[:, None] + (inputs * weights[0])[None]
-    scores = context.reshape(-1, VECTOR) @ outputs.T + bias
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def _tokens(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
+    split = [words_of(t) for t in texts]
+    return [w for words in split for w in words], np.cumsum([0, *map(len, split)])[:-1]
 
 
 @dataclass
-class LanguageModel:
-    """``known`` numbers the frequent words; ``symbol`` and ``count`` belong
-    to these numbers. ``within`` is the log10 of each symbol's total count,
-    ``table`` the log10 probabilities of symbols after pairs of symbols.
-    ``counts`` has all words of the corpus with their counts."""
+class Vocabulary:
+    """``known`` numbers the frequent words; ``unit`` and ``count`` belong to
+    these numbers. A unit is a word with its own vector or the rarer words of a
+    class, which come last in it. Class ``c`` has the units from ``first[c]`` up
+    to ``first[c + 1]``; its words' reversed bytes start at ``bounds[c - 1]``.
+    ``within`` is the log10 of the total count of a unit of rarer words, and 0
+    for others."""
 
     known: dict[bytes, int]
-    symbol: np.ndarray
+    unit: np.ndarray
     count: np.ndarray
+    first: np.ndarray
+    bounds: list[bytes]
     within: np.ndarray
-    table: np.ndarray | None
-    counts: DataFrame | None
     least: int
     tokens: int
     types: int
 
+    def rest(self, word: bytes) -> int:
+        """The unit of a word without a vector of its own."""
+        return self.first[bisect_right(self.bounds, word[::-1]) + 1] - 1
+
     def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Number of each word, or -1, and its symbol."""
+        """Number of each word, or -1, and its unit."""
         number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        symbol = self.symbol[number]
-        for i in np.flatnonzero(number < 0):
-            symbol[i] = _shared_symbol(words[i])
-        return number, symbol
+        unit = self.unit[number]
+        rare = np.flatnonzero(number < 0)
+        unit[rare] = [self.rest(words[i]) for i in rare.tolist()]
+        return number, unit
 
+    def before(self, unit: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The units one and two places before each token of texts in a row;
+        ends of texts stand before each start."""
+        end = self.numbers([END])[1][0]
+        one, two = np.append(end, unit[:-1]), np.append([end, end], unit[:-2])[: len(unit)]
+        one[starts] = two[starts] = end
+        two[starts[starts + 1 < np.append(starts[1:], len(unit))] + 1] = end
+        return one, two
 
-def _contexts(symbol: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each token of texts in a row the pair of symbols before it; an end
-    of a text stands before each start."""
-    last, before = np.append(0, symbol[:-1]), np.append([0, 0], symbol[:-2])[: len(symbol)]
-    last[starts] = before[starts] = 0
-    second = starts[starts + 1 < np.append(starts[1:], len(symbol))] + 1
-    before[second] = 0
-    return before * SYMBOLS + last
 
+@dataclass
+class Weights:
+    """Vectors of the units one and two places back, and of the predicted
+    units and then classes; the last number of a predicted one is its bias."""
+
+    one: np.ndarray
+    two: np.ndarray
+    out: np.ndarray
+
+    @classmethod
+    def of(cls, flat: np.ndarray, units: int) -> Weights:
+        one, two, out = np.split(flat, [units * VECTOR, 2 * units * VECTOR])
+        return cls(one.reshape(-1, VECTOR), two.reshape(-1, VECTOR), out.reshape(-1, VECTOR + 1))
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in (self.one, self.two, self.out)])
+
+    def context(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        made = np.ones((len(one), VECTOR + 1), np.float32)
+        made[:, :-1] = self.one[one] + self.two[two]
+        return made
+
+
+def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    """An AdaGrad step for the given rows, of which some occur several times."""
+    order = np.argsort(rows)
+    rows = rows[order]
+    firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+    rows, total = rows[firsts], np.add.reduceat(gradient[order], firsts)
+    squares[rows] += total * total
+    weights[rows] -= RATE * total / np.sqrt(squares[rows])
+
+
+def train(weights: Weights, first: np.ndarray, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], seed: int) -> None:
+    """Changes ``weights`` by noise-contrastive estimation on batches of
+    tokens: the units two places before, one before, and their own. A token's
+    class is told from other classes, and its unit from others of its class."""
+    random = np.random.default_rng(seed)
+    squares = Weights(*map(np.ones_like, (weights.one, weights.two, weights.out)))
+    class_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    for two, one, unit in batches:
+        own = class_of[unit]
+        low = np.stack([np.full(len(unit), first[-1]), first[own]], 1)[:, :, None]
+        size = np.stack([np.full(len(unit), len(first) - 1), first[own + 1] - first[own]], 1)[:, :, None]
+        noise = low + (random.random((len(unit), 2, NOISE), np.float32) * size).astype(np.int64)
+        rows = np.concatenate([np.stack([first[-1] + own, unit], 1)[:, :, None], noise], 2).reshape(len(unit), -1)
+        context, vectors = weights.context(one, two), weights.out[rows]
+        odds = np.matmul(vectors, context[:, :, None])[:, :, 0] - np.repeat(np.log(NOISE / size[:, :, 0]), 1 + NOISE, 1)
+        error = (1 / (1 + np.exp(-odds))).astype(np.float32)
+        error[:, :: 1 + NOISE] -= 1  # these are no noise
+        to_context = np.matmul(error[:, None], vectors)[:, 0, :-1]
+        _descend(weights.out, squares.out, rows.ravel(), (error[:, :, None] * context[:, None]).reshape(-1, VECTOR + 1))
+        _descend(weights.one, squares.one, one, to_context)
+        _descend(weights.two, squares.two, two, to_context)
+
+
+def _log_shares(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Natural log of the share that each row's ``own`` column has."""
+    scores -= scores.max(1, keepdims=True)
+    return scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
 
-def _tokens(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
-    split = [words_of(t) for t in texts]
-    return [w for words in split for w in words], np.cumsum([0, *map(len, split)])[:-1]
 
+def log_probabilities(weights: Weights, first: np.ndarray, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """Log10 probability of each unit after the two before it."""
+    made = np.empty(len(unit), np.float32)
+    for at in range(0, len(unit), ROWS):
+        here = unit[at : at + ROWS]
+        context, own = weights.context(one[at : at + ROWS], two[at : at + ROWS]), np.searchsorted(first, here, "right") - 1
+        found = _log_shares(context @ weights.out[first[-1] :].T, own)
+        order = np.argsort(own, kind="stable")
+        ends = np.searchsorted(own[order], np.arange(len(first)))
+        for c in np.flatnonzero(np.diff(ends)):
+            rows = order[ends[c] : ends[c + 1]]
+            found[rows] += _log_shares(context[rows] @ weights.out[first[c] : first[c + 1]].T, here[rows] - first[c])
+        made[at : at + ROWS] = found / np.log(10)
+    return made
+
+
+@dataclass
+class LanguageModel:
+    """``counts`` has all words of the corpus with their counts."""
+
+    vocabulary: Vocabulary
+    weights: Weights
+    counts: DataFrame
 
-def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
-    """A model of all texts of ``docs``; null texts count as empty."""
-    spark = docs.sparkSession
-    ship_library(spark)
-    folder = f"{shared_dir(spark)}/words-{uuid.uuid4().hex}"
 
+def _count_words(docs: DataFrame, text: str) -> DataFrame:
     def count(batches):
         for batch in (part for whole in batches for part in by_size(whole, 0, 32 << 20)):
             found: Counter[bytes] = Counter()
@@ -148,8 +191,14 @@ def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
                 found.update(words_of(t))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
 
+    folder = f"{shared_dir(docs.sparkSession)}/words-{uuid.uuid4().hex}"
     docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")).write.parquet(folder)
-    counts = spark.read.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary, and the total count of each unit's words, where every
+    word of a unit of rarer ones has one more and an unseen word one."""
     # The lowest count that no more than FREQUENT words reach.
     least, reached, tokens, types = 1, 0, 0, 0
     levels = counts.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).collect()  # fewer than the root of twice the tokens
@@ -160,31 +209,90 @@ def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
             least = r["count"] + 1
     frequent = counts.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     words, number = frequent.column("word").to_pylist(), frequent.column("count").to_numpy()
-    own = [END, *(w for w in words[:OWN] if w != END)][:OWN]
-    symbols = {w: i for i, w in enumerate(own)}
-    symbol = np.array([symbols[w] if w in symbols else _shared_symbol(w) for w in words] + [0], np.int64)
-    # Every shared symbol's words have their count and one more, and an unseen word one.
-    ending = F.crc32(F.substring("word", -2, 2)) % (SYMBOLS - OWN)
-    rest = counts.where(~F.col("word").isin(own)).groupBy(ending.alias("ending")).agg(F.sum(F.col("count") + 1).alias("n")).collect()
-    within = np.ones(SYMBOLS)
-    for r in rest:
-        within[OWN + r["ending"]] += r["n"]
-    model = LanguageModel({w: i for i, w in enumerate(words)}, symbol, np.append(number, 0), np.log10(within), None, None, least, tokens, types)
-    shared = spark.sparkContext.broadcast(model)
-
-    def triples(batches):
-        total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in (part for whole in batches for part in by_size(whole, 0)):
-            tokens, starts = _tokens(batch.column(0).to_pylist())
-            symbol = shared.value.numbers(tokens)[1]
-            total += np.bincount(_contexts(symbol, starts) * SYMBOLS + symbol, minlength=SYMBOLS**3)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["triple", "n"])
-
-    seen = docs.select(text).mapInArrow(triples, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n")).toArrow().sort_by("triple")
-    model.table = (train(seen.column("triple").to_numpy(), seen.column("n").to_numpy(), seed) / np.log(10)).astype(np.float32)
-    model.counts = counts
-    return model
+    with_vector = min(int(tokens**0.5), len(words))
+    classes = int(with_vector**0.5) + 1
+    ordered = sorted(range(with_vector), key=lambda i: words[i][::-1])
+    cuts = np.arange(classes + 1) * with_vector // classes
+    first = cuts + np.arange(classes + 1)  # a unit of rarer words at the end of each class
+    bounds = [words[ordered[i]][::-1] for i in cuts[1:-1]]
+    made = Vocabulary({w: i for i, w in enumerate(words)}, np.zeros(len(words) + 1, np.int64), np.append(number, 0), first, bounds, np.zeros(first[-1]), least, tokens, types)
+    place = np.arange(with_vector)
+    made.unit[ordered] = place + np.searchsorted(cuts, place, "right") - 1
+    made.unit[with_vector:-1] = [made.rest(w) for w in words[with_vector:]]
+    total = np.ones(first[-1])
+    total[made.unit[:with_vector]] = number[:with_vector]
+    np.add.at(total, made.unit[with_vector:-1], number[with_vector:] + 1)
+    shared = counts.sparkSession.sparkContext.broadcast(replace(made, known={}))
+
+    def rest(batches):
+        found = np.zeros(len(total), np.int64)
+        for batch in batches:
+            np.add.at(found, [shared.value.rest(w) for w in batch.column(0).to_pylist()], batch.column(1).to_numpy() + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(found)), pa.array(found[found > 0])], names=["unit", "n"])
+
+    if least > 1:
+        for r in counts.where(F.col("count") < least).mapInArrow(rest, "unit long, n long").groupBy("unit").agg(F.sum("n").alias("n")).collect():
+            total[r["unit"]] += r["n"]
+    made.within[first[1:] - 1] = np.log10(total[first[1:] - 1])
+    return made, total
+
+
+def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
+    """A model of all texts of ``docs``; null texts count as empty."""
+    spark = docs.sparkSession
+    ship_library(spark)
+    counts = _count_words(docs, text)
+    vocabulary, total = _vocabulary(counts)
+    first, units = vocabulary.first, len(total)
+    # Before training, the biases alone give each class and unit its share.
+    random, by_class = np.random.default_rng(seed), np.add.reduceat(total, first[:-1])
+    out = np.zeros((units + len(by_class), VECTOR + 1), np.float32)
+    out[:, -1] = np.log(np.append(total / np.repeat(by_class, np.diff(first)), by_class / total.sum()))
+    flat = Weights(*random.normal(0, 0.1, (2, units, VECTOR)).astype(np.float32), out).flat()
+    known = spark.sparkContext.broadcast(vocabulary)
+    passes = min(PASSES, 1 + TOKENS // max(vocabulary.tokens, 1))
+    copies = min(spark.sparkContext.defaultParallelism, 1 + vocabulary.tokens // TOKENS)
+    place = F.pmod(F.xxhash64(text), F.lit(1 << 20)) / (1 << 20)
+    for part in (place < FIRST, place >= FIRST) if copies > 1 else (F.lit(True),):
+        start = spark.sparkContext.broadcast(flat)
+
+        def copy(texts, start=start):
+            v, weights, seen = known.value, Weights.of(start.value.copy(), units), 0
+
+            def batches():
+                nonlocal seen
+                draw = np.random.default_rng(seed)
+                for batch in (part for whole in texts for part in by_size(whole, 0)):
+                    words, starts = _tokens(batch.column(0).to_pylist())
+                    unit = v.numbers(words)[1]
+                    one, two = v.before(unit, starts)
+                    seen += len(unit)
+                    for _ in range(passes):
+                        order = draw.permutation(len(unit))
+                        for at in range(0, len(unit), BATCH):
+                            rows = order[at : at + BATCH]
+                            yield two[rows], one[rows], unit[rows]
+
+            train(weights, first, batches(), seed)
+            made = weights.flat() * np.float32(seen)
+            for i in range(0, len(made), PART):
+                yield pa.RecordBatch.from_pydict({"part": [i // PART], "seen": [seen], "weights": [made[i : i + PART].tobytes()]})
+
+        def add(batches):
+            sums: dict[int, list] = {}
+            for row in (r for b in batches for r in b.to_pylist()):
+                found = sums.setdefault(row["part"], [0, 0.0])
+                found[0] += row["seen"]
+                found[1] = found[1] + np.frombuffer(row["weights"], np.float32)
+            for i, (seen, made) in sums.items():
+                yield pa.RecordBatch.from_pydict({"part": [i], "seen": [seen], "weights": [np.asarray(made, np.float32).tobytes()]})
+
+        schema = "part long, seen long, weights binary"
+        trained = docs.where(part).select(text).coalesce(copies).mapInArrow(copy, schema).repartition("part").mapInArrow(add, schema)
+        rows = sorted(trained.collect(), key=lambda r: r["part"])  # one model in all
+        if rows and rows[0]["seen"]:
+            flat = np.concatenate([np.frombuffer(r["weights"], np.float32) for r in rows]) / np.float32(rows[0]["seen"])
+    return LanguageModel(vocabulary, Weights.of(flat, units), counts)
 
 
 def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -197,16 +305,17 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
     spark = docs.sparkSession
     ship_library(spark)
     folder = f"{shared_dir(spark)}/scores-{uuid.uuid4().hex}"
-    counts = model.counts
-    shared = spark.sparkContext.broadcast(LanguageModel(**{**model.__dict__, "counts": None}))
+    counts, v = model.counts, model.vocabulary
+    shared = spark.sparkContext.broadcast((v, model.weights))
 
     def first(batches):
-        m = shared.value
-        log_count = np.log10(m.count + 1)
+        v, weights = shared.value
+        log_count = np.log10(v.count + 1)
         for batch in (part for whole in batches for part in by_size(whole, 2)):
             words, starts = _tokens(batch.column(2).to_pylist())
-            number, symbol = m.numbers(words)
-            shares = np.where(symbol < OWN, 0, log_count[number] - m.within[symbol]) + m.table[_contexts(symbol, starts), symbol]
+            number, unit = v.numbers(words)
+            one, two = v.before(unit, starts)
+            shares = np.where(v.within[unit] > 0, log_count[number] - v.within[unit], 0) + log_probabilities(weights, v.first, two, one, unit)
             rare = [[] for _ in starts]
             at = np.flatnonzero(number < 0)
             for i, row in zip(at.tolist(), (np.searchsorted(starts, at, "right") - 1).tolist(), strict=True):
@@ -218,7 +327,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias(key), F.col(text))
     rows.mapInArrow(first, f"row long, `{key}` long, n long, known long, base double, own double, rare array<binary>").write.parquet(folder)
     part = spark.read.parquet(folder)
-    seldom = counts.where(F.col("count") < model.least)
+    seldom = counts.where(F.col("count") < v.least)
     joined = part.select("row", F.explode("rare").alias("word")).join(seldom, "word").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
 
     def plus(column: str, other: str) -> Column:
@@ -228,7 +337,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
         key,
         F.col("n").alias("n_tokens"),
         plus("known", "more").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (plus("base", "logs") - F.col("n") * float(np.log10(model.tokens + model.types + 1))).alias("base_score"),
+        F.lit(v.tokens).cast("long").alias("train_tokens"),
+        (plus("base", "logs") - F.col("n") * float(np.log10(v.tokens + v.types + 1))).alias("base_score"),
         plus("own", "logs").alias("score"),
     )

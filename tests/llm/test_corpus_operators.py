@@ -214,22 +214,71 @@ def test_quota_is_met_as_well_by_many_documents(spark, monkeypatch, n):
             assert missed < min(r.size for r in got if not r.copies)
 
 
-def test_scores_are_normalised_and_counts_exact(spark, monkeypatch):
-    monkeypatch.setattr(neural, "FREQUENT", 4)
-    monkeypatch.setattr(neural, "OWN", 3)
-    monkeypatch.setattr(neural, "STEPS", 200)
-    texts = ["The cat saw a dog", "the dog saw THE cat", None, "", "a b c d e f g a"]
+@pytest.mark.parametrize("frequent", [4, 1000])
+def test_scores_equal_a_direct_computation(spark, monkeypatch, frequent):
+    monkeypatch.setattr(neural, "FREQUENT", frequent)
+    texts = ["The cat saw a dog", "the dog saw THE cat", None, "", "a b c d e f g a", "the cat " * 3000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = neural.learn(docs)
-    assert np.allclose((10.0 ** model.table).sum(1), 1, atol=1e-4)
-    count = Counter(w for t in texts for w in [*(t or "").lower().split(), "</s>"])
+    v, w = model.vocabulary, model.weights
+    count = Counter(word for t in texts for word in neural.words_of(t))
     total, types = sum(count.values()), len(count)
-    new = spark.createDataFrame([(1, "the new cat"), (1, "the new cat"), (2, None)], "doc_id long, text string")
+
+    def unit_of(word):
+        return int(v.numbers([word])[1][0])
+
+    def softmax(x):
+        return np.exp(x) / np.exp(x).sum()
+
+    grouped = {int(u) for u in v.first[1:] - 1}  # units that stand for rarer words
+    members = {u: sum(n + 1 for word, n in count.items() if unit_of(word) == u) + 1 for u in grouped}
+
+    def probability(before, word):
+        context = np.append(w.one[unit_of(before[1])] + w.two[unit_of(before[0])], 1).astype(float)
+        unit = unit_of(word)
+        c = int(np.searchsorted(v.first, unit, "right")) - 1
+        p = softmax(w.out[v.first[-1] :] @ context)[c] * softmax(w.out[v.first[c] : v.first[c + 1]] @ context)[unit - v.first[c]]
+        return p * (count[word] + 1) / members[unit] if unit in grouped else p
+
+    # All words and one unseen word of each class share a probability of 1.
+    for before in ((neural.END, neural.END), (b"the", b"cat"), (b"new", b"a")):
+        known = sum(probability(before, word) for word in count)
+        context = np.append(w.one[unit_of(before[1])] + w.two[unit_of(before[0])], 1).astype(float)
+        classes = softmax(w.out[v.first[-1] :] @ context)
+        unseen = sum(classes[c] * softmax(w.out[v.first[c] : v.first[c + 1]] @ context)[-1] / members[int(v.first[c + 1]) - 1] for c in range(len(classes)))
+        assert math.isclose(known + unseen, 1, rel_tol=1e-5)
+    new = spark.createDataFrame([(1, "the new cat"), (1, "the new cat"), (2, None), (3, "the cat " * 40000)], "doc_id long, text string")
     for r in neural.score(new, model).collect():
-        words = ["the", "new", "cat", "</s>"] if r.doc_id == 1 else ["</s>"]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in count for w in words), total)
-        assert math.isclose(r.base_score, sum(math.log10((count[w] + 1) / (total + types + 1)) for w in words))
-        assert r.score < 0
+        words = neural.words_of({1: "the new cat", 2: None, 3: "the cat " * 40000}[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(x in count for x in words), total)
+        assert math.isclose(r.base_score, sum(math.log10((count[x] + 1) / (total + types + 1)) for x in words), rel_tol=1e-9)
+        if r.doc_id < 3:
+            before = [neural.END, neural.END, *words]
+            assert math.isclose(r.score, sum(math.log10(probability(before[i : i + 2], x)) for i, x in enumerate(words)), rel_tol=1e-4)
+
+
+def test_words_are_predicted_from_those_before(spark):
+    draw = random.Random(1)
+    after = {f"w{i}": [f"w{(7 * i + k) % 50}" for k in (1, 2)] for i in range(50)}
+
+    def text():
+        words = ["w0"]
+        for _ in range(99):
+            words.append(draw.choice(after[words[-1]]))
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, text()) for i in range(400)], "doc_id long, text string")
+    scored = neural.score(docs.where("doc_id % 4 = 0"), neural.learn(docs.where("doc_id % 4 > 0"))).agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    # Each word has two followers, so the best score is near log10(1 / 2), against 1 / 50 by counts.
+    assert scored[0] / scored[2] > -0.6 and scored[1] / scored[2] < -1.4
+
+
+def test_scores_of_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    model = neural.learn(none)
+    assert neural.score(none, model).count() == 0
+    row = neural.score(spark.createDataFrame([(1, "a word")], "doc_id long, text string"), model).first()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
 
 
 def test_pipeline_handles_odd_and_clashing_columns(spark):
