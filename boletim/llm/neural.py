@@ -35,14 +35,14 @@ END = b"\n"  # no word holds white space
 # Words whose counts every task knows: the most frequent ones, up to so many.
 # The others are joined to their counts.
 FREQUENT = 300_000
-# Size of the vectors, tokens in a training step, noise words for each token.
-VECTOR, BATCH, NOISE, RATE = 32, 2048, 2, 0.1
+# Size of the vectors, tokens in a training step for each class of words.
+VECTOR, BATCH, RATE = 32, 64, 0.1
 # A corpus below this many tokens is gone through several times.
 TOKENS, PASSES = 1 << 21, 8
 # Share of the texts that the first round learns from.
 FIRST = 1 / 16
 # Tokens that are scored at a time, and numbers in a part of the weights.
-ROWS, PART = 1 << 16, 1 << 18
+ROWS, PART = 1 << 14, 1 << 18
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -115,47 +115,67 @@ class Weights:
 
     def context(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         made = np.ones((len(one), VECTOR + 1), np.float32)
-        made[:, :-1] = self.one[one] + self.two[two]
+        np.add(self.one.take(one, 0), self.two.take(two, 0), out=made[:, :-1])
         return made
 
 
-def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
-    """An AdaGrad step for the given rows, of which some occur several times."""
-    order = np.argsort(rows)
-    rows = rows[order]
-    firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    rows, total = rows[firsts], np.add.reduceat(gradient[order], firsts)
-    squares[rows] += total * total
-    weights[rows] -= RATE * total / np.sqrt(squares[rows])
+def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
+    """An AdaGrad step for different rows."""
+    found = squares[rows] + gradient * gradient
+    squares[rows] = found
+    weights[rows] -= RATE * gradient / np.sqrt(found)
 
 
-def train(weights: Weights, first: np.ndarray, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], seed: int) -> None:
+def _by_unit(unit: np.ndarray, gradient: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
+    """The units that occur, and the sum of the columns of each."""
+    used = np.zeros(units, bool)
+    used[unit] = True
+    place, rows = (np.cumsum(used) - 1)[unit], np.flatnonzero(used)
+    return rows, np.stack([np.bincount(place, g, len(rows)) for g in gradient]).astype(np.float32).T
+
+
+def _contrast(context: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of contexts and vectors when each row's own vector is told
+    from noise that has every vector once."""
+    odds = context @ vectors.T
+    error = np.reciprocal(1 + np.exp(-np.clip(odds, -60, 60, out=odds), out=odds))
+    at = np.arange(len(own)), own
+    error[at] = 2 * error[at] - 1  # once as itself, once as noise
+    return error @ vectors, error.T @ context
+
+
+def train(weights: Weights, first: np.ndarray, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
     """Changes ``weights`` by noise-contrastive estimation on batches of
     tokens: the units two places before, one before, and their own. A token's
-    class is told from other classes, and its unit from others of its class."""
-    random = np.random.default_rng(seed)
+    class is told from all classes, and its unit from all of its class."""
     squares = Weights(*map(np.ones_like, (weights.one, weights.two, weights.out)))
-    class_of = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    units = first[-1]
     for two, one, unit in batches:
-        own = class_of[unit]
-        low = np.stack([np.full(len(unit), first[-1]), first[own]], 1)[:, :, None]
-        size = np.stack([np.full(len(unit), len(first) - 1), first[own + 1] - first[own]], 1)[:, :, None]
-        noise = low + (random.random((len(unit), 2, NOISE), np.float32) * size).astype(np.int64)
-        rows = np.concatenate([np.stack([first[-1] + own, unit], 1)[:, :, None], noise], 2).reshape(len(unit), -1)
-        context, vectors = weights.context(one, two), weights.out[rows]
-        odds = np.matmul(vectors, context[:, :, None])[:, :, 0] - np.repeat(np.log(NOISE / size[:, :, 0]), 1 + NOISE, 1)
-        error = (1 / (1 + np.exp(-odds))).astype(np.float32)
-        error[:, :: 1 + NOISE] -= 1  # these are no noise
-        to_context = np.matmul(error[:, None], vectors)[:, 0, :-1]
-        _descend(weights.out, squares.out, rows.ravel(), (error[:, :, None] * context[:, None]).reshape(-1, VECTOR + 1))
-        _descend(weights.one, squares.one, one, to_context)
-        _descend(weights.two, squares.two, two, to_context)
+        order = np.argsort(unit)
+        two, one, unit = two[order], one[order], unit[order]
+        ends = np.searchsorted(unit, first)
+        context = weights.context(one, two)
+        to_context, to_classes = _contrast(context, weights.out[units:], np.repeat(np.arange(len(first) - 1), np.diff(ends)))
+        for c in np.flatnonzero(np.diff(ends)):
+            rows, members = slice(ends[c], ends[c + 1]), slice(first[c], first[c + 1])
+            more, to_members = _contrast(context[rows], weights.out[members], unit[rows] - first[c])
+            to_context[rows] += more
+            _descend(weights.out, squares.out, members, to_members)
+        _descend(weights.out, squares.out, slice(units, None), to_classes)
+        columns = to_context.T[:-1].copy()
+        _descend(weights.one, squares.one, *_by_unit(one, columns, units))
+        _descend(weights.two, squares.two, *_by_unit(two, columns, units))
 
 
 def _log_shares(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Natural log of the share that each row's ``own`` column has."""
-    scores -= scores.max(1, keepdims=True)
-    return scores[np.arange(len(own)), own] - np.log(np.exp(scores).sum(1))
+    found = scores[np.arange(len(own)), own]
+    with np.errstate(over="ignore"):
+        total = np.exp(scores).sum(1)
+    if not (1e-30 < total.min() and total.max() < np.inf):  # too far from 1 for these numbers
+        top = scores.max(1)
+        return found - top - np.log(np.exp(scores - top[:, None]).sum(1))
+    return found - np.log(total)
 
 
 def log_probabilities(weights: Weights, first: np.ndarray, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> np.ndarray:
@@ -169,7 +189,7 @@ def log_probabilities(weights: Weights, first: np.ndarray, two: np.ndarray, one:
         ends = np.searchsorted(own[order], np.arange(len(first)))
         for c in np.flatnonzero(np.diff(ends)):
             rows = order[ends[c] : ends[c + 1]]
-            found[rows] += _log_shares(context[rows] @ weights.out[first[c] : first[c + 1]].T, here[rows] - first[c])
+            found[rows] += _log_shares(context.take(rows, 0) @ weights.out[first[c] : first[c + 1]].T, here[rows] - first[c])
         made[at : at + ROWS] = found / np.log(10)
     return made
 
@@ -269,11 +289,10 @@ def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
                     seen += len(unit)
                     for _ in range(passes):
                         order = draw.permutation(len(unit))
-                        for at in range(0, len(unit), BATCH):
-                            rows = order[at : at + BATCH]
+                        for rows in np.array_split(order, 1 + len(order) // (BATCH * len(first))):
                             yield two[rows], one[rows], unit[rows]
 
-            train(weights, first, batches(), seed)
+            train(weights, first, batches())
             made = weights.flat() * np.float32(seen)
             for i in range(0, len(made), PART):
                 yield pa.RecordBatch.from_pydict({"part": [i // PART], "seen": [seen], "weights": [made[i : i + PART].tobytes()]})
