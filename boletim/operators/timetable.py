@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ def subjects_taken(registrations: DataFrame, enrollments: DataFrame, classes: Da
     return taken.join(students, "id_matricula").select("id_aluno", "id_disciplina").distinct()
 
 
+def _stored(days: DataFrame, path: str) -> DataFrame:
+    """``days`` written to ``path`` and read back. Spark then estimates its size
+    from the files. A checkpoint keeps the estimate of the joins it came from,
+    and with one checkpoint joined into the next, that number doubles its
+    digits at every move until the driver cannot hold it."""
+    days.write.parquet(path)
+    return days.sparkSession.read.schema(days.schema).parquet(path)
+
+
 def _first_days(clashing: DataFrame) -> DataFrame:
     """A day of its own for every subject, those with the most clashes first.
     Subjects are numbered among those with as many clashes, after all with more."""
@@ -63,18 +73,20 @@ def exam_timetable(taken: DataFrame) -> DataFrame:
     subjects clash with k - 1 others or more.
 
     Students are gone once their pairs of subjects are counted; each move works
-    on the clashes, at most the square of the catalog. Runs jobs when called."""
-    shared_dir(taken.sparkSession)
+    on the clashes, at most the square of the catalog. Runs jobs when called;
+    the days after each move stay in the shared folder."""
+    folder = f"{shared_dir(taken.sparkSession)}/exam_days/{uuid.uuid4().hex}"
     taken = taken.checkpoint()
     sets = taken.groupBy("id_aluno").agg(F.collect_set("id_disciplina").alias("todas"))
     pairs = sets.select("todas", F.explode("todas").alias("a")).select("a", F.explode("todas").alias("b"))
     clashes = pairs.where("a <> b").distinct().checkpoint()
     clashing = clashes.groupBy(F.col("a").alias("id_disciplina")).agg(F.count("*").alias("conflitos"))
-    days = _first_days(clashing).checkpoint()
+    days = _stored(_first_days(clashing), f"{folder}/0")
     small = row_count_at_most(days, BROADCAST_ROW_LIMIT)
-    moving = True
+    moves, moving = 0, True
     while moving:
-        days = _moved(days, clashes, small).checkpoint()
+        moves += 1
+        days = _stored(_moved(days, clashes, small), f"{folder}/{moves}")
         moving = not days.where("mudou").isEmpty()
     zero = F.lit(0).cast("long")
     return (

@@ -86,3 +86,12 @@ def test_running_term(spark, data_dir):
     day = {r.id_disciplina: r.dia for r in rows}
     assert not taken.assign(dia=taken.id_disciplina.map(day)).duplicated(["id_aluno", "dia"]).any()
     check_laws(rows, [])
+
+
+def test_size_estimates_do_not_grow_with_the_moves(spark):
+    """All 24 subjects start on days of their own; 22 can move, one after the other."""
+    taken = [(student, subject) for student in range(23) for subject in (student, student + 1)]
+    rows = timetable.exam_timetable(spark.createDataFrame(taken, "id_aluno long, id_disciplina long"))
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 10**300
+    check_laws(rows.collect(), {(a, b) for s, a in taken for t, b in taken if s == t and a != b})
