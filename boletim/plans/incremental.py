@@ -42,18 +42,20 @@ def merge_grade_batch(
     if stored is None:
         combined = batch
     else:
-        # Stored totals of the touched groups only: the bucket semi-join
-        # prunes untouched buckets before the key match.
+        # The bucket semi-join prunes untouched buckets; of the others, only
+        # groups with a row of the batch are written again.
         touched_buckets = batch.select(bucket.alias(upsert.BUCKET)).distinct()
         in_buckets = stored.join(touched_buckets, upsert.BUCKET, "left_semi")
-        if batch_id is not None:
-            done = in_buckets.where(F.col(BATCH) >= batch_id).select(*[F.col(k).alias(f"_d_{k}") for k in KEYS])
-            batch = batch.join(done, [batch[k].eqNullSafe(done[f"_d_{k}"]) for k in KEYS], "left_anti")
-        marker = batch.select(*[F.col(k).alias(f"_k_{k}") for k in KEYS])
-        touched = in_buckets.select(*KEYS, *status.GRADE_TOTALS).join(
-            marker, [in_buckets[k].eqNullSafe(marker[f"_k_{k}"]) for k in KEYS], "left_semi"
+        both = in_buckets.select(*KEYS, *status.GRADE_TOTALS, BATCH, F.lit(False).alias("_new")).unionByName(
+            batch.withColumns({BATCH: F.lit(None).cast("long"), "_new": F.lit(True)})
         )
-        combined = status.sum_grade_parts(touched.unionByName(batch), KEYS)
+        # Rows of sorted ids shrink so much in a shuffle that Spark would merge
+        # its partitions into a few huge tasks; a given number of them is kept.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sums = [F.sum(c).alias(c) for c in status.GRADE_TOTALS]
+        groups = both.repartition(tasks, *KEYS).groupBy(*KEYS).agg(*sums, F.max(BATCH).alias(BATCH), F.max("_new").alias("_new"))
+        done = F.coalesce(F.col(BATCH) >= F.lit(batch_id).cast("long"), F.lit(False))
+        combined = groups.where(F.col("_new") & ~done)
     rows = status.grade_status_from_totals(combined, keep_totals=True)
     upsert.upsert(spark, path, rows.withColumn(BATCH, F.lit(batch_id).cast("long")), KEYS, buckets, bucket_width)
 
