@@ -12,6 +12,7 @@ the vocabulary's usual encoding.
 An occurrence's segmentation follows from the turns at which its merges are
 skipped, and most occurrences of a word skip none or one. So these turns are
 drawn first, and a word is encoded once for all occurrences that drew the same.
+Words that occur once among the texts at hand are encoded just as they drew.
 
 The agendas of many words are worked off side by side: they are the rows of a
 matrix of ranks, and each step does the best merge of every word.
@@ -20,6 +21,7 @@ matrix of ranks, and each step does the best merge of every word.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -192,6 +194,13 @@ def _merge_long(words: Vocabulary, symbols: np.ndarray, skipped: set[int]) -> tu
     return np.array(symbol, np.int64), turn
 
 
+def _gather(ids: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The ids of the chosen words in a row, from those of all words."""
+    size = sizes[chosen]
+    shift = (np.cumsum(sizes) - sizes)[chosen] - (np.cumsum(size) - size)
+    return ids[np.repeat(shift, size) + np.arange(size.sum())]
+
+
 class Encoder:
     """Encodes texts, with merges skipped at random by ``seed``."""
 
@@ -207,56 +216,75 @@ class Encoder:
         turns, the ids and the number of turns; ``first`` has a word's usual
         one, ``next`` the one that skips a further turn of another."""
         self.made: list[tuple[str, tuple[int, ...]]] = []
-        self.ids: list[bytes] = []
+        self.ids = np.zeros(0, np.int32)
+        self.sizes = np.zeros(0, np.int64)
         self.turns = np.zeros(0, np.int64)
         self.first: dict[str, int] = {}
         self.next: dict[int, int] = {}
 
     def _add(self, made: list[tuple[str, tuple[int, ...]]]) -> range:
         """Numbers of new segmentations."""
-        ids, turns = self._encode_words(made)
+        skips = [x for _, x in made]
+        owner = np.repeat(np.arange(len(made)), np.fromiter(map(len, skips), np.int64, len(skips)))
+        ids, sizes, turns = self._encode_words([w for w, _ in made], owner, np.fromiter(chain.from_iterable(skips), np.int64, len(owner)))
         self.made += made
-        self.ids += ids
+        self.ids = np.append(self.ids, ids)
+        self.sizes = np.append(self.sizes, sizes)
         self.turns = np.append(self.turns, turns)
         return range(len(self.made) - len(made), len(self.made))
 
-    def _encode_words(self, made: list[tuple[str, tuple[int, ...]]]) -> tuple[list[bytes], np.ndarray]:
-        """Ids and number of turns of each word, given with its skipped turns."""
-        out, turns = [b""] * len(made), np.zeros(len(made), np.int64)
-        order = sorted(range(len(made)), key=lambda i: len(made[i][0]))
-        while order and len(made[order[-1]][0]) > LONGEST:
-            i = order.pop()
-            symbols, turns[i] = _merge_long(self.words, self.words.characters[_codes(made[i][0])], set(made[i][1]))
-            out[i] = self._packed(symbols[symbols >= 0])
-        while order:
-            # Words of about equal length share a matrix.
-            width = min(2 * len(made[order[0]][0]) + 4, LONGEST)
-            some = [i for i in order[: CELLS // width] if len(made[i][0]) <= width]
-            order = order[len(some) :]
-            size = np.array([len(made[i][0]) for i in some])
-            inside = np.arange(width) < size[:, None]
-            symbols = np.full((len(some), width), -1, np.int64)
-            symbols[inside] = self.words.characters[_codes("".join(made[i][0] for i in some))]
-            # A merge offers two others at most, so there are fewer turns than this.
-            skipped = np.zeros((len(some), 3 * width), bool)
-            skips = [made[i][1] for i in some]
-            skipped[np.repeat(np.arange(len(some)), [len(x) for x in skips]), np.fromiter(chain.from_iterable(skips), np.int64)] = True
-            symbols, turns[some] = _merge(self.words, symbols, skipped)
-            rows, places = np.nonzero(symbols >= 0)
-            ids = symbols[rows, places]
-            ends = np.cumsum(np.bincount(rows, minlength=len(some)))
-            packed = ids.astype(np.int32).tobytes()
-            starts = np.concatenate(([0], ends[:-1]))
-            for i, start, end in zip(some, (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
-                out[i] = packed[start:end]
-            for r in np.unique(rows[ids >= _OTHER]):
-                out[some[r]] = self._packed(ids[starts[r] : ends[r]])
-        return out, turns
-
-    def _packed(self, symbols: np.ndarray) -> bytes:
-        """Ids for symbols, with those of its bytes for a character that is no piece."""
-        ids = ([s] if s < _OTHER else [self.words.first_byte + b for b in chr(s - _OTHER).encode()] for s in symbols.tolist())
-        return np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+    def _encode_words(self, made: list[str], owner: np.ndarray, skips: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and each word's numbers of ids and turns.
+        The word ``owner[i]`` skips the turn ``skips[i]``."""
+        length = np.fromiter(map(len, made), np.int64, len(made))
+        order = np.argsort(length, kind="stable")
+        length = length[order]
+        # Skipped turns in the order of the words' lengths.
+        place = np.empty(len(made), np.int64)
+        place[order] = np.arange(len(made))
+        by_place = np.argsort(place[owner], kind="stable")
+        owner, skips = place[owner][by_place], skips[by_place]
+        ids, sizes, turns = [], np.zeros(len(made), np.int64), np.zeros(len(made), np.int64)
+        start = 0
+        while start < len(made):
+            shortest = int(length[start])
+            if shortest > LONGEST:
+                end = start + 1
+                skipped = set(skips[slice(*np.searchsorted(owner, (start, end)))].tolist())
+                symbols, turns[start] = _merge_long(self.words, self.words.characters[_codes(made[order[start]])], skipped)
+                found, sizes[start:end] = self._with_bytes(symbols[None])
+            else:
+                # Words of about equal length share a matrix.
+                width = min(shortest + shortest // 4 + 1, LONGEST)
+                end = min(int(np.searchsorted(length, width, "right")), start + CELLS // width)
+                symbols = np.full((end - start, width), -1, np.int64)
+                symbols[np.arange(width) < length[start:end, None]] = self.words.characters[_codes("".join([made[i] for i in order[start:end].tolist()]))]
+                # A merge offers two others at most, so there are fewer turns than this.
+                skipped = np.zeros((end - start, 3 * width), bool)
+                here = slice(*np.searchsorted(owner, (start, end)))
+                skipped[owner[here] - start, skips[here]] = True
+                symbols, turns[start:end] = _merge(self.words, symbols, skipped)
+                found, sizes[start:end] = self._with_bytes(symbols)
+            ids.append(found)
+            start = end
+        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        return _gather(flat, sizes, place), sizes[place], turns[place]
+
+    def _with_bytes(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids for the symbols in each row, and their number; a character that
+        is no piece has the ids of its bytes."""
+        kept = symbols >= 0
+        ids, sizes = symbols[kept], kept.sum(1)
+        other = np.flatnonzero(ids >= _OTHER)
+        if len(other):
+            coded = [chr(c).encode() for c in (ids[other] - _OTHER).tolist()]
+            each = np.ones(len(ids), np.int64)
+            each[other] = [len(x) for x in coded]
+            sizes = np.bincount(np.repeat(np.arange(len(sizes)), sizes), each, len(sizes)).astype(np.int64)
+            spread = np.repeat(ids, each)
+            spread[spread >= _OTHER] = np.frombuffer(b"".join(coded), np.uint8) + np.int64(self.words.first_byte)
+            ids = spread
+        return ids.astype(np.int32), sizes
 
     def _split(self, text: str) -> list[str]:
         """Parts of a text that no merge crosses."""
@@ -295,6 +323,22 @@ class Encoder:
             self.next.update(zip(fresh, self._add([(word, (*skips, x)) for (word, skips), x in old]), strict=True))
             state[active] = np.array([self.next[x] for x in steps])[back]
 
+    def _all_skips(self, words: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All turns that the keys may skip, each with its word's place."""
+        # Every turn before a skip was a merge or another skip. A word has fewer
+        # merges than characters, and each offers two others at most.
+        merges = np.fromiter(map(len, words), np.int64, len(words)) - 1
+        active, turn = np.arange(len(words)), np.full(len(words), -1)
+        owners, turns = [active[:0]], [turn[:0]]
+        for number in count():
+            turn = turn + self._gaps(keys[active], np.array(number))
+            reached = turn < np.minimum(merges[active] + number, 3 * merges[active])
+            active, turn = active[reached], turn[reached]
+            if not len(active):
+                return np.concatenate(owners), np.concatenate(turns)
+            owners.append(active)
+            turns.append(turn)
+
     def encode(self, texts: list[str | None], keys: list[int] | None = None) -> list[bytes]:
         """The ids of each text as 32-bit integers in a row. Texts with
         different ``keys`` have their merges skipped independently."""
@@ -304,29 +348,26 @@ class Encoder:
         sizes = np.array([len(x) for x in split], np.int64)
         ends = np.cumsum(sizes)
         words = list(chain.from_iterable(split))
-        own: dict[int, bytes] = {}
-        fresh = [w for w in set(words) - self.first.keys() if not self.dropout or len(w) <= REMEMBERED_CHARS]
+        # A word that occurs once is encoded with the skips that it draws.
+        fresh = [w for w, n in Counter(words).items() if w not in self.first and (not self.dropout or (n > 1 and len(w) <= REMEMBERED_CHARS))]
         self.first.update(zip(fresh, self._add([(w, ()) for w in fresh]), strict=True))
         state = np.fromiter(map(self.first.get, words, repeat(-1)), np.int64, len(words))
+        ids, n_ids = self.ids, self.sizes
         if self.dropout and len(words):
             each = np.array([k % 2**64 for k in keys or [0] * len(texts)], np.uint64) ^ _mixed(np.array([self.seed % 2**64], np.uint64))
             position = np.arange(len(words)) - np.repeat(ends - sizes, sizes)
             drawn = _mixed(np.repeat(_mixed(each), sizes) + position.astype(np.uint64))
-            short = np.flatnonzero(state >= 0)
-            part = state[short]
-            made = []
-            long = np.flatnonzero(state < 0).tolist()
-            for i in long:
-                most = 3 * len(words[i])
-                turns = np.cumsum(self._gaps(drawn[i], np.arange(most))) - 1
-                made.append((words[i], tuple(turns[turns < most].tolist())))
-            self._drawn(part, drawn[short])
-            state[short] = part
-            own = dict(zip(long, self._encode_words(made)[0], strict=True))
-        ids = list(map(self.ids.__getitem__, state.tolist())) if self.ids else [b""] * len(words)
-        for i, x in own.items():
-            ids[i] = x
-        return [b"".join(ids[end - size : end]) for size, end in zip(sizes.tolist(), ends.tolist(), strict=True)]
+            known, single = np.flatnonzero(state >= 0), np.flatnonzero(state < 0)
+            part = state[known]
+            self._drawn(part, drawn[known])
+            state[known] = part
+            alone = [words[i] for i in single.tolist()]
+            own, n_own, _ = self._encode_words(alone, *self._all_skips(alone, drawn[single]))
+            state[single] = len(self.made) + np.arange(len(single))
+            ids, n_ids = np.append(self.ids, own), np.append(self.sizes, n_own)
+        packed = _gather(ids, n_ids, state).tobytes()
+        cuts = (4 * np.append(0, np.cumsum(n_ids[state]))[np.append(0, ends)]).tolist()
+        return [packed[a:b] for a, b in pairwise(cuts)]
 
     def decode(self, ids: bytes) -> str:
         """The text that :meth:`encode` was given."""

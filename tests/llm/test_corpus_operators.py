@@ -90,6 +90,18 @@ def test_each_occurrence_skips_merges_of_its_own(spark, monkeypatch):
     assert pieces.Encoder(path, 0.3).encode(texts, list(range(50))) == remembered
 
 
+@pytest.mark.parametrize("dropout", [0.3, 0.95])
+def test_words_that_occur_once_are_encoded_once(monkeypatch, dropout):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    text = " ".join(f"therefore{i}" for i in range(500))
+    twice = pieces.Encoder(path, dropout).encode([text, text], [1, 2])
+    merge, encoded = pieces._merge, []
+    monkeypatch.setattr(pieces, "_merge", lambda words, symbols, skipped: encoded.append(len(symbols)) or merge(words, symbols, skipped))
+    encoder = pieces.Encoder(path, dropout)
+    assert encoder.encode([text], [1]) == twice[:1] and encoder.decode(twice[0]) == text
+    assert sum(encoded) == 500
+
+
 def _least(nodes, linked):
     seen = {n: n for n in nodes}
     for a, b in linked:
