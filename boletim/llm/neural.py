@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import uuid
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ TOKENS, PASSES = 1 << 21, 8
 # Share of the texts that the first round learns from.
 FIRST = 1 / 16
 # Tokens that are scored at a time, and numbers in a part of the weights.
-ROWS, PART = 1 << 14, 1 << 18
+ROWS, PART = 1 << 16, 1 << 18
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -50,9 +50,27 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def _tokens(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
-    split = [words_of(t) for t in texts]
-    return [w for words in split for w in words], np.cumsum([0, *map(len, split)])[:-1]
+@dataclass
+class Tokens:
+    """What :func:`words_of` gives for some texts in a row, with each word looked
+    up once: ``words`` are the different ones, ``own`` has the place of each
+    token among them, and texts begin at ``starts``."""
+
+    words: list[bytes]
+    own: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False) + 1, dtype=np.int64)
+        found = split.flatten().cast(pa.binary()).dictionary_encode()
+        own = np.full(ends[-1] if len(ends) else 0, len(found.dictionary))
+        inside = np.ones(len(own), bool)
+        inside[ends - 1] = False
+        own[inside] = found.indices.to_numpy()
+        return cls([*found.dictionary.to_numpy(zero_copy_only=False).tolist(), END], own, np.append(0, ends)[:-1])
 
 
 @dataclass
@@ -86,6 +104,11 @@ class Vocabulary:
         unit[rare] = [self.rest(words[i]) for i in rare.tolist()]
         return number, unit
 
+    def numbers_of(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """What :meth:`numbers` gives, for each token."""
+        number, unit = self.numbers(tokens.words)
+        return number[tokens.own], unit[tokens.own]
+
     def before(self, unit: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The units one and two places before each token of texts in a row;
         ends of texts stand before each start."""
@@ -121,9 +144,13 @@ class Weights:
 
 def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
     """An AdaGrad step for different rows."""
-    found = squares[rows] + gradient * gradient
+    found = gradient * gradient
+    found += squares[rows]
     squares[rows] = found
-    weights[rows] -= RATE * gradient / np.sqrt(found)
+    np.sqrt(found, out=found)
+    np.divide(gradient, found, out=found)
+    found *= RATE
+    weights[rows] -= found
 
 
 def _by_unit(unit: np.ndarray, gradient: np.ndarray, units: int) -> tuple[np.ndarray, np.ndarray]:
@@ -135,13 +162,18 @@ def _by_unit(unit: np.ndarray, gradient: np.ndarray, units: int) -> tuple[np.nda
 
 
 def _contrast(context: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients of contexts and vectors when each row's own vector is told
-    from noise that has every vector once."""
-    odds = context @ vectors.T
-    error = np.reciprocal(1 + np.exp(-np.clip(odds, -60, 60, out=odds), out=odds))
+    """Gradients of contexts, without their last number, and of vectors when
+    each row's own vector is told from noise that has every vector once."""
+    # The logistic function of x is (1 + tanh(x / 2)) / 2.
+    error = context @ np.multiply(vectors.T, np.float32(0.5), order="C")
+    np.tanh(error, out=error)
+    error += 1
     at = np.arange(len(own)), own
-    error[at] = 2 * error[at] - 1  # once as itself, once as noise
-    return error @ vectors, error.T @ context
+    error[at] = 2 * error[at] - 2  # once as itself, once as noise
+    to_context, to_vectors = error @ vectors[:, :-1], error.T @ context
+    to_context *= 0.5
+    to_vectors *= 0.5
+    return to_context, to_vectors
 
 
 def train(weights: Weights, first: np.ndarray, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
@@ -162,7 +194,7 @@ def train(weights: Weights, first: np.ndarray, batches: Iterator[tuple[np.ndarra
             to_context[rows] += more
             _descend(weights.out, squares.out, members, to_members)
         _descend(weights.out, squares.out, slice(units, None), to_classes)
-        columns = to_context.T[:-1].copy()
+        columns = to_context.T.copy()
         _descend(weights.one, squares.one, *_by_unit(one, columns, units))
         _descend(weights.two, squares.two, *_by_unit(two, columns, units))
 
@@ -180,16 +212,16 @@ def _log_shares(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
 
 def log_probabilities(weights: Weights, first: np.ndarray, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> np.ndarray:
     """Log10 probability of each unit after the two before it."""
-    made = np.empty(len(unit), np.float32)
+    made, out = np.empty(len(unit), np.float32), weights.out.T.copy()
     for at in range(0, len(unit), ROWS):
         here = unit[at : at + ROWS]
         context, own = weights.context(one[at : at + ROWS], two[at : at + ROWS]), np.searchsorted(first, here, "right") - 1
-        found = _log_shares(context @ weights.out[first[-1] :].T, own)
+        found = _log_shares(context @ out[:, first[-1] :], own)
         order = np.argsort(own, kind="stable")
         ends = np.searchsorted(own[order], np.arange(len(first)))
         for c in np.flatnonzero(np.diff(ends)):
             rows = order[ends[c] : ends[c + 1]]
-            found[rows] += _log_shares(context.take(rows, 0) @ weights.out[first[c] : first[c + 1]].T, here[rows] - first[c])
+            found[rows] += _log_shares(context.take(rows, 0) @ out[:, first[c] : first[c + 1]], here[rows] - first[c])
         made[at : at + ROWS] = found / np.log(10)
     return made
 
@@ -206,10 +238,9 @@ class LanguageModel:
 def _count_words(docs: DataFrame, text: str) -> DataFrame:
     def count(batches):
         for batch in (part for whole in batches for part in by_size(whole, 0, 32 << 20)):
-            found: Counter[bytes] = Counter()
-            for t in batch.column(0).to_pylist():
-                found.update(words_of(t))
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
+            tokens = Tokens.of(batch.column(0))
+            found = np.bincount(tokens.own, minlength=len(tokens.words))
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.words, pa.binary()), pa.array(found)], names=["word", "n"])
 
     folder = f"{shared_dir(docs.sparkSession)}/words-{uuid.uuid4().hex}"
     docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")).write.parquet(folder)
@@ -283,9 +314,9 @@ def learn(docs: DataFrame, text: str = "text", seed: int = 0) -> LanguageModel:
                 nonlocal seen
                 draw = np.random.default_rng(seed)
                 for batch in (part for whole in texts for part in by_size(whole, 0)):
-                    words, starts = _tokens(batch.column(0).to_pylist())
-                    unit = v.numbers(words)[1]
-                    one, two = v.before(unit, starts)
+                    tokens = Tokens.of(batch.column(0))
+                    unit = v.numbers_of(tokens)[1]
+                    one, two = v.before(unit, tokens.starts)
                     seen += len(unit)
                     for _ in range(passes):
                         order = draw.permutation(len(unit))
@@ -331,15 +362,16 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
         v, weights = shared.value
         log_count = np.log10(v.count + 1)
         for batch in (part for whole in batches for part in by_size(whole, 2)):
-            words, starts = _tokens(batch.column(2).to_pylist())
-            number, unit = v.numbers(words)
+            tokens = Tokens.of(batch.column(2))
+            starts = tokens.starts
+            number, unit = v.numbers_of(tokens)
             one, two = v.before(unit, starts)
             shares = np.where(v.within[unit] > 0, log_count[number] - v.within[unit], 0) + log_probabilities(weights, v.first, two, one, unit)
             rare = [[] for _ in starts]
             at = np.flatnonzero(number < 0)
-            for i, row in zip(at.tolist(), (np.searchsorted(starts, at, "right") - 1).tolist(), strict=True):
-                rare[row].append(words[i])
-            sums = [np.add.reduceat(x, starts) for x in (np.ones(len(words), np.int64), (number >= 0).astype(np.int64), log_count[number], shares)]
+            for i, row in zip(tokens.own[at].tolist(), (np.searchsorted(starts, at, "right") - 1).tolist(), strict=True):
+                rare[row].append(tokens.words[i])
+            sums = [np.add.reduceat(x, starts) for x in (np.ones(len(number), np.int64), (number >= 0).astype(np.int64), log_count[number], shares)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, sums), pa.array(rare, pa.list_(pa.binary()))], names=["row", key, "n", "known", "base", "own", "rare"])
 
     # A number for each row, since keys may repeat; it is stored with the row.

@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -226,6 +227,15 @@ def test_quota_is_met_as_well_by_many_documents(spark, monkeypatch, n):
             assert missed < min(r.size for r in got if not r.copies)
 
 
+def test_tokens_of_many_texts_name_each_word_once():
+    texts = [None, "", " ", "  A b\tC\x0b\x0c\r\n d ", "É x\u00a0Y", "x\x1cy\x85w\x00q a A", "\n", "a" * 9, None]
+    for some in (texts, texts[3:4], texts[:1], []):
+        tokens, wanted = neural.Tokens.of(pa.array(some, pa.string())), [neural.words_of(t) for t in some]
+        assert [tokens.words[i] for i in tokens.own] == [w for words in wanted for w in words]
+        assert tokens.starts.tolist() == [sum(map(len, wanted[:i])) for i in range(len(some))]
+        assert len(set(tokens.words)) == len(tokens.words)
+
+
 @pytest.mark.parametrize("frequent", [4, 1000])
 def test_scores_equal_a_direct_computation(spark, monkeypatch, frequent):
     monkeypatch.setattr(neural, "FREQUENT", frequent)
