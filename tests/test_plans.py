@@ -38,6 +38,13 @@ def test_gold_rule_shuffles_facts_once_and_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<id_matricula:bigint,id_disciplina:bigint,nota:double>" in scan
 
 
+def test_gold_rule_aggregates_facts_once(spark, sf001):
+    # A task holds its groups in one table, not again per course name.
+    for gold in (School(spark, sf001).grade_status(), School(spark, sf001).attendance_status()):
+        text = gold._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"HashAggregate\(keys=\[id_matricula", text)) == 2  # before and after the shuffle
+
+
 def test_verdict_join_reuses_gold_partitioning(spark, sf001):
     text = _plan(School(spark, sf001).verdicts())
     # Grades and attendance are each shuffled once; the verdict join adds none.

@@ -2,11 +2,12 @@
 by hand."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from boletim import config
-from boletim.operators import attendance, enrollments
+from boletim.operators import attendance, enrollments, status
 
 LESSONS = "id_matricula long, id_disciplina long, data_aula date, presente boolean, registrado_em timestamp"
 
@@ -93,3 +94,21 @@ def test_embedded_warehouse_is_for_one_machine(spark, monkeypatch):
     monkeypatch.setattr(config, "_is_local", lambda spark: False)
     with pytest.raises(RuntimeError, match="boletim.warehouse.url"):
         config.warehouse_options(spark)
+
+
+def test_copies_of_a_subject_multiply_exact_totals(spark):
+    # Subject 7 is listed three times for one course and once for another.
+    catalog = spark.createDataFrame([(7, "Um")] * 3 + [(7, "Dois"), (8, None)], "id_disciplina long, nome_curso string")
+    fine = Decimal("-12345.123456789012345678")
+    pairs = spark.createDataFrame(
+        [(1, 7, 5_000_000, fine, None, 3), (1, 8, None, None, 2e9, 1), (1, 9, None, -fine, None, 1), (None, None, 1, None, None, 1)],
+        "id_matricula long, id_disciplina long, units long, fine decimal(37,18), huge double, n long",
+    )
+    got = {(r.id_disciplina, r.nome_curso): tuple(r)[3:] for r in status.course_grade_totals(pairs, catalog).collect()}
+    assert got == {
+        (7, "Um"): (15_000_000, 3 * fine, None, 9),
+        (7, "Dois"): (5_000_000, fine, None, 3),
+        (8, None): (None, None, 2e9, 1),
+        (9, None): (None, -fine, None, 1),
+        (None, None): (1, None, None, 1),
+    }
