@@ -41,8 +41,9 @@ VECTOR, BATCH, RATE = 32, 64, 0.1
 TOKENS, PASSES = 1 << 21, 8
 # Share of the texts that the first round learns from.
 FIRST = 1 / 16
-# Tokens that are scored at a time, and numbers in a part of the weights.
-ROWS, PART = 1 << 16, 1 << 18
+# Tokens that are scored at a time, rows whose exponentials are summed at a
+# time, and numbers in a part of the weights.
+ROWS, EXPONENTS, PART = 1 << 16, 1 << 10, 1 << 18
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -50,6 +51,12 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, without its end; null for a text without words."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
 @dataclass
 class Tokens:
     """What :func:`words_of` gives for some texts in a row, with each word looked
@@ -62,8 +69,7 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-        split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        split = _split(texts)
         ends = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False) + 1, dtype=np.int64)
         found = split.flatten().cast(pa.binary()).dictionary_encode()
         own = np.full(ends[-1] if len(ends) else 0, len(found.dictionary))
@@ -92,16 +98,17 @@ class Vocabulary:
     tokens: int
     types: int
 
-    def rest(self, word: bytes) -> int:
-        """The unit of a word without a vector of its own."""
-        return self.first[bisect_right(self.bounds, word[::-1]) + 1] - 1
+    def rest(self, words: list[bytes]) -> np.ndarray:
+        """The units of words without vectors of their own."""
+        classes = np.fromiter((bisect_right(self.bounds, w[::-1]) for w in words), np.int64, len(words))
+        return self.first[classes + 1] - 1
 
     def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Number of each word, or -1, and its unit."""
         number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
         unit = self.unit[number]
         rare = np.flatnonzero(number < 0)
-        unit[rare] = [self.rest(words[i]) for i in rare.tolist()]
+        unit[rare] = self.rest([words[i] for i in rare.tolist()])
         return number, unit
 
     def numbers_of(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +150,7 @@ class Weights:
 
 
 def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
-    """An AdaGrad step for different rows."""
+    """An AdaGrad step for different rows. Rows with a gradient of 0 stay."""
     found = gradient * gradient
     found += squares[rows]
     squares[rows] = found
@@ -161,19 +168,16 @@ def _by_unit(unit: np.ndarray, gradient: np.ndarray, units: int) -> tuple[np.nda
     return rows, np.stack([np.bincount(place, g, len(rows)) for g in gradient]).astype(np.float32).T
 
 
-def _contrast(context: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients of contexts, without their last number, and of vectors when
-    each row's own vector is told from noise that has every vector once."""
+def _contrast(half: np.ndarray, vectors: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of halved contexts, without their last number, and of vectors
+    when each row's own vector is told from noise that has every vector once."""
     # The logistic function of x is (1 + tanh(x / 2)) / 2.
-    error = context @ np.multiply(vectors.T, np.float32(0.5), order="C")
+    error = half @ vectors.T.copy()
     np.tanh(error, out=error)
     error += 1
-    at = np.arange(len(own)), own
-    error[at] = 2 * error[at] - 2  # once as itself, once as noise
-    to_context, to_vectors = error @ vectors[:, :-1], error.T @ context
-    to_context *= 0.5
-    to_vectors *= 0.5
-    return to_context, to_vectors
+    flat, at = error.reshape(-1), np.arange(0, error.size, len(vectors)) + own
+    flat[at] = 2 * flat[at] - 2  # once as itself, once as noise
+    return error @ vectors[:, :-1], error.T @ half
 
 
 def train(weights: Weights, first: np.ndarray, batches: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
@@ -181,29 +185,31 @@ def train(weights: Weights, first: np.ndarray, batches: Iterator[tuple[np.ndarra
     tokens: the units two places before, one before, and their own. A token's
     class is told from all classes, and its unit from all of its class."""
     squares = Weights(*map(np.ones_like, (weights.one, weights.two, weights.out)))
-    units = first[-1]
+    units, to_out = first[-1], np.empty_like(weights.out)
     for two, one, unit in batches:
         order = np.argsort(unit)
         two, one, unit = two[order], one[order], unit[order]
         ends = np.searchsorted(unit, first)
-        context = weights.context(one, two)
-        to_context, to_classes = _contrast(context, weights.out[units:], np.repeat(np.arange(len(first) - 1), np.diff(ends)))
+        half = weights.context(one, two)
+        half *= 0.5
+        to_out.fill(0)
+        to_half, to_out[units:] = _contrast(half, weights.out[units:], np.repeat(np.arange(len(first) - 1), np.diff(ends)))
         for c in np.flatnonzero(np.diff(ends)):
             rows, members = slice(ends[c], ends[c + 1]), slice(first[c], first[c + 1])
-            more, to_members = _contrast(context[rows], weights.out[members], unit[rows] - first[c])
-            to_context[rows] += more
-            _descend(weights.out, squares.out, members, to_members)
-        _descend(weights.out, squares.out, slice(units, None), to_classes)
-        columns = to_context.T.copy()
+            more, to_out[members] = _contrast(half[rows], weights.out[members], unit[rows] - first[c])
+            to_half[rows] += more
+        _descend(weights.out, squares.out, slice(None), to_out)
+        columns = np.multiply(to_half.T, 0.5, order="C", dtype=float)
         _descend(weights.one, squares.one, *_by_unit(one, columns, units))
         _descend(weights.two, squares.two, *_by_unit(two, columns, units))
 
 
 def _log_shares(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Natural log of the share that each row's ``own`` column has."""
-    found = scores[np.arange(len(own)), own]
+    found, total = scores[np.arange(len(own)), own], np.empty(len(own), np.float32)
     with np.errstate(over="ignore"):
-        total = np.exp(scores).sum(1)
+        for at in range(0, len(own), EXPONENTS):  # few at a time stay in a core's cache
+            np.exp(scores[at : at + EXPONENTS]).sum(1, out=total[at : at + EXPONENTS])
     if not (1e-30 < total.min() and total.max() < np.inf):  # too far from 1 for these numbers
         top = scores.max(1)
         return found - top - np.log(np.exp(scores - top[:, None]).sum(1))
@@ -213,9 +219,10 @@ def _log_shares(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
 def log_probabilities(weights: Weights, first: np.ndarray, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> np.ndarray:
     """Log10 probability of each unit after the two before it."""
     made, out = np.empty(len(unit), np.float32), weights.out.T.copy()
+    classes = np.repeat(np.arange(len(first) - 1, dtype=np.uint16), np.diff(first))  # so short numbers are sorted by radix
     for at in range(0, len(unit), ROWS):
         here = unit[at : at + ROWS]
-        context, own = weights.context(one[at : at + ROWS], two[at : at + ROWS]), np.searchsorted(first, here, "right") - 1
+        context, own = weights.context(one[at : at + ROWS], two[at : at + ROWS]), classes[here]
         found = _log_shares(context @ out[:, first[-1] :], own)
         order = np.argsort(own, kind="stable")
         ends = np.searchsorted(own[order], np.arange(len(first)))
@@ -238,9 +245,8 @@ class LanguageModel:
 def _count_words(docs: DataFrame, text: str) -> DataFrame:
     def count(batches):
         for batch in (part for whole in batches for part in by_size(whole, 0, 32 << 20)):
-            tokens = Tokens.of(batch.column(0))
-            found = np.bincount(tokens.own, minlength=len(tokens.words))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.words, pa.binary()), pa.array(found)], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays(_split(batch.column(0)).flatten().cast(pa.binary()).value_counts().flatten(), names=["word", "n"])
+            yield pa.RecordBatch.from_pydict({"word": [END], "n": [batch.num_rows]})
 
     folder = f"{shared_dir(docs.sparkSession)}/words-{uuid.uuid4().hex}"
     docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count")).write.parquet(folder)
@@ -269,7 +275,7 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     made = Vocabulary({w: i for i, w in enumerate(words)}, np.zeros(len(words) + 1, np.int64), np.append(number, 0), first, bounds, np.zeros(first[-1]), least, tokens, types)
     place = np.arange(with_vector)
     made.unit[ordered] = place + np.searchsorted(cuts, place, "right") - 1
-    made.unit[with_vector:-1] = [made.rest(w) for w in words[with_vector:]]
+    made.unit[with_vector:-1] = made.rest(words[with_vector:])
     total = np.ones(first[-1])
     total[made.unit[:with_vector]] = number[:with_vector]
     np.add.at(total, made.unit[with_vector:-1], number[with_vector:] + 1)
@@ -278,7 +284,7 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     def rest(batches):
         found = np.zeros(len(total), np.int64)
         for batch in batches:
-            np.add.at(found, [shared.value.rest(w) for w in batch.column(0).to_pylist()], batch.column(1).to_numpy() + 1)
+            np.add.at(found, shared.value.rest(batch.column(0).to_pylist()), batch.column(1).to_numpy() + 1)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(found)), pa.array(found[found > 0])], names=["unit", "n"])
 
     if least > 1:
@@ -367,12 +373,11 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text", key: str =
             number, unit = v.numbers_of(tokens)
             one, two = v.before(unit, starts)
             shares = np.where(v.within[unit] > 0, log_count[number] - v.within[unit], 0) + log_probabilities(weights, v.first, two, one, unit)
-            rare = [[] for _ in starts]
             at = np.flatnonzero(number < 0)
-            for i, row in zip(tokens.own[at].tolist(), (np.searchsorted(starts, at, "right") - 1).tolist(), strict=True):
-                rare[row].append(tokens.words[i])
+            words = pa.array([tokens.words[i] for i in tokens.own[at].tolist()], pa.binary())
+            rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, np.append(starts, len(number))), pa.int32()), words)
             sums = [np.add.reduceat(x, starts) for x in (np.ones(len(number), np.int64), (number >= 0).astype(np.int64), log_count[number], shares)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, sums), pa.array(rare, pa.list_(pa.binary()))], names=["row", key, "n", "known", "base", "own", "rare"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, sums), rare], names=["row", key, "n", "known", "base", "own", "rare"])
 
     # A number for each row, since keys may repeat; it is stored with the row.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias(key), F.col(text))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -279,6 +280,48 @@ def test_scores_equal_a_direct_computation(spark, monkeypatch, frequent):
             assert math.isclose(r.score, sum(math.log10(probability(before[i : i + 2], x)) for i, x in enumerate(words)), rel_tol=1e-4)
 
 
+def test_word_counts_of_odd_and_repeated_texts(spark):
+    texts = [None, "", " \t ", "A b\na", "a b a", "a b a", "É é\u00a0x", "b" * 70]
+    counted = neural._count_words(spark.createDataFrame([(t,) for t in texts], "text string"), "text").collect()
+    assert {bytes(r.word): r["count"] for r in counted} == Counter(w for t in texts for w in neural.words_of(t))
+    assert neural._count_words(spark.createDataFrame([], "text string"), "text").count() == 0
+
+
+def test_a_training_step_equals_a_direct_computation():
+    draw, first = np.random.default_rng(0), np.array([0, 3, 5, 9])  # no token has a unit of the second class
+    start = [draw.normal(0, 0.3, (n, neural.VECTOR + more)).astype(np.float32) for n, more in ((9, 0), (9, 0), (12, 1))]
+    two, one, unit = draw.integers(0, 8, 40), draw.integers(1, 9, 40), draw.choice([0, 1, 2, 5, 8], 40)
+    steps = [np.zeros(w.shape) for w in start]
+    for t, o, u in zip(two, one, unit, strict=True):
+        context, c = np.append(start[0][o] + start[1][t], 1.0), int(np.searchsorted(first, u, "right")) - 1
+        for own, others in ((9 + c, range(9, 12)), (u, range(first[c], first[c + 1]))):
+            for i in others:
+                chance = 1 / (1 + np.exp(-start[2][i] @ context))
+                error = 2 * chance - 1 if i == own else chance  # once as itself, once as noise
+                steps[2][i] += error * context
+                steps[0][o] += error * start[2][i][:-1]
+                steps[1][t] += error * start[2][i][:-1]
+    weights = neural.Weights(*(w.copy() for w in start))
+    neural.train(weights, first, iter([(two, one, unit)]))
+    for got, was, step in zip((weights.one, weights.two, weights.out), start, steps, strict=True):
+        assert np.allclose(got, was - neural.RATE * step / np.sqrt(1 + step**2), atol=1e-5)
+    assert (weights.out[3:5] == start[2][3:5]).all() and (weights.one[0] == start[0][0]).all()
+
+
+def test_shares_are_computed_without_a_second_table_of_scores():
+    draw = np.random.default_rng(0)
+    scores, own = draw.normal(0, 2, (20000, 100)).astype(np.float32), draw.integers(0, 100, 20000)
+    tracemalloc.start()
+    found = neural._log_shares(scores, own)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < scores.nbytes / 2
+    exact = scores.astype(float)
+    assert np.allclose(found, exact[np.arange(20000), own] - np.log(np.exp(exact).sum(1)), atol=1e-5)
+    scores[::3000] += 200  # exponentials beyond the range of these numbers
+    assert np.allclose(neural._log_shares(scores, own), found, atol=1e-4)
+
+
 def test_words_are_predicted_from_those_before(spark):
     draw = random.Random(1)
     after = {f"w{i}": [f"w{(7 * i + k) % 50}" for k in (1, 2)] for i in range(50)}
