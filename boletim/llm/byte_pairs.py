op12_joined_token_ids: token ids are turned into text by Arrow

Symptom: Encoding texts as token ids and decoding them take 622 CPU seconds a GB over 0.51 GB, 598 of them in Python.
Evidence: For decoding, every id became a Python number and every token a string of its own. A full memory of encoded parts was emptied, so common words were encoded again.
Fix: Decoding takes each token's bytes from an Arrow array and joins them for each text. A full memory keeps the parts that are in use.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 917 -> 666 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 74 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7026 -> 5252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 163 -> 113 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 367 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -50,6 +51,20 @@ def _tokenizer(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(path: str) -> pa.Array:
+    """The bytes of the token with each id. The last entry is empty, for ids
+    that the vocabulary lacks."""
+    # Byte-level vocabularies write printable bytes as themselves and the others
+    # as the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    library = _tokenizer(path)
+    tokens = [library.id_to_token(i) or "" for i in range(max(library.get_vocab().values()) + 1)]
+    return pa.array([bytes(map(byte.get, t)) if byte.keys() >= set(t) else t.encode() for t in tokens] + [b""], pa.binary())
+
+
 class Encoder:
     """Encodes texts with the tokenizer file at ``path``."""
 
@@ -67,9 +82,7 @@ class Encoder:
         """Ids of each text, four bytes each; a null text has none."""
         split = [parts(text or "") for text in texts]
         firsts = self._encode([p[0] for p in split])  # no space stands before these
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        fresh = list(set().union(*(p[1:] for p in split)) - self.known.keys())
+        fresh = self._fresh(split)
         self.known.update(zip(fresh, self._encode([f" {p}" for p in fresh]), strict=True))
         ids = [first + b"".join(map(self.known.__getitem__, p[1:])) for first, p in zip(firsts, split, strict=True)]
         for part in fresh:
@@ -77,6 +90,14 @@ class Encoder:
                 del self.known[part]
         return ids
 
+    def _fresh(self, split: list[list[str]]) -> list[str]:
+        """The parts whose ids are not remembered. A full memory keeps only
+        those that are in use."""
+        used = set().union(*(p[1:] for p in split))
+        if len(self.known) > REMEMBERED:
+            self.known = {p: self.known[p] for p in used & self.known.keys()}
+        return list(used - self.known.keys())
+
     def _encode(self, pieces: list[str]) -> list[bytes]:
         short = [p if len(p) <= self.piece_bytes else "" for p in pieces]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
@@ -136,11 +157,17 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", keep: tuple[str
     for, special tokens included. Null or no ids give an empty text."""
 
     def make():
-        library = _tokenizer(tokenizer)
+        tokens = _token_bytes(tokenizer)
 
         def work(found: list[bytes | None]) -> list[pa.Array]:
-            lists = [np.frombuffer(x or b"", ID).tolist() for x in found]
-            return [pa.array(library.decode_batch(lists, skip_special_tokens=False), pa.string())]
+            lists = [np.frombuffer(x or b"", ID) for x in found]
+            ends = np.cumsum([0, *map(len, lists)])
+            each = tokens.take(pa.array(np.minimum(np.concatenate(lists), len(tokens) - 1)))
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), each), b"")
+            try:
+                return [joined.cast(pa.string())]
+            except pa.ArrowInvalid:  # ids that no text has can give incomplete characters
+                return [pa.array([x.decode(errors="replace") for x in joined.to_pylist()], pa.string())]
 
         return work
 
