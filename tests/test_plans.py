@@ -4,8 +4,9 @@ rule."""
 
 import re
 
-from boletim.plans import jobs
+from boletim.plans import jobs, silver
 from boletim.plans.school import School
+from boletim.sources.lake import Lake
 
 
 def _plan(df) -> str:
@@ -49,3 +50,16 @@ def test_verdict_join_reuses_gold_partitioning(spark, sf001):
     text = _plan(School(spark, sf001).verdicts())
     # Grades and attendance are each shuffled once; the verdict join adds none.
     assert len(re.findall(r"Exchange hashpartitioning", text)) == 2
+
+
+def test_silver_counts_come_from_the_writes(spark, tmp_dir):
+    row = {"cursos": ("1", "Letras", None), "disciplinas": ("1", "1", "Latim", None, "2", "40", " "), "turmas": ("1", None, "2024-01-01", "", "1")}
+    text = lambda names, rows: spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    tables = {n: text(cols, [row[n]] * 3) for n, cols in silver.SHEET_COLUMNS.items()}
+    tables |= {n: text(s.names, [(None,) * len(s)] * i) for i, (n, s) in enumerate(silver.NATIVE_SCHEMAS.items())}
+    lake = Lake(spark, tmp_dir)
+    for _ in range(2):
+        counts = silver.refresh_silver(spark, lake, tables)
+        assert counts.inputFiles() == []  # no written table is read again
+        assert {r.tabela: r.linhas for r in counts.collect()} == {n: 3 for n in row} | {n: i for i, n in enumerate(silver.NATIVE_SCHEMAS)}
+        assert all(lake.read("silver", r.tabela).count() == r.linhas for r in counts.collect())
